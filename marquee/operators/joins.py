@@ -1,0 +1,43 @@
+"""Join helpers with explicit size guards.
+
+Spark already broadcasts a join side whose measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checks at runtime).  The
+helpers here are for sides whose size is bounded by construction, such as
+genre-keyed tables (one row per genre of the tag dictionary): they confirm
+the bound with a cheap count before hinting a broadcast, and fall back to a
+salted shuffle join when the bound does not hold, so a handful of hot keys
+(there are only about twenty genres) never lands on a handful of tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast on the strength of a count.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+# Number of salt values used when a few-key join cannot broadcast.
+SALT_BUCKETS = 64
+
+
+def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows (counts at most limit+1)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def few_key_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                 limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to ``small`` on keys with few distinct values.
+
+    Broadcasts ``small`` when its row count is within ``limit``; otherwise
+    spreads every key over ``SALT_BUCKETS`` tasks: ``big`` rows take a
+    random-free salt from a hash of the whole row, and ``small`` rows are
+    repeated once per salt value.
+    """
+    if fits_broadcast(small, limit):
+        return big.join(F.broadcast(small), on, how)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(SALT_BUCKETS))
+    salted_big = big.withColumn("_salt", salt)
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+    return salted_big.join(salted_small, on + ["_salt"], how).drop("_salt")
