@@ -11,9 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.config import run_folder
 from marquee.plans import catalogue as cat
 from marquee.plans import model as mdl
+from marquee.plans import quality as qc
 from marquee.plans import recommend as rec
+from marquee.plans import trending as tr
+from marquee.plans import warehouse as wh
+from marquee.sources.store import read_table, write_table
 from marquee.sources.tables import Inputs
 from marquee.sources.tag_csv import parse_tags_quoted, parse_tags_unquoted
 
@@ -182,3 +187,129 @@ def recommend_cold_start(spark: SparkSession, root: str) -> DataFrame:
 def cold_start_preference(spark: SparkSession, root: str) -> DataFrame:
     i, m = _model(spark, root)
     return rec.cold_start_preference(m, i.requests, i.ratings, OFFERED_GENRES)
+
+
+# -- warehouse and quality ---------------------------------------------------
+
+def dim_user(spark: SparkSession, root: str) -> DataFrame:
+    return wh.dim_user(Inputs(spark, root).ratings)
+
+
+def dim_time(spark: SparkSession, root: str) -> DataFrame:
+    return wh.dim_time(Inputs(spark, root).ratings)
+
+
+def fact_rating(spark: SparkSession, root: str) -> DataFrame:
+    return wh.fact_rating(Inputs(spark, root).ratings)
+
+
+INPUT_TABLES = ("ratings", "rating_updates", "movies", "movie_details", "tag_lines", "posts", "movie_pages", "requests")
+
+# Input key columns and their smallest allowed value.
+INPUT_KEY_MINIMUMS = {
+    "ratings": {"user_id": 1, "movie_id": 1},
+    "movies": {"movie_id": 1},
+    "movie_details": {"ext_id": 1},
+    "posts": {"post_id": 1},
+    "requests": {"request_id": 1},
+}
+
+
+def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return qc.union_all([qc.check_non_empty(getattr(i, t), t) for t in INPUT_TABLES])
+
+
+def check_min_key(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return qc.union_all([qc.check_min_keys(getattr(i, t), t, m) for t, m in INPUT_KEY_MINIMUMS.items()])
+
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Write the warehouse under a new run folder of the storage root, check
+    it, build the model when the checks pass, and return the report."""
+    i = Inputs(spark, root)
+    return wh.build_warehouse(spark, i.movies, i.movie_details, i.tag_lines, i.ratings, run_folder(spark, "warehouse"))
+
+
+def build_content_model(spark: SparkSession, root: str) -> DataFrame:
+    """Store the model tables under a new run folder; return the stored user
+    profile."""
+    store = run_folder(spark, "model")
+    _, m = _model(spark, root)
+    wh.write_content_model(m, store)
+    return read_table(spark, store, "user_profile")
+
+
+# -- requests ----------------------------------------------------------------
+
+def user_history(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    users = i.requests.select("user_id").distinct()
+    return rec.rated_pairs(i.ratings.join(users, "user_id", "left_semi"))
+
+
+def known_users(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    raters = i.ratings.select("user_id").distinct().withColumn("known", F.lit(True))
+    return i.requests.join(raters, "user_id", "left").select(
+        "request_id", "user_id", F.coalesce(F.col("known"), F.lit(False)).alias("known")
+    )
+
+
+# -- posts and the trending feed ---------------------------------------------
+
+def distinct_posts(spark: SparkSession, root: str) -> DataFrame:
+    return tr.distinct_posts(Inputs(spark, root).posts)
+
+
+def keyword_posts(spark: SparkSession, root: str) -> DataFrame:
+    return tr.keyword_posts(Inputs(spark, root).posts)
+
+
+def normalize_post_text(spark: SparkSession, root: str) -> DataFrame:
+    return tr.normalize_post_text(Inputs(spark, root).posts)
+
+
+def person_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return tr.person_mentions(Inputs(spark, root).posts)
+
+
+def mention_counts(spark: SparkSession, root: str) -> DataFrame:
+    counts = tr.mention_counts(tr.person_mentions(Inputs(spark, root).posts))
+    return counts.select("person", "mentions", "first_ts")
+
+
+def top_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return tr.top_mentions(tr.mention_counts(tr.person_mentions(Inputs(spark, root).posts)))
+
+
+def movie_participants(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return tr.movie_participants(i.movies, i.movie_details)
+
+
+def movies_by_people(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    names = tr.top_mentions(tr.mention_counts(tr.person_mentions(i.posts)))
+    return tr.movies_by_people(tr.movie_participants(i.movies, i.movie_details), names, rec.titles(i.movies))
+
+
+def popular_pool(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return tr.popular_pool(tr.feed_catalogue(i.movies, i.movie_details))
+
+
+def trending_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The feed over all posts, stored as a new snapshot of table
+    ``trending_feed`` under a run folder; returns the stored feed."""
+    i = Inputs(spark, root)
+    store = run_folder(spark, "feed")
+    write_table(tr.feed_from_posts(i.posts, i.movies, i.movie_details), store, "trending_feed")
+    return read_table(spark, store, "trending_feed")
+
+
+def hourly_top_mentions(spark: SparkSession, root: str) -> DataFrame:
+    mentions = tr.person_mentions(Inputs(spark, root).posts).withColumn("window_start", tr.hour_of(F.col("ts")))
+    by = ["window_start"]
+    return tr.top_mentions(tr.mention_counts(mentions, by), by)
