@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.config import run_folder
+from marquee.plans import cards
 from marquee.plans import catalogue as cat
 from marquee.plans import model as mdl
 from marquee.plans import quality as qc
+from marquee.plans import ratings_merge as merge
 from marquee.plans import recommend as rec
+from marquee.plans import routing
+from marquee.plans import sketches as sk
 from marquee.plans import trending as tr
 from marquee.plans import warehouse as wh
 from marquee.sources.store import read_table, write_table
@@ -313,3 +317,71 @@ def hourly_top_mentions(spark: SparkSession, root: str) -> DataFrame:
     mentions = tr.person_mentions(Inputs(spark, root).posts).withColumn("window_start", tr.hour_of(F.col("ts")))
     by = ["window_start"]
     return tr.top_mentions(tr.mention_counts(mentions, by), by)
+
+
+def route_requests(spark: SparkSession, root: str) -> DataFrame:
+    i, m = _model(spark, root)
+    feed = tr.feed_from_posts(i.posts, i.movies, i.movie_details)
+    return routing.route_requests(m, i.requests, i.ratings, feed)
+
+
+# -- rating updates ------------------------------------------------------------
+
+def upsert_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the update deliveries and store the merged ratings as a new
+    snapshot (the old one stays current until the write commits)."""
+    i = Inputs(spark, root)
+    store = run_folder(spark, "ratings")
+    write_table(merge.upsert_ratings(i.ratings, i.rating_updates), store, "ratings")
+    return read_table(spark, store, "ratings")
+
+
+def user_profile_after_updates(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    merged = merge.upsert_ratings(i.ratings, i.rating_updates)
+    profile = mdl.movie_profile(i.movies, i.movie_details, i.tag_lines)
+    return mdl.user_profile(mdl.rating_matrix(merged), profile)
+
+
+def recommend_after_updates(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    merged = merge.upsert_ratings(i.ratings, i.rating_updates)
+    _, m = _model(spark, root, ratings=merged)
+    return rec.recommend_known(m, merged)
+
+
+# -- approximate aggregates ------------------------------------------------------
+
+def approx_distinct_raters_per_movie(spark: SparkSession, root: str) -> DataFrame:
+    return sk.approx_distinct_raters(Inputs(spark, root).ratings)
+
+
+def approx_top_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return sk.approx_top_mentions(tr.person_mentions(Inputs(spark, root).posts))
+
+
+# -- display cards ---------------------------------------------------------------
+
+def poster_urls(spark: SparkSession, root: str) -> DataFrame:
+    return cards.poster_urls(Inputs(spark, root).movie_pages)
+
+
+def movie_links(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return cards.movie_links(cat.first_details_per_title(i.movies, i.movie_details))
+
+
+def catalogue_movie_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Cards for the whole catalogue, stored as a new snapshot of table
+    ``movie_cards``; returns the stored cards."""
+    i = Inputs(spark, root)
+    store = run_folder(spark, "cards")
+    built = cards.catalogue_cards(cat.first_details_per_title(i.movies, i.movie_details), i.movie_pages)
+    write_table(built, store, "movie_cards")
+    return read_table(spark, store, "movie_cards")
+
+
+def request_movie_cards(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    answers = route_requests(spark, root)
+    return cards.request_cards(answers, title_to_ext_id(spark, root), i.movie_pages)

@@ -191,7 +191,7 @@ def predict_scores(model: ContentModel, users: DataFrame | None = None) -> DataF
 # Reference SQL (DuckDB dialect) for the model tables, built on the catalogue
 # statements.  Tests compare the jobs above with them.
 
-MODEL_CTES_SQL = f"""{CATALOGUE_CTES_SQL},
+MODEL_PART_SQL = f"""
 mp AS (SELECT DISTINCT movie_id, g AS genre FROM (SELECT movie_id, unnest({SPLIT_GENRES_SQL}) AS g
        FROM first_details WHERE genres IS NOT NULL)),
 n_movies AS (SELECT count(*) AS n FROM movies),
@@ -205,6 +205,8 @@ scores AS (SELECT u.user_id, p.movie_id, sum(u.weight * i.idf) AS score
 gmp AS (SELECT genre, avg(weight) AS mean_weight, count(*) AS user_count FROM up GROUP BY genre)
 """
 
+MODEL_CTES_SQL = f"{CATALOGUE_CTES_SQL},{MODEL_PART_SQL}"
+
 MOVIE_PROFILE_SQL = f"WITH {MODEL_CTES_SQL} SELECT movie_id, genre FROM mp"
 GENRE_DOC_FREQ_SQL = f"WITH {MODEL_CTES_SQL} SELECT genre, movie_count FROM df"
 GENRE_IDF_SQL = f"WITH {MODEL_CTES_SQL} SELECT genre, idf FROM idf"

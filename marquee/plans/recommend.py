@@ -201,3 +201,30 @@ ranked AS (SELECT c.user_id, c.movie_id, c.title, round(coalesce(s.score, 0), 6)
                   AS rank
            FROM cand c LEFT JOIN scores s USING (user_id, movie_id))
 SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, title, score FROM ranked WHERE rank <= 10"""
+
+_SERVED_SQL = """served AS (SELECT request_id, user_id, genres FROM requests
+                   WHERE user_id NOT IN (SELECT user_id FROM ratings) AND NOT use_default),
+picks AS (SELECT DISTINCT request_id, g AS genre FROM (SELECT request_id, unnest(genres) AS g FROM served)
+          WHERE g IS NOT NULL),
+cold AS (SELECT p.request_id, mp.movie_id, sum(i.idf * gmp.mean_weight) AS score
+         FROM picks p JOIN gmp USING (genre) JOIN mp USING (genre) JOIN idf i USING (genre) GROUP BY ALL),
+cold_ranked AS (SELECT s.request_id, c.movie_id, c.title, round(coalesce(cold.score, 0), 6) AS score,
+                       row_number() OVER (PARTITION BY s.request_id
+                                          ORDER BY round(coalesce(cold.score, 0), 6) DESC, c.movie_id) AS rank
+                FROM served s CROSS JOIN clean c
+                LEFT JOIN cold ON cold.request_id = s.request_id AND cold.movie_id = c.movie_id),
+cold_top AS (SELECT request_id, CAST(rank AS INTEGER) AS rank, movie_id, title, score FROM cold_ranked WHERE rank <= 10)"""
+
+RECOMMEND_COLD_START_SQL = f"WITH {MODEL_CTES_SQL}, {_SERVED_SQL} SELECT * FROM cold_top"
+
+OFFERED_GENRES_SQL = (
+    "['animation', 'western', 'fantasy', 'thriller', 'drama', 'history', 'crime', 'comedy', 'tv movie', "
+    "'documentary', 'mystery', 'adventure', 'family', 'romance', 'action', 'horror', 'war', 'music', "
+    "'science fiction', 'foreign']"
+)
+
+COLD_START_PREFERENCE_SQL = f"""WITH {MODEL_CTES_SQL}, {_SERVED_SQL},
+offered AS (SELECT unnest({OFFERED_GENRES_SQL}) AS genre)
+SELECT s.request_id, o.genre,
+       CASE WHEN list_contains(s.genres, o.genre) THEN coalesce(gmp.mean_weight, 0) ELSE 0 END AS pref
+FROM served s CROSS JOIN offered o LEFT JOIN gmp ON gmp.genre = o.genre"""

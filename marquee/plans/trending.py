@@ -175,7 +175,7 @@ def feed_from_posts(posts: DataFrame, movies: DataFrame, details: DataFrame, hou
 # Reference SQL (DuckDB dialect).
 _NOT_NOISY_SQL = " AND ".join(f"NOT contains(person, '{m}')" for m in NOISE_MARKERS)
 
-TRENDING_CTES_SQL = f"""{CATALOGUE_CTES_SQL},
+TRENDING_PART_SQL = f"""
 dp AS (SELECT DISTINCT ON (post_id) post_id, ts, scraped_at, text FROM posts ORDER BY post_id, scraped_at),
 kp AS (SELECT * FROM dp WHERE text IS NOT NULL AND regexp_matches(text, '{keyword_pattern()}')),
 pmx AS (SELECT post_id, ts, regexp_extract_all(regexp_replace(text, '[\n\t]+', ' ', 'g'), '{MENTION_PATTERN}') AS m
@@ -230,6 +230,8 @@ hfeed AS (SELECT * FROM (SELECT window_start, CAST(row_number() OVER (PARTITION
           WHERE rank <= {FEED_SIZE})
 """
 
+TRENDING_CTES_SQL = f"{CATALOGUE_CTES_SQL},{TRENDING_PART_SQL}"
+
 DISTINCT_POSTS_SQL = f"WITH {TRENDING_CTES_SQL} SELECT post_id, ts, scraped_at, text FROM dp"
 KEYWORD_POSTS_SQL = (
     f"SELECT post_id, ts, scraped_at, text FROM posts WHERE text IS NOT NULL "
