@@ -25,6 +25,9 @@ from marquee.plans import warehouse as wh
 from marquee.sources.store import read_table, write_table
 from marquee.sources.tables import Inputs
 from marquee.sources.tag_csv import parse_tags_quoted, parse_tags_unquoted
+from marquee.streaming import posts as hourly
+from marquee.streaming import ratings as stream_ratings
+from marquee.streaming import requests as stream_requests
 
 # The genres a new user can pick, in the order the form shows them.
 OFFERED_GENRES = (
@@ -150,9 +153,7 @@ def user_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_profile_wide(spark: SparkSession, root: str) -> DataFrame:
-    long = user_profile(spark, root)
-    wide = long.groupBy("user_id").pivot("genre", list(OFFERED_GENRES)).agg(F.first("weight"))
-    return wide.select("user_id", *[F.col(f"`{g}`").alias(g.replace(" ", "_")) for g in OFFERED_GENRES])
+    return mdl.user_profile_wide(user_profile(spark, root), OFFERED_GENRES)
 
 
 def genre_mean_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -314,9 +315,10 @@ def trending_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_top_mentions(spark: SparkSession, root: str) -> DataFrame:
-    mentions = tr.person_mentions(Inputs(spark, root).posts).withColumn("window_start", tr.hour_of(F.col("ts")))
-    by = ["window_start"]
-    return tr.top_mentions(tr.mention_counts(mentions, by), by)
+    """Top names per hour, kept by the hourly post stream."""
+    run = run_folder(spark, "hourly_top_mentions")
+    handler = hourly.run_hourly(spark, root, f"{run}/tables", f"{run}/_checkpoint", ("top",), glob=POSTS_GLOB)
+    return handler.read(spark, "hourly_top_mentions")
 
 
 def route_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -385,3 +387,46 @@ def request_movie_cards(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     answers = route_requests(spark, root)
     return cards.request_cards(answers, title_to_ext_id(spark, root), i.movie_pages)
+
+
+# -- streams over landed files ---------------------------------------------------
+# The input root doubles as the landing folder; each stream picks its table's
+# files by name.
+
+POSTS_GLOB = "posts.parquet"
+
+
+def land_posts(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "land_posts")
+    return hourly.land_posts(spark, root, f"{run}/posts", f"{run}/_checkpoint", glob=POSTS_GLOB)
+
+
+def hourly_mention_counts(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "hourly_mention_counts")
+    handler = hourly.run_hourly(spark, root, f"{run}/tables", f"{run}/_checkpoint", ("counts",), glob=POSTS_GLOB)
+    return handler.read(spark, "hourly_mention_counts")
+
+
+def trending_feed_hourly(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    run = run_folder(spark, "trending_feed_hourly")
+    handler = hourly.run_hourly(
+        spark, root, f"{run}/tables", f"{run}/_checkpoint", ("feed",), i.movies, i.movie_details, glob=POSTS_GLOB
+    )
+    return handler.read(spark, "trending_feed_hourly")
+
+
+def upsert_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    run = run_folder(spark, "upsert_ratings_stream")
+    stream_ratings.seed_ratings(i.ratings, run)
+    return stream_ratings.run_merge(spark, root, run, f"{run}/_checkpoint", glob="rating_updates.parquet")
+
+
+def route_requests_stream(spark: SparkSession, root: str) -> DataFrame:
+    i, m = _model(spark, root)
+    feed = tr.feed_from_posts(i.posts, i.movies, i.movie_details)
+    run = run_folder(spark, "route_requests_stream")
+    return stream_requests.run_router(
+        spark, root, run, f"{run}/_checkpoint", m, i.ratings, feed, glob="requests.parquet"
+    )

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Python steps of this module run on executors that may not have the package
 # installed, so its functions are shipped by value.
@@ -88,7 +89,7 @@ def poster_path(html: str | None) -> str | None:
     return finder.path
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _poster_path_udf(pages: pd.Series) -> pd.Series:
     return pages.map(poster_path)
 

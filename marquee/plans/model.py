@@ -92,6 +92,14 @@ def user_profile(matrix: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
+def user_profile_wide(profile_u: DataFrame, genres: tuple[str, ...]) -> DataFrame:
+    """One row per user with a weight column per genre of ``genres`` (in that
+    order, spaces in names turned into underscores).  The pivot runs over the
+    fixed genre list, so its width never depends on the data."""
+    wide = profile_u.groupBy("user_id").pivot("genre", list(genres)).agg(F.first("weight"))
+    return wide.select("user_id", *[F.col(f"`{g}`").alias(g.replace(" ", "_")) for g in genres])
+
+
 def genre_mean_profile(profile_u: DataFrame) -> DataFrame:
     """``(genre, mean_weight, user_count)``: mean of user weights per genre."""
     return profile_u.groupBy("genre").agg(
@@ -217,3 +225,16 @@ GENRE_MEAN_PROFILE_SQL = f"WITH {MODEL_CTES_SQL} SELECT genre, mean_weight, user
 PREDICT_SCORES_SQL = f"WITH {MODEL_CTES_SQL} SELECT user_id, movie_id, score FROM scores"
 SCORES_FOR_REQUESTING_USERS_SQL = f"""WITH {MODEL_CTES_SQL}
 SELECT user_id, movie_id, score FROM scores WHERE user_id IN (SELECT user_id FROM requests)"""
+
+# Genre columns of the wide user profile, in display order.
+WIDE_GENRES = (
+    "animation", "western", "fantasy", "thriller", "drama", "history", "crime", "comedy", "tv movie",
+    "documentary", "mystery", "adventure", "family", "romance", "action", "horror", "war", "music",
+    "science fiction", "foreign",
+)
+
+USER_PROFILE_WIDE_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT user_id, {", ".join(f"max(weight) FILTER (WHERE genre = '{g}') AS {g.replace(' ', '_')}" for g in WIDE_GENRES)}
+FROM up GROUP BY user_id"""
+
+BUILD_CONTENT_MODEL_SQL = USER_PROFILE_SQL

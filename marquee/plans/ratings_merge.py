@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.plans.model import MODEL_CTES_SQL
+from marquee.plans.recommend import RECOMMEND_KNOWN_USERS_SQL
+
 KEY = ["user_id", "movie_id"]
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
@@ -44,3 +47,12 @@ UPSERT_RATINGS_SQL = """WITH w AS (
 SELECT r.user_id, r.movie_id, r.rating, r.ts FROM ratings r
 WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.user_id = r.user_id AND w.movie_id = r.movie_id)
 UNION ALL SELECT user_id, movie_id, rating, ts FROM w"""
+
+_MERGED_RATINGS_SQL = (
+    "ratings AS (" + UPSERT_RATINGS_SQL.replace("FROM ratings r", "FROM main.ratings r")
+    .replace("FROM rating_updates", "FROM main.rating_updates") + ")"
+)
+
+USER_PROFILE_AFTER_UPDATES_SQL = f"WITH {_MERGED_RATINGS_SQL}, {MODEL_CTES_SQL} SELECT user_id, genre, weight FROM up"
+
+RECOMMEND_AFTER_UPDATES_SQL = f"WITH {_MERGED_RATINGS_SQL}, " + RECOMMEND_KNOWN_USERS_SQL[len("WITH "):]

@@ -228,3 +228,8 @@ offered AS (SELECT unnest({OFFERED_GENRES_SQL}) AS genre)
 SELECT s.request_id, o.genre,
        CASE WHEN list_contains(s.genres, o.genre) THEN coalesce(gmp.mean_weight, 0) ELSE 0 END AS pref
 FROM served s CROSS JOIN offered o LEFT JOIN gmp ON gmp.genre = o.genre"""
+
+RECOMMEND_KNOWN_USERS_CAPPED_SQL = (
+    "WITH movies AS (SELECT * FROM main.movies ORDER BY movie_id LIMIT 1000), "
+    + RECOMMEND_KNOWN_USERS_SQL[len("WITH "):]
+)

@@ -74,3 +74,11 @@ FROM requests r, feed f WHERE r.user_id NOT IN (SELECT user_id FROM ratings) AND
 UNION ALL
 SELECT c.request_id, r.user_id, 'genres', c.rank, c.movie_id, c.title, c.score
 FROM cold_top c JOIN requests r USING (request_id)"""
+
+KNOWN_USERS_SQL = (
+    "SELECT request_id, user_id, user_id IN (SELECT user_id FROM ratings) AS known FROM requests"
+)
+
+USER_HISTORY_SQL = (
+    "SELECT DISTINCT user_id, movie_id FROM ratings WHERE user_id IN (SELECT user_id FROM requests)"
+)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import catalogue as cat
+from marquee.plans.catalogue import CATALOGUE_CTES_SQL
 from marquee.plans import model as mdl
 from marquee.plans.quality import union_all
 from marquee.sources.store import read_table, write_table
@@ -127,3 +128,18 @@ DIM_USER_SQL = "SELECT DISTINCT user_id FROM ratings"
 DIM_TIME_SQL = ("SELECT DISTINCT ts, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, "
                 "CAST(day(ts) AS INTEGER) AS day FROM ratings")
 FACT_RATING_SQL = "SELECT user_id, movie_id, rating, ts FROM ratings"
+
+BUILD_WAREHOUSE_SQL = f"""WITH {CATALOGUE_CTES_SQL},
+du AS (SELECT DISTINCT user_id FROM ratings),
+dt AS (SELECT DISTINCT ts FROM ratings),
+stats AS (
+  SELECT 'dim_user' AS t, 2 AS n_cols, (SELECT count(*) FROM du) AS n, (SELECT min(user_id) FROM du) AS m, 1 AS lo
+  UNION ALL SELECT 'dim_tag', 2, (SELECT count(*) FROM tags), (SELECT min(tag_id) FROM tags), 1
+  UNION ALL SELECT 'dim_actor', 2, (SELECT count(*) FROM actors), (SELECT min(actor_id) FROM actors), 0
+  UNION ALL SELECT 'dim_time', 4, (SELECT count(*) FROM dt), NULL, NULL
+  UNION ALL SELECT 'dim_movie', 8, (SELECT count(*) FROM movies), (SELECT min(movie_id) FROM movies), 1
+  UNION ALL SELECT 'fact_rating', 4, (SELECT count(*) FROM ratings), (SELECT min(user_id) FROM ratings), 1)
+SELECT t AS table_name, 'non_empty' AS "check", n AS row_count, CAST(NULL AS BIGINT) AS min_key, n >= 1 AS passed
+FROM stats
+UNION ALL
+SELECT t, 'min_key', n, m, coalesce(m >= lo, false) FROM stats WHERE lo IS NOT NULL"""

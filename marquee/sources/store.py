@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.config import new_run_id
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -33,7 +33,7 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
 
 def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest committed snapshot of ``name``, or None."""
-    fs, table = _fs(spark, f"{root.rstrip('/')}/{name}")
+    fs, table = hadoop_fs(spark, f"{root.rstrip('/')}/{name}")
     if not fs.exists(table):
         return None
     committed = []
