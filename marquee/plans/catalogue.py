@@ -93,7 +93,8 @@ def genre_ids(tag_lines: DataFrame, overrides: dict | None = None) -> DataFrame:
     )
     if not overrides:
         return by_tag
-    fixed = spark.createDataFrame(list(overrides.items()), "name string, id bigint")
+    rows = [F.struct(F.lit(n).alias("name"), F.lit(i).cast("bigint").alias("id")) for n, i in overrides.items()]
+    fixed = spark.range(1).select(F.inline(F.array(*rows)))
     return by_tag.unionByName(fixed)
 
 

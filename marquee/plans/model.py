@@ -108,13 +108,15 @@ def genre_mean_profile(profile_u: DataFrame) -> DataFrame:
 
 
 def movie_sets(profile: DataFrame, movies: DataFrame) -> DataFrame:
-    """``(movie_id, set_key, set_pos, set_size, idx)`` for every catalogue movie.
+    """``(movie_id, set_id, set_key, set_pos, set_size, idx)`` for every
+    catalogue movie.
 
     ``set_key`` joins the movie's sorted genres (empty for a movie without
-    genres), ``set_pos`` is the movie's 0-based place in its set by
-    movie_id, ``idx`` its 0-based place in the whole catalogue.  Positions
-    come from one global sort on ``(set_key, movie_id)``, which range
-    partitioning balances even when one set holds most movies.
+    genres) and ``set_id`` is the smallest movie_id of its set, an integer
+    key for the joins and aggregates that follow.  ``set_pos`` is the
+    movie's 0-based place in its set by movie_id and ``idx`` its 0-based
+    place in the whole catalogue.  Positions come from global sorts, which
+    range partitioning balances even when one set holds most movies.
     """
     keys = profile.groupBy("movie_id").agg(
         F.array_join(F.array_sort(F.collect_list("genre")), SET_SEPARATOR).alias("set_key")
@@ -123,19 +125,21 @@ def movie_sets(profile: DataFrame, movies: DataFrame) -> DataFrame:
         "movie_id", F.coalesce(F.col("set_key"), F.lit("")).alias("set_key")
     )
     by_set = sorted_index(catalogue, ["set_key", "movie_id"], "gpos")
-    bounds = by_set.groupBy("set_key").agg(F.min("gpos").alias("_start"), F.count(F.lit(1)).alias("set_size"))
+    bounds = by_set.groupBy("set_key").agg(
+        F.min("gpos").alias("_start"), F.count(F.lit(1)).alias("set_size"), F.min("movie_id").alias("set_id")
+    )
     with_pos = by_set.join(bounds, "set_key").select(
-        "movie_id", "set_key", (F.col("gpos") - F.col("_start")).alias("set_pos"), "set_size"
+        "movie_id", "set_id", "set_key", (F.col("gpos") - F.col("_start")).alias("set_pos"), "set_size"
     )
     by_id = sorted_index(catalogue.select("movie_id"), ["movie_id"], "idx")
     return with_pos.join(by_id, "movie_id")
 
 
 def set_genres(sets: DataFrame, idf: DataFrame) -> DataFrame:
-    """``(set_key, genre, idf, set_size)`` for every non-empty genre set."""
-    distinct_sets = sets.select("set_key", "set_size").where(F.col("set_key") != "").distinct()
+    """``(set_id, genre, idf, set_size)`` for every non-empty genre set."""
+    distinct_sets = sets.where(F.col("set_key") != "").select("set_id", "set_key", "set_size").distinct()
     exploded = distinct_sets.select(
-        "set_key", "set_size", F.explode(F.split(F.col("set_key"), SET_SEPARATOR, -1)).alias("genre")
+        "set_id", "set_size", F.explode(F.split(F.col("set_key"), SET_SEPARATOR, -1)).alias("genre")
     )
     return few_key_join(exploded, idf, ["genre"])
 
@@ -158,26 +162,34 @@ class ContentModel:
 
 
 def build_model(movies: DataFrame, details: DataFrame, tag_lines: DataFrame, ratings: DataFrame) -> ContentModel:
-    """Assemble the model; the catalogue size is the only eager step."""
-    profile = movie_profile(movies, details, tag_lines)
+    """Assemble the model.
+
+    The catalogue-sized tables (movie profile, genre sets) feed several
+    branches of every later plan, so they are computed once and
+    checkpointed to the shared checkpoint folder, which also cuts their
+    lineage.  The ratings-sized tables stay lazy, so each job reads only the
+    ratings it needs.
+    """
+    profile = movie_profile(movies, details, tag_lines).checkpoint()
     n_movies = movies.count()
     idf = genre_idf(profile, n_movies)
     matrix = rating_matrix(ratings)
     prof_u = user_profile(matrix, profile)
-    sets = movie_sets(profile, movies)
-    return ContentModel(movies, n_movies, profile, idf, matrix, prof_u, sets, set_genres(sets, idf))
+    sets = movie_sets(profile, movies).checkpoint()
+    genres_of_sets = set_genres(sets, idf).checkpoint()
+    return ContentModel(movies, n_movies, profile, idf, matrix, prof_u, sets, genres_of_sets)
 
 
 def user_set_scores(prof_u: DataFrame, genres_of_sets: DataFrame, key: str = "user_id",
                     weight: str = "weight") -> DataFrame:
-    """``(key, set_key, raw_score, set_size)`` for every pair sharing a genre.
+    """``(key, set_id, raw_score, set_size)`` for every pair sharing a genre.
 
     The genre-keyed side (bounded by the number of genre sets) is broadcast
     after a size check, salted otherwise, so the ~20 genre keys never decide
-    the parallelism.
+    the parallelism; the aggregate then runs on two integer keys.
     """
     joined = few_key_join(prof_u.select(key, "genre", weight), genres_of_sets, ["genre"])
-    return joined.groupBy(key, "set_key").agg(
+    return joined.groupBy(key, "set_id").agg(
         F.sum(F.col(weight) * F.col("idf")).alias("raw_score"), F.max("set_size").alias("set_size")
     )
 
@@ -190,7 +202,7 @@ def predict_scores(model: ContentModel, users: DataFrame | None = None) -> DataF
     if users is not None:
         prof_u = prof_u.join(users.select("user_id").distinct(), "user_id", "left_semi")
     scores = user_set_scores(prof_u, model.set_genres)
-    return scores.join(model.sets.select("set_key", "movie_id"), "set_key").select(
+    return scores.join(model.sets.select("set_id", "movie_id"), "set_id").select(
         "user_id", "movie_id", F.col("raw_score").alias("score")
     )
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import strip_title_year
 from marquee.operators.ranking import top_k
+from marquee.operators.vector_scoring import item_matrix_fits, top_item_scores
 from marquee.plans.model import MODEL_CTES_SQL, ContentModel, genre_mean_profile, user_set_scores
 
 SCORE_DECIMALS = 6
@@ -41,6 +42,42 @@ def _rounded(col):
     return F.round(col, SCORE_DECIMALS)
 
 
+def rated_by_set(rated: DataFrame, model: ContentModel, key: str) -> tuple[DataFrame, DataFrame]:
+    """Per entity and genre set, the number of rated catalogue movies; and
+    per entity, the total."""
+    in_catalogue = rated.join(model.sets.select("movie_id", "set_id"), "movie_id")
+    per_set = in_catalogue.groupBy(key, "set_id").agg(F.count(F.lit(1)).alias("rated_n"))
+    total = per_set.groupBy(key).agg(F.sum("rated_n").alias("rated_all"))
+    return per_set, total
+
+
+def candidate_set_scores(weights: DataFrame, model: ContentModel, key: str, weight: str, entities: DataFrame,
+                         k: int, rated_total: DataFrame | None = None) -> DataFrame:
+    """``(key, set_id, raw_score, set_size)`` for the genre sets that can
+    reach an entity's top k.
+
+    An entity needs only its sets scoring at least its ``k + rated``-th best
+    positive score (ties included): a set below that has at least k sets
+    with higher scores that still hold an unrated movie, because at most
+    ``rated`` sets can be fully rated.  When the genre-set table is small
+    enough to ship to every task, the scores are computed there by matrix
+    products and only those candidates are emitted; otherwise every
+    (entity, set) pair sharing a genre is scored with a join and aggregate.
+    """
+    sizes = model.sets.select("set_id", "set_size").distinct()
+    if not item_matrix_fits(model.set_genres, "set_id", "genre"):
+        return user_set_scores(weights, model.set_genres, key=key, weight=weight)
+    keep = entities.select(key).distinct()
+    if rated_total is not None:
+        keep = keep.join(rated_total, key, "left")
+    else:
+        keep = keep.withColumn("rated_all", F.lit(0))
+    keep = keep.select(key, (F.lit(k) + F.coalesce(F.col("rated_all"), F.lit(0))).alias("keep"))
+    items = model.set_genres.select("set_id", "genre", F.col("idf").alias("value"))
+    scored = top_item_scores(weights.select(key, "genre", weight), key, "genre", weight, items, keep, SCORE_DECIMALS)
+    return scored.join(F.broadcast(sizes), "set_id")
+
+
 def top_k_from_set_scores(
     set_scores: DataFrame,
     entities: DataFrame,
@@ -48,38 +85,41 @@ def top_k_from_set_scores(
     key: str,
     k: int = 10,
     rated: DataFrame | None = None,
+    rated_counts: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """``(key, rank, movie_id, score)`` for every row of ``entities``.
 
-    ``set_scores(key, set_key, raw_score, set_size)`` holds the entity x
-    genre-set scores; ``rated(key, movie_id)`` the distinct pairs to leave
-    out (None: nothing is left out).
+    ``set_scores(key, set_id, raw_score, set_size)`` holds the entity x
+    genre-set scores (at least every set that can reach the top k);
+    ``rated(key, movie_id)`` the distinct pairs to leave out (None: nothing
+    is left out) and ``rated_counts`` their per-set and total counts.
     """
     sets = model.sets
-    scored = set_scores.select(key, "set_key", _rounded(F.col("raw_score")).alias("score"), "set_size")
+    scored = set_scores.select(key, "set_id", _rounded(F.col("raw_score")).alias("score"), "set_size")
     positive = scored.where(F.col("score") > 0)
 
     if rated is not None:
-        rated_in_catalogue = rated.join(sets.select("movie_id", "set_key"), "movie_id")
-        rated_per_set = rated_in_catalogue.groupBy(key, "set_key").agg(F.count(F.lit(1)).alias("rated_n"))
-        rated_total = rated_per_set.groupBy(key).agg(F.sum("rated_n").alias("rated_all"))
-        positive = positive.join(rated_per_set, [key, "set_key"], "left").fillna(0, subset=["rated_n"])
+        rated_per_set, rated_total = rated_counts or rated_by_set(rated, model, key)
+        positive = positive.join(rated_per_set, [key, "set_id"], "left").fillna(0, subset=["rated_n"])
     else:
         positive = positive.withColumn("rated_n", F.lit(0).cast("long"))
     positive = positive.withColumn("unrated", F.col("set_size") - F.col("rated_n"))
 
-    # Which positive sets can reach the top k.
     live = positive.where(F.col("unrated") > 0)
-    better_or_equal = Window.partitionBy(key).orderBy(F.desc("score")).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    # Every live set holds an unrated movie, so a kept set has fewer than k
+    # score levels above it: its dense rank is at most k.  Filtering on that
+    # first lets Spark cut each entity to k levels per task before the
+    # exact cumulative counts below.
+    levels = Window.partitionBy(key).orderBy(F.desc("score"))
+    top_levels = live.withColumn("_level", F.dense_rank().over(levels)).where(F.col("_level") <= k)
+    better_or_equal = levels.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     same = Window.partitionBy(key, "score")
-    kept = live.withColumn(
+    kept = top_levels.withColumn(
         "_better", F.sum("unrated").over(better_or_equal) - F.sum("unrated").over(same)
     ).where(F.col("_better") < k)
     take = F.least(F.col("set_size"), F.col("rated_n") + F.lit(k))
-    heads = kept.select(key, "set_key", "score", F.explode(F.sequence(F.lit(0), take - 1)).alias("set_pos"))
-    candidates = heads.join(sets.select("set_key", "set_pos", "movie_id"), ["set_key", "set_pos"]).select(
+    heads = kept.select(key, "set_id", "score", F.explode(F.sequence(F.lit(0), take - 1)).alias("set_pos"))
+    candidates = heads.join(sets.select("set_id", "set_pos", "movie_id"), ["set_id", "set_pos"]).select(
         key, "movie_id", "score"
     )
     if rated is not None:
@@ -100,8 +140,8 @@ def top_k_from_set_scores(
         ).alias("scan"),
     ).where((F.col("fill") > 0) & (F.col("scan") > 0))
     scan = need.select(key, "fill", F.explode(F.sequence(F.lit(0), F.col("scan") - 1)).alias("idx"))
-    zero = scan.join(sets.select("idx", "movie_id", "set_key"), "idx")
-    zero = zero.join(positive.select(key, "set_key"), [key, "set_key"], "left_anti")
+    zero = scan.join(sets.select("idx", "movie_id", "set_id"), "idx")
+    zero = zero.join(positive.select(key, "set_id"), [key, "set_id"], "left_anti")
     if rated is not None:
         zero = zero.join(rated, [key, "movie_id"], "left_anti")
     zero = top_k(zero, k, [F.col("movie_id")], by=[key], rank_col="_zr").where(F.col("_zr") <= F.col("fill"))
@@ -128,8 +168,9 @@ def recommend_known(model: ContentModel, ratings: DataFrame, users: DataFrame |
         known = known.join(users.select("user_id").distinct(), "user_id", "left_semi")
     prof_u = model.user_profile.join(known, "user_id", "left_semi")
     rated = rated_pairs(ratings).join(known, "user_id", "left_semi")
-    scores = user_set_scores(prof_u, model.set_genres)
-    ranked = top_k_from_set_scores(scores, known, model, "user_id", k, rated)
+    counts = rated_by_set(rated, model, "user_id")
+    scores = candidate_set_scores(prof_u, model, "user_id", "weight", known, k, counts[1])
+    ranked = top_k_from_set_scores(scores, known, model, "user_id", k, rated, counts)
     return ranked.join(titles(model.movies), "movie_id").select("user_id", "rank", "movie_id", "title", "score")
 
 
@@ -168,7 +209,7 @@ def recommend_cold_start(model: ContentModel, requests: DataFrame, ratings: Data
     served = cold_start_requests(requests, ratings)
     pick_sets = served.select("picks").distinct()
     prefs = pick_preferences(pick_sets, genre_mean_profile(model.user_profile))
-    scores = user_set_scores(prefs, model.set_genres, key="picks", weight="pref")
+    scores = candidate_set_scores(prefs, model, "picks", "pref", pick_sets, k)
     ranked = top_k_from_set_scores(scores, pick_sets, model, "picks", k)
     answers = served.join(ranked, "picks").select("request_id", "rank", "movie_id", "score")
     return answers.join(titles(model.movies), "movie_id").select("request_id", "rank", "movie_id", "title", "score")
