@@ -6,9 +6,9 @@ sink, whose commit log makes the append exactly-once across restarts.
 ``HourlyPosts`` keeps, per UTC hour of post time, the distinct posts
 (earliest landed copy per post id), the mention counts, the top names and
 the trending feed.  For each micro-batch it (1) stores the batch's posts
-that are not stored yet, looking only at the hour partitions the batch
-touches, and (2) recomputes those hours from the stored posts and
-overwrites just their partitions.  A late post therefore updates its own
+that are not stored yet, looking only at the day partitions the batch
+touches, and (2) recomputes the hours of those days from the stored posts
+and overwrites just their partitions.  A late post therefore updates its own
 hour however late it lands, a re-landed copy is never counted twice, and a
 replayed batch finds its posts already stored and rewrites the same hours.
 """
@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from marquee.plans import trending as tr
 from marquee.streaming.sources import file_stream, run_available
 
-HOUR_KEY_FORMAT = "yyyyMMddHH"
+# Stored tables are partitioned by UTC day of post time: a batch rewrites
+# the days it touches (recomputing their hours), which keeps the number of
+# partitions and files per table small.
+PARTITION_FORMAT = "yyyyMMdd"
 
 
 def land_posts(spark: SparkSession, folder: str, store: str, checkpoint: str, glob: str | None = None) -> DataFrame:
@@ -38,8 +41,8 @@ def land_posts(spark: SparkSession, folder: str, store: str, checkpoint: str, gl
     return spark.read.parquet(store)
 
 
-def _hour_key(ts) -> F.Column:
-    return F.date_format(tr.hour_of(ts), HOUR_KEY_FORMAT)
+def _part_key(ts) -> F.Column:
+    return F.date_format(ts, PARTITION_FORMAT)
 
 
 class HourlyPosts:
@@ -62,12 +65,12 @@ class HourlyPosts:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _stored_posts(self, spark: SparkSession, hours: list[str]) -> DataFrame | None:
+    def _stored_posts(self, spark: SparkSession, days: list[str]) -> DataFrame | None:
         try:
             stored = spark.read.parquet(self.path("posts"))
         except Exception:
             return None
-        return stored.where(F.col("hour").isin(hours))
+        return stored.where(F.col("day").isin(days))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
@@ -78,41 +81,42 @@ class HourlyPosts:
 
     def _process(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
-        keyed = batch.withColumn("hour", _hour_key(F.col("ts")))
-        hours = [r["hour"] for r in keyed.select("hour").distinct().collect() if r["hour"] is not None]
-        if not hours:
+        keyed = batch.withColumn("day", _part_key(F.col("ts")))
+        days = [r["day"] for r in keyed.select("day").distinct().collect() if r["day"] is not None]
+        if not days:
             return
-        incoming = tr.distinct_posts(keyed).withColumn("hour", _hour_key(F.col("ts")))
-        stored = self._stored_posts(spark, hours)
+        incoming = tr.distinct_posts(keyed).withColumn("day", _part_key(F.col("ts")))
+        stored = self._stored_posts(spark, days)
         fresh = incoming if stored is None else incoming.join(stored.select("post_id"), "post_id", "left_anti")
-        fresh.write.mode("append").partitionBy("hour").parquet(self.path("posts"))
+        # One writer task per day, so each day gains one file per batch.
+        fresh.repartition("day").write.mode("append").partitionBy("day").parquet(self.path("posts"))
 
-        posts = self._stored_posts(spark, hours)
-        mentions = tr.person_mentions(posts.drop("hour"), distinct=False).withColumn(
+        posts = self._stored_posts(spark, days)
+        mentions = tr.person_mentions(posts.drop("day"), distinct=False).withColumn(
             "window_start", tr.hour_of(F.col("ts"))
         )
         by = ["window_start"]
         counts = tr.mention_counts(mentions, by)
-        keep_hour = F.date_format("window_start", HOUR_KEY_FORMAT).alias("hour")
+        keep_day = F.date_format("window_start", PARTITION_FORMAT).alias("day")
         if "counts" in self.outputs:
-            self._replace(counts.select("window_start", "person", "mentions", keep_hour), "hourly_mention_counts")
+            self._replace(counts.select("window_start", "person", "mentions", keep_day), "hourly_mention_counts")
         if "top" in self.outputs or "feed" in self.outputs:
             top = tr.top_mentions(counts, by)
             if "top" in self.outputs:
-                self._replace(top.select("window_start", "rank", "person", "mentions", keep_hour), "hourly_top_mentions")
+                self._replace(top.select("window_start", "rank", "person", "mentions", keep_day), "hourly_top_mentions")
             if "feed" in self.outputs:
                 groups = mentions.select("window_start").distinct()
                 matched = tr.matched_movies(self.participants, top, by)
                 feed = tr.trending_feed(matched, self.catalogue, by, groups=groups)
-                self._replace(feed.withColumn("hour", keep_hour), "trending_feed_hourly")
+                self._replace(feed.withColumn("day", keep_day), "trending_feed_hourly")
 
     def _replace(self, df: DataFrame, table: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(
-            self.path(table)
-        )
+        df.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "day"
+        ).parquet(self.path(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(table)).drop("hour")
+        return spark.read.parquet(self.path(table)).drop("day")
 
 
 def run_hourly(spark: SparkSession, folder: str, root: str, checkpoint: str, outputs, movies=None, details=None,
