@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.joins import few_key_join, fits_broadcast
 from marquee.operators.ranking import sorted_index
+from marquee.operators.vector_scoring import item_matrix_fits, top_item_scores
 from marquee.functions.text import split_trimmed
 from marquee.plans.catalogue import (
     CATALOGUE_CTES_SQL,
@@ -72,14 +73,20 @@ def movie_tfidf(profile: DataFrame, idf: DataFrame) -> DataFrame:
     return few_key_join(profile, idf, ["genre"]).select("movie_id", "genre", F.col("idf").alias("tfidf"))
 
 
+def pair_ratings(ratings: DataFrame) -> DataFrame:
+    """``(user_id, movie_id, rating)`` for every rated pair: the mean of its
+    non-NULL ratings (NULL when all are NULL), every row counting.
+
+    The rating matrix and the rated pairs are both this one aggregate, so a
+    plan that needs both shuffles the ratings once (Spark reuses the
+    exchange)."""
+    return ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
+
+
 def rating_matrix(ratings: DataFrame) -> DataFrame:
     """``(user_id, movie_id, rating)``: the mean of a pair's non-NULL ratings,
-    every row counting (exact repeats too)."""
-    return (
-        ratings.where(F.col("rating").isNotNull())
-        .groupBy("user_id", "movie_id")
-        .agg(F.avg("rating").alias("rating"))
-    )
+    every row counting (exact repeats too); pairs with only NULLs have no row."""
+    return pair_ratings(ratings).where(F.col("rating").isNotNull())
 
 
 def user_profile(matrix: DataFrame, profile: DataFrame) -> DataFrame:
@@ -201,7 +208,11 @@ def predict_scores(model: ContentModel, users: DataFrame | None = None) -> DataF
     prof_u = model.user_profile
     if users is not None:
         prof_u = prof_u.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    scores = user_set_scores(prof_u, model.set_genres)
+    if item_matrix_fits(model.set_genres, "set_id", "genre"):
+        items = model.set_genres.select("set_id", "genre", F.col("idf").alias("value"))
+        scores = top_item_scores(prof_u.select("user_id", "genre", "weight"), "user_id", "genre", "weight", items, None)
+    else:
+        scores = user_set_scores(prof_u, model.set_genres)
     return scores.join(model.sets.select("set_id", "movie_id"), "set_id").select(
         "user_id", "movie_id", F.col("raw_score").alias("score")
     )

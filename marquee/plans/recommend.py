@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import strip_title_year
 from marquee.operators.ranking import top_k
 from marquee.operators.vector_scoring import item_matrix_fits, top_item_scores
-from marquee.plans.model import MODEL_CTES_SQL, ContentModel, genre_mean_profile, user_set_scores
+from marquee.plans.model import MODEL_CTES_SQL, ContentModel, genre_mean_profile, pair_ratings, user_set_scores
 
 SCORE_DECIMALS = 6
 
@@ -153,7 +153,7 @@ def top_k_from_set_scores(
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """Distinct ``(user_id, movie_id)`` with any ratings row."""
-    return ratings.select("user_id", "movie_id").distinct()
+    return pair_ratings(ratings).select("user_id", "movie_id")
 
 
 def titles(movies: DataFrame) -> DataFrame:
@@ -164,10 +164,12 @@ def recommend_known(model: ContentModel, ratings: DataFrame, users: DataFrame |
     """``(user_id, rank, movie_id, title, score)`` for every user with a
     ratings row (or the given ``users`` among them)."""
     known = ratings.select("user_id").distinct()
+    prof_u = model.user_profile
+    rated = rated_pairs(ratings)
     if users is not None:
         known = known.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    prof_u = model.user_profile.join(known, "user_id", "left_semi")
-    rated = rated_pairs(ratings).join(known, "user_id", "left_semi")
+        prof_u = prof_u.join(known, "user_id", "left_semi")
+        rated = rated.join(known, "user_id", "left_semi")
     counts = rated_by_set(rated, model, "user_id")
     scores = candidate_set_scores(prof_u, model, "user_id", "weight", known, k, counts[1])
     ranked = top_k_from_set_scores(scores, known, model, "user_id", k, rated, counts)
