@@ -174,14 +174,14 @@ def scores_for_requesting_users(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_known_users(spark: SparkSession, root: str) -> DataFrame:
     i, m = _model(spark, root)
-    return rec.recommend_known(m, i.ratings)
+    return rec.recommend_known(m)
 
 
 def recommend_known_users_capped(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     capped = cat.limit_catalog(i.movies, 1000)
     _, m = _model(spark, root, movies=capped)
-    return rec.recommend_known(m, i.ratings)
+    return rec.recommend_known(m)
 
 
 def recommend_cold_start(spark: SparkSession, root: str) -> DataFrame:
@@ -349,7 +349,7 @@ def recommend_after_updates(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     merged = merge.upsert_ratings(i.ratings, i.rating_updates)
     _, m = _model(spark, root, ratings=merged)
-    return rec.recommend_known(m, merged)
+    return rec.recommend_known(m)
 
 
 # -- approximate aggregates ------------------------------------------------------

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.sources.store import materialize
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], by: list[str] | None = None, rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k by ``order`` within each ``by`` group (globally when
@@ -31,16 +33,16 @@ def sorted_index(df: DataFrame, order: list[str], index_col: str = "idx") -> Dat
     sorted, each row takes its position inside its partition, and a
     per-partition offset (one row per partition, so always small) turns that
     into a global position.  Range partitioning on a unique key balances the
-    tasks whatever the value skew.  The tagged rows are checkpointed to the
-    shared checkpoint folder first, so both passes see the same partitioning
-    even when a task is retried on another executor.
+    tasks whatever the value skew.  The tagged rows are written once to the
+    shared storage root first, so both passes see the same partitioning even
+    when a task is retried on another executor.
     """
-    tagged = (
+    tagged = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint()
+        .withColumn("_mono", F.monotonically_increasing_id()),
+        "sorted",
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))

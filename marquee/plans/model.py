@@ -19,12 +19,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import few_key_join, fits_broadcast
 from marquee.operators.ranking import sorted_index
 from marquee.operators.vector_scoring import item_matrix_fits, top_item_scores
+from marquee.sources.store import materialize
 from marquee.functions.text import split_trimmed
 from marquee.plans.catalogue import (
     CATALOGUE_CTES_SQL,
@@ -159,11 +161,16 @@ class ContentModel:
     n_movies: int
     profile: DataFrame
     idf: DataFrame
-    matrix: DataFrame
+    pairs: DataFrame
     user_profile: DataFrame
     sets: DataFrame
     set_genres: DataFrame
 
+    @property
+    def matrix(self) -> DataFrame:
+        """The rating matrix ``r(u, m)``."""
+        return self.pairs.where(F.col("rating").isNotNull())
+
     def tfidf(self) -> DataFrame:
         return movie_tfidf(self.profile, self.idf)
 
@@ -172,19 +179,20 @@ def build_model(movies: DataFrame, details: DataFrame, tag_lines: DataFrame, rat
     """Assemble the model.
 
     The catalogue-sized tables (movie profile, genre sets) feed several
-    branches of every later plan, so they are computed once and
-    checkpointed to the shared checkpoint folder, which also cuts their
-    lineage.  The ratings-sized tables stay lazy, so each job reads only the
-    ratings it needs.
+    branches of every later plan, so they are computed once and written to
+    the shared storage root, which also cuts their lineage.  The rated pairs (one aggregate of the ratings) are persisted
+    on first use; the tables derived from them stay lazy.
     """
-    profile = movie_profile(movies, details, tag_lines).checkpoint()
+    profile = materialize(movie_profile(movies, details, tag_lines), "movie_profile")
     n_movies = movies.count()
     idf = genre_idf(profile, n_movies)
-    matrix = rating_matrix(ratings)
-    prof_u = user_profile(matrix, profile)
-    sets = movie_sets(profile, movies).checkpoint()
-    genres_of_sets = set_genres(sets, idf).checkpoint()
-    return ContentModel(movies, n_movies, profile, idf, matrix, prof_u, sets, genres_of_sets)
+    # Rated pairs feed the profiles, the known users and every rated filter;
+    # keeping them avoids rescanning and reshuffling the ratings per branch.
+    pairs = pair_ratings(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+    prof_u = user_profile(pairs.where(F.col("rating").isNotNull()), profile)
+    sets = materialize(movie_sets(profile, movies), "movie_sets")
+    genres_of_sets = materialize(set_genres(sets, idf), "set_genres")
+    return ContentModel(movies, n_movies, profile, idf, pairs, prof_u, sets, genres_of_sets)
 
 
 def user_set_scores(prof_u: DataFrame, genres_of_sets: DataFrame, key: str = "user_id",

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import strip_title_year
 from marquee.operators.ranking import top_k
 from marquee.operators.vector_scoring import item_matrix_fits, top_item_scores
+from marquee.sources.store import materialize
 from marquee.plans.model import MODEL_CTES_SQL, ContentModel, genre_mean_profile, pair_ratings, user_set_scores
 
 SCORE_DECIMALS = 6
@@ -46,7 +47,8 @@ def rated_by_set(rated: DataFrame, model: ContentModel, key: str) -> tuple[DataF
     """Per entity and genre set, the number of rated catalogue movies; and
     per entity, the total."""
     in_catalogue = rated.join(model.sets.select("movie_id", "set_id"), "movie_id")
-    per_set = in_catalogue.groupBy(key, "set_id").agg(F.count(F.lit(1)).alias("rated_n"))
+    # Read by several branches of the top-k plan, so written once.
+    per_set = materialize(in_catalogue.groupBy(key, "set_id").agg(F.count(F.lit(1)).alias("rated_n")), "rated_by_set")
     total = per_set.groupBy(key).agg(F.sum("rated_n").alias("rated_all"))
     return per_set, total
 
@@ -75,7 +77,8 @@ def candidate_set_scores(weights: DataFrame, model: ContentModel, key: str, weig
     keep = keep.select(key, (F.lit(k) + F.coalesce(F.col("rated_all"), F.lit(0))).alias("keep"))
     items = model.set_genres.select("set_id", "genre", F.col("idf").alias("value"))
     scored = top_item_scores(weights.select(key, "genre", weight), key, "genre", weight, items, keep, SCORE_DECIMALS)
-    return scored.join(F.broadcast(sizes), "set_id")
+    # The candidates feed several branches; written once, they are scored once.
+    return materialize(scored, "set_candidates").join(F.broadcast(sizes), "set_id")
 
 
 def top_k_from_set_scores(
@@ -160,12 +163,12 @@ def titles(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", strip_title_year(F.col("title")).alias("title"))
 
 
-def recommend_known(model: ContentModel, ratings: DataFrame, users: DataFrame | None = None, k: int = 10) -> DataFrame:
+def recommend_known(model: ContentModel, users: DataFrame | None = None, k: int = 10) -> DataFrame:
     """``(user_id, rank, movie_id, title, score)`` for every user with a
-    ratings row (or the given ``users`` among them)."""
-    known = ratings.select("user_id").distinct()
+    ratings row in the model's ratings (or the given ``users`` among them)."""
+    rated = model.pairs.select("user_id", "movie_id")
+    known = model.pairs.select("user_id").distinct()
     prof_u = model.user_profile
-    rated = rated_pairs(ratings)
     if users is not None:
         known = known.join(users.select("user_id").distinct(), "user_id", "left_semi")
         prof_u = prof_u.join(known, "user_id", "left_semi")

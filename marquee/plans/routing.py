@@ -33,7 +33,7 @@ def route_requests(model: ContentModel, requests: DataFrame, ratings: DataFrame,
     known_req = requests.join(raters, "user_id", "left_semi").select("request_id", "user_id")
     new_req = requests.join(raters, "user_id", "left_anti")
 
-    recs = recommend_known(model, ratings, users=known_req, k=k)
+    recs = recommend_known(model, users=known_req, k=k)
     known = known_req.join(recs, "user_id").select(
         "request_id", "user_id", F.lit("known").alias("route"), "rank", "movie_id", "title", "score"
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.config import new_run_id
+from marquee.config import new_run_id, storage_root
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -51,3 +51,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed snapshot of {name} under {root}")
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared storage root and read it
+    back.
+
+    Used for intermediate tables that several branches of a plan read: it
+    cuts their lineage like a checkpoint, and unlike a checkpoint the read
+    carries file sizes, so the planner sizes joins on it correctly (a small
+    table is broadcast rather than streamed through one task).  The files
+    stay with the other scratch data under the storage root.
+    """
+    spark = df.sparkSession
+    path = f"{storage_root(spark)}/marquee/scratch/{new_run_id()}-{label}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

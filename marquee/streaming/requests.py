@@ -39,7 +39,7 @@ def cached_model(model: ContentModel) -> ContentModel:
         model.n_movies,
         model.profile,
         model.idf,
-        model.matrix,
+        model.pairs,
         model.user_profile.cache(),
         model.sets.cache(),
         model.set_genres.cache(),

@@ -72,7 +72,7 @@ def test_scores(example):
 
 def test_recommendations_skip_rated_and_fill_with_zero_scores(example):
     movies, details, tags, ratings, m = example
-    recs = rec.recommend_known(m, ratings).collect()
+    recs = rec.recommend_known(m).collect()
     lists = {}
     for r in sorted(recs, key=lambda r: (r.user_id, r["rank"])):
         lists.setdefault(r.user_id, []).append(r.movie_id)
