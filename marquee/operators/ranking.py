@@ -58,3 +58,33 @@ def dense_index(df: DataFrame, key: str, index_col: str = "idx") -> DataFrame:
     order (code point order for strings)."""
     values = df.select(key).where(F.col(key).isNotNull()).distinct()
     return sorted_index(values, [key], index_col)
+
+
+# Positions generated per row before the generated rows are spread out.
+RANGE_CHUNK = 4096
+
+
+def explode_range(df: DataFrame, count: Column, out_col: str, start: Column | None = None) -> DataFrame:
+    """One row per position ``start .. start + count - 1`` of each input row.
+
+    A row asking for millions of positions (a user with a third of all
+    ratings) would otherwise generate them all in one task; the range is
+    cut into chunks first and the chunks are spread over the cluster before
+    each expands.
+    """
+    start = F.lit(0) if start is None else start
+    chunked = df.withColumn("_n", count).withColumn("_from", start).where(F.col("_n") > 0).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / RANGE_CHUNK).cast("long")))
+    )
+    big = chunked.where(F.col("_n") > RANGE_CHUNK).repartition("_chunk", *df.columns[:1])
+    small = chunked.where(F.col("_n") <= RANGE_CHUNK)
+    expanded = small.unionByName(big).withColumn(
+        out_col,
+        F.explode(
+            F.sequence(
+                F.col("_from") + F.col("_chunk") * RANGE_CHUNK,
+                F.col("_from") + F.least(F.col("_n"), (F.col("_chunk") + 1) * RANGE_CHUNK) - 1,
+            )
+        ),
+    )
+    return expanded.drop("_n", "_from", "_chunk")

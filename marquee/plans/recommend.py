@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import strip_title_year
-from marquee.operators.ranking import top_k
+from marquee.operators.ranking import explode_range, top_k
 from marquee.operators.vector_scoring import item_matrix_fits, top_item_scores
 from marquee.sources.store import materialize
 from marquee.plans.model import MODEL_CTES_SQL, ContentModel, genre_mean_profile, pair_ratings, user_set_scores
@@ -121,7 +121,9 @@ def top_k_from_set_scores(
         "_better", F.sum("unrated").over(better_or_equal) - F.sum("unrated").over(same)
     ).where(F.col("_better") < k)
     take = F.least(F.col("set_size"), F.col("rated_n") + F.lit(k))
-    heads = kept.select(key, "set_id", "score", F.explode(F.sequence(F.lit(0), take - 1)).alias("set_pos"))
+    heads = explode_range(kept.select(key, "set_id", "score", take.alias("_take")), F.col("_take"), "set_pos").drop(
+        "_take"
+    )
     candidates = heads.join(sets.select("set_id", "set_pos", "movie_id"), ["set_id", "set_pos"]).select(
         key, "movie_id", "score"
     )
@@ -142,7 +144,7 @@ def top_k_from_set_scores(
             F.lit(model.n_movies), F.lit(k) + F.col("rated_all") + F.col("pos_unrated")
         ).alias("scan"),
     ).where((F.col("fill") > 0) & (F.col("scan") > 0))
-    scan = need.select(key, "fill", F.explode(F.sequence(F.lit(0), F.col("scan") - 1)).alias("idx"))
+    scan = explode_range(need.select(key, "fill", "scan"), F.col("scan"), "idx").drop("scan")
     zero = scan.join(sets.select("idx", "movie_id", "set_id"), "idx")
     zero = zero.join(positive.select(key, "set_id"), [key, "set_id"], "left_anti")
     if rated is not None:

@@ -44,9 +44,13 @@ def normalize_post_text(posts: DataFrame) -> DataFrame:
     return posts.select("post_id", "scraped_at", normalize_whitespace(F.col("text")).alias("text"))
 
 
+HOUR_MICROS = 3_600_000_000
+
+
 def hour_of(ts) -> F.Column:
-    """Start of the UTC hour holding ``ts`` (the session runs in UTC)."""
-    return F.date_trunc("hour", ts)
+    """Start of the UTC hour holding ``ts``, computed on epoch microseconds so
+    it does not depend on the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS))
 
 
 def person_mentions(posts: DataFrame, distinct: bool = True) -> DataFrame:

@@ -135,3 +135,15 @@ def test_feed_branches(spark, n_matched, expected_sources):
     if n_matched == 14:
         votes = [r.average_vote for r in feed]
         assert votes == sorted(votes, reverse=True)
+
+
+def test_explode_range_matches_python_ranges(spark):
+    from marquee.operators.ranking import RANGE_CHUNK, explode_range
+
+    counts = [(1, 0), (2, 1), (3, RANGE_CHUNK), (4, RANGE_CHUNK + 1), (5, 3 * RANGE_CHUNK + 7), (6, None)]
+    df = spark.createDataFrame(counts, "k long, n long")
+    got = sorted((r.k, r.p) for r in explode_range(df, F.col("n"), "p").collect())
+    want = sorted((k, p) for k, n in counts if n for p in range(n))
+    assert got == want
+    shifted = explode_range(df.where(F.col("k") == 2), F.col("n"), "p", start=F.lit(10)).collect()
+    assert [r.p for r in shifted] == [10]
