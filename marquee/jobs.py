@@ -15,6 +15,7 @@ from marquee.config import run_folder
 from marquee.plans import cards
 from marquee.plans import catalogue as cat
 from marquee.plans import model as mdl
+from marquee.plans import name_model as names_model
 from marquee.plans import quality as qc
 from marquee.plans import ratings_merge as merge
 from marquee.plans import recommend as rec
@@ -280,6 +281,14 @@ def person_mentions(spark: SparkSession, root: str) -> DataFrame:
     return tr.person_mentions(Inputs(spark, root).posts)
 
 
+def person_mentions_model(spark: SparkSession, root: str) -> DataFrame:
+    """Names found by the tagger trained on the posts, labelled by the
+    catalogue's cast and director names: ``(post_id, ts, pos, person, score)``."""
+    i = Inputs(spark, root)
+    names = tr.movie_participants(i.movies, i.movie_details).select("person")
+    return names_model.person_mentions_model(i.posts, names)
+
+
 def mention_counts(spark: SparkSession, root: str) -> DataFrame:
     counts = tr.mention_counts(tr.person_mentions(Inputs(spark, root).posts))
     return counts.select("person", "mentions", "first_ts")
