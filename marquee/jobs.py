@@ -284,11 +284,28 @@ def person_mentions(spark: SparkSession, root: str) -> DataFrame:
 def person_mentions_model(spark: SparkSession, root: str) -> DataFrame:
     """Names found by the tagger trained on the posts, labelled by the
     catalogue's cast and director names: ``(post_id, ts, pos, person, score)``."""
-    i = Inputs(spark, root)
+    return _tagged_mentions(Inputs(spark, root))
+
+
+def _tagged_mentions(i: Inputs) -> DataFrame:
     names = tr.movie_participants(i.movies, i.movie_details).select("person")
     return names_model.person_mentions_model(i.posts, names)
 
 
+def trending_feed_tagged(spark: SparkSession, root: str) -> DataFrame:
+    """The trending feed over all posts, with names found by the trained
+    tagger instead of the stated pattern."""
+    i = Inputs(spark, root)
+    return tr.feed_from_posts(i.posts, i.movies, i.movie_details, mentions=_tagged_mentions(i))
+
+
+def trending_feed_hourly_tagged(spark: SparkSession, root: str) -> DataFrame:
+    """One trending feed per UTC hour of post time, with names found by the
+    trained tagger (a batch job over all posts)."""
+    i = Inputs(spark, root)
+    return tr.feed_from_posts(i.posts, i.movies, i.movie_details, hourly=True, mentions=_tagged_mentions(i))
+
+
 def mention_counts(spark: SparkSession, root: str) -> DataFrame:
     counts = tr.mention_counts(tr.person_mentions(Inputs(spark, root).posts))
     return counts.select("person", "mentions", "first_ts")

@@ -158,9 +158,13 @@ def trending_feed(matched: DataFrame, catalogue: DataFrame, by: list[str] | None
 
 
 def feed_from_posts(posts: DataFrame, movies: DataFrame, details: DataFrame, hourly: bool = False,
-                    k: int = FEED_SIZE) -> DataFrame:
-    """The feed over all posts, or one feed per UTC hour of post time."""
-    mentions = person_mentions(posts)
+                    k: int = FEED_SIZE, mentions: DataFrame | None = None) -> DataFrame:
+    """The feed over all posts, or one feed per UTC hour of post time.
+
+    ``mentions`` (``post_id, ts, pos, person``) replaces the names found by
+    the stated pattern, for instance with those of the trained tagger.
+    """
+    mentions = person_mentions(posts) if mentions is None else mentions.select("post_id", "ts", "pos", "person")
     by = []
     if hourly:
         mentions = mentions.withColumn("window_start", hour_of(F.col("ts")))

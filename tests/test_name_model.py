@@ -121,3 +121,23 @@ def test_odd_tables(spark):
     assert all(r.score >= 0.5 and not regex.search(r"[@#]", r.person) for r in rows)
     keys = [(r.post_id, r.pos) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_tagged_feeds_against_sql(spark):
+    """The feeds built from tagged names equal the reference statements with
+    the pattern's mentions replaced by the same tagged mentions."""
+    from tests.helpers import assert_same_rows, duck
+
+    root = data_dir("sf0.01")
+    i = Inputs(spark, root)
+    names = tr.movie_participants(i.movies, i.movie_details).select("person")
+    tagged = materialize(nm.person_mentions_model(i.posts, names), "test_tagged")
+    con = duck(root)
+    con.register("tagged", tagged.select("post_id", "ts", "pos", "person").toPandas())
+    start = tr.TRENDING_FEED_SQL.index("pm AS (")
+    end = tr.TRENDING_FEED_SQL.index("hpm AS (")
+    swap = "pm AS (SELECT post_id, ts, CAST(pos AS INTEGER) AS pos, person FROM tagged),\n"
+    for hourly, sql in ((False, tr.TRENDING_FEED_SQL), (True, tr.TRENDING_FEED_HOURLY_SQL)):
+        assert sql[start:end].startswith("pm AS (")
+        feed = tr.feed_from_posts(i.posts, i.movies, i.movie_details, hourly=hourly, mentions=tagged)
+        assert_same_rows(feed, con, sql[:start] + swap + sql[end:])
