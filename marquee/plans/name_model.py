@@ -196,6 +196,25 @@ def tag_names(model: PipelineModel, cand: DataFrame, threshold: float = THRESHOL
     return scored.withColumn("_keep", keep).where("_keep").drop("_keep")
 
 
+def save_tagger(model: PipelineModel, path: str) -> None:
+    """Stores a trained tagger; fails rather than replace an existing one."""
+    model.save(path)
+
+
+def load_tagger(path: str) -> PipelineModel:
+    """A tagger stored by ``save_tagger``, for streams and later batches."""
+    return PipelineModel.load(path)
+
+
+def train_from_posts(posts: DataFrame, names: DataFrame) -> PipelineModel:
+    """Trains the tagger on ``posts`` labelled by ``names``."""
+    cand = materialize(candidate_pairs(posts), "name_candidates")
+    train = materialize(training_table(labelled_pairs(cand, names)), "name_training")
+    if train.limit(1).count() == 0:
+        raise ValueError("no candidate pair is a listed name, handle or hashtag: nothing to train on")
+    return train_name_tagger(train)
+
+
 def person_mentions_model(posts: DataFrame, names: DataFrame) -> DataFrame:
     """Trains the tagger on ``posts`` labelled by ``names`` (a ``person``
     column of known names) and returns every tagged mention."""

@@ -15,9 +15,11 @@ replayed batch finds its posts already stored and rewrites the same hours.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.plans import name_model as names_model
 from marquee.plans import trending as tr
 from marquee.streaming.sources import file_stream, run_available
 
@@ -49,13 +51,16 @@ class HourlyPosts:
     """``foreachBatch`` handler maintaining the hourly tables under ``root``.
 
     ``outputs`` selects among ``counts``, ``top`` and ``feed``; the feed
-    needs the catalogue (``movies`` and ``details``).
+    needs the catalogue (``movies`` and ``details``).  With a ``tagger``
+    (a trained name tagger, see ``marquee.plans.name_model``) names are
+    found by the tagger instead of the stated pattern.
     """
 
     def __init__(self, root: str, outputs=("counts", "top", "feed"), movies: DataFrame | None = None,
-                 details: DataFrame | None = None):
+                 details: DataFrame | None = None, tagger: PipelineModel | None = None):
         self.root = root.rstrip("/")
         self.outputs = tuple(outputs)
+        self.tagger = tagger
         self.participants = None
         self.catalogue = None
         if "feed" in self.outputs:
@@ -92,9 +97,12 @@ class HourlyPosts:
         fresh.repartition("day").write.mode("append").partitionBy("day").parquet(self.path("posts"))
 
         posts = self._stored_posts(spark, days)
-        mentions = tr.person_mentions(posts.drop("day"), distinct=False).withColumn(
-            "window_start", tr.hour_of(F.col("ts"))
-        )
+        if self.tagger is None:
+            mentions = tr.person_mentions(posts.drop("day"), distinct=False)
+        else:
+            pairs = names_model.candidate_pairs(posts.drop("day"), distinct=False)
+            mentions = names_model.tag_names(self.tagger, pairs).select("post_id", "ts", "pos", "person")
+        mentions = mentions.withColumn("window_start", tr.hour_of(F.col("ts")))
         by = ["window_start"]
         counts = tr.mention_counts(mentions, by)
         keep_day = F.date_format("window_start", PARTITION_FORMAT).alias("day")
@@ -120,10 +128,11 @@ class HourlyPosts:
 
 
 def run_hourly(spark: SparkSession, folder: str, root: str, checkpoint: str, outputs, movies=None, details=None,
-               glob: str | None = None, max_files_per_trigger: int | None = None) -> HourlyPosts:
+               glob: str | None = None, max_files_per_trigger: int | None = None,
+               tagger: PipelineModel | None = None) -> HourlyPosts:
     """Process every post landed so far (``availableNow``) into the hourly
     tables; rerunning with the same checkpoint picks up only new files."""
-    handler = HourlyPosts(root, outputs, movies, details)
+    handler = HourlyPosts(root, outputs, movies, details, tagger)
     stream = file_stream(spark, "posts", folder, glob, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(handler)

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import pyarrow.parquet as pq
 
 INPUT_TABLES = ("ratings", "rating_updates", "movies", "movie_details", "tag_lines", "posts", "movie_pages", "requests")
 
@@ -78,3 +79,17 @@ def assert_same_rows(df, con, sql: str, digits: int = 4, tol: float = 1e-6):
     want.sort(key=order)
     diff = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
     assert not diff, f"{len(diff)} differing rows, first: {diff[:3]}"
+
+
+def land_in_parts(table_path: str, folder: str, name: str, parts: int, sort_by: str | None = None):
+    """Split one input file into ``parts`` files landed in ``folder``."""
+    table = pq.read_table(table_path)
+    if sort_by:
+        table = table.sort_by(sort_by)
+    step = -(-table.num_rows // parts)
+    paths = []
+    for i in range(parts):
+        path = os.path.join(folder, f"{name}-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        paths.append(path)
+    return paths

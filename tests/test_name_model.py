@@ -10,7 +10,7 @@ from marquee.plans import name_model as nm
 from marquee.plans import trending as tr
 from marquee.sources.store import materialize
 from marquee.sources.tables import Inputs
-from tests.helpers import data_dir
+from tests.helpers import data_dir, normalized
 
 JAVA_SPACE = " \t\n\x0b\f\r"
 WORD = r"\p{Lu}[\p{Ll}\p{M}]+"
@@ -141,3 +141,44 @@ def test_tagged_feeds_against_sql(spark):
         assert sql[start:end].startswith("pm AS (")
         feed = tr.feed_from_posts(i.posts, i.movies, i.movie_details, hourly=hourly, mentions=tagged)
         assert_same_rows(feed, con, sql[:start] + swap + sql[end:])
+
+
+def test_hourly_stream_with_saved_tagger(spark):
+    """A tagger trained once, stored and loaded, drives the hourly stream;
+    across a restart the stream equals the batch feed from the same tagger."""
+    import os
+    import tempfile
+
+    from marquee.streaming import posts as stream_posts
+    from tests.helpers import land_in_parts
+
+    train_root = Inputs(spark, data_dir("sf0.01"))
+    names = tr.movie_participants(train_root.movies, train_root.movie_details).select("person")
+    model = nm.train_from_posts(train_root.posts, names)
+    saved = os.path.join(tempfile.mkdtemp(prefix="tagger-"), "model")
+    nm.save_tagger(model, saved)
+    tagger = nm.load_tagger(saved)
+
+    root = data_dir("sf0.001")
+    i = Inputs(spark, root)
+    cand = nm.candidate_pairs(i.posts)
+    cols = ["post_id", "pos", "person"]
+    assert sorted(nm.tag_names(tagger, cand).select(*cols).collect()) == sorted(
+        nm.tag_names(model, cand).select(*cols).collect())
+
+    staging = tempfile.mkdtemp(prefix="stage-")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="hourly-")
+    parts = land_in_parts(os.path.join(root, "posts.parquet"), staging, "posts", 3, sort_by="scraped_at")
+    for batch in (parts[:1], parts[1:]):
+        for path in batch:
+            os.link(path, os.path.join(landing, os.path.basename(path)))
+        handler = stream_posts.run_hourly(spark, landing, out, f"{out}/_ck", ("counts", "feed"), i.movies,
+                                          i.movie_details, max_files_per_trigger=1, tagger=tagger)
+    mentions = nm.tag_names(tagger, cand)
+    feed = tr.feed_from_posts(i.posts, i.movies, i.movie_details, hourly=True, mentions=mentions)
+    got = handler.read(spark, "trending_feed_hourly").select(*feed.columns)
+    assert normalized(got.collect()) == normalized(feed.collect())
+    hourly = mentions.withColumn("window_start", tr.hour_of(F.col("ts")))
+    counts = tr.mention_counts(hourly, ["window_start"]).select("window_start", "person", "mentions")
+    assert normalized(handler.read(spark, "hourly_mention_counts").collect()) == normalized(counts.collect())

@@ -15,21 +15,7 @@ from marquee.plans import trending as tr
 from marquee.sources.tables import Inputs
 from marquee.streaming import posts as stream_posts
 from marquee.streaming import ratings as stream_ratings
-from tests.helpers import data_dir, normalized
-
-
-def land_in_parts(table_path: str, folder: str, name: str, parts: int, sort_by: str | None = None):
-    """Split one input file into ``parts`` files landed in ``folder``."""
-    table = pq.read_table(table_path)
-    if sort_by:
-        table = table.sort_by(sort_by)
-    step = -(-table.num_rows // parts)
-    paths = []
-    for i in range(parts):
-        path = os.path.join(folder, f"{name}-{i:03d}.parquet")
-        pq.write_table(table.slice(i * step, step), path)
-        paths.append(path)
-    return paths
+from tests.helpers import data_dir, land_in_parts, normalized
 
 
 def test_hourly_stream_equals_batch_across_restart(spark):
