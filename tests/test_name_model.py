@@ -182,3 +182,21 @@ def test_hourly_stream_with_saved_tagger(spark):
     hourly = mentions.withColumn("window_start", tr.hour_of(F.col("ts")))
     counts = tr.mention_counts(hourly, ["window_start"]).select("window_start", "person", "mentions")
     assert normalized(handler.read(spark, "hourly_mention_counts").collect()) == normalized(counts.collect())
+
+
+def test_nothing_to_learn(spark):
+    """No listed name, handle or hashtag among the pairs: the job returns no
+    mentions and explicit training refuses."""
+    import pytest
+
+    t = dt.datetime(2024, 1, 1, 12, 0)
+    # Made-up posts for the test.
+    posts = spark.createDataFrame(
+        [(1, t, t, "the movie with Ann Bee"), (2, t, t, "film night"), (3, t, t, None)],
+        "post_id long, scraped_at timestamp, ts timestamp, text string",
+    )
+    names = spark.createDataFrame([("Nobody Here",)], "person string")
+    out = nm.person_mentions_model(posts, names)
+    assert out.columns == ["post_id", "ts", "pos", "person", "score"] and out.count() == 0
+    with pytest.raises(ValueError):
+        nm.train_from_posts(posts, names)
