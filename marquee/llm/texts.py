@@ -70,8 +70,8 @@ class TextBlock:
     data: np.ndarray
     offsets: np.ndarray
 
-    def words(self, fold: np.ndarray) -> "WordBlock":
-        return hash_words(self.data, self.offsets, fold)
+    def words(self, fold: np.ndarray, cut: tuple[np.ndarray, np.ndarray] | None = None) -> "WordBlock":
+        return hash_words(self.data, self.offsets, fold, cut)
 
 
 @dataclass
@@ -116,8 +116,11 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray) -> WordBlock:
-    """Find the words of every document and hash each from its bytes alone."""
+def hash_words(
+    data: np.ndarray, offsets: np.ndarray, fold: np.ndarray, cut: tuple[np.ndarray, np.ndarray] | None = None
+) -> WordBlock:
+    """Find the words of every document and hash each from its bytes alone.
+    ``cut`` marks bytes (one table for each side) between which words end too."""
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
@@ -127,6 +130,8 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray) -> WordB
     inside = folded > 0
     goes_on = np.zeros(n + 1, bool)
     goes_on[1:n] = inside[1:] & inside[:-1]
+    if cut:
+        goes_on[1:n] &= ~(cut[0][data[:-1]] & cut[1][data[1:]])
     goes_on[offsets] = False
     starts = np.flatnonzero(inside & ~goes_on[:n])
     ends = np.flatnonzero(inside & ~goes_on[1:]) + 1

@@ -31,6 +31,12 @@ from marquee.llm.texts import fold_table, map_batches, read_table, text_blocks
 MAGIC = b"token-ids 1\n"
 #: Words between spaces and line feeds, which tokenizers that drop white space never join.
 WORDS = fold_table({0x20, 0x0A}, lower=False)
+#: The same without regard to ASCII case, for tokenizers that take lower case.
+ANY_CASE = fold_table({0x20, 0x0A})
+#: Full stops and commas after a letter are pieces of their own.
+LETTER, STOP = np.zeros((2, 256), bool)
+LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+STOP[[ord("."), ord(",")]] = True
 #: Bytes of each of the four ids of a control byte.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -59,13 +65,44 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks
 
 
+class WordEncoder:
+    """Encodes many words with a vocabulary that marks the ends of words.
+
+    Words of letters alone are encoded many at a time, as one text, and told
+    apart by the mark, since a call costs more than a word.
+    """
+
+    def __init__(self, path: str, mark: str = "</w>", together: int = 64):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.together = Tokenizer.from_file(path), together
+        self.ends = np.zeros(vocabulary_size(self.tokenizer), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(mark)]] = True
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        plain = [w for w in words if w.isalpha()]
+        groups = [plain[i : i + self.together] for i in range(0, len(plain), self.together)]
+        runs = []
+        for ids in self._encode([" ".join(group) for group in groups]):
+            ends = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+            runs += [ids[a:b] for a, b in zip([0, *ends], ends)]
+        if len(runs) != len(plain):
+            raise ValueError("this vocabulary does not mark where words end")
+        plain_runs, others = iter(runs), iter(self._encode([w for w in words if not w.isalpha()]))
+        return [next(plain_runs if w.isalpha() else others) for w in words]
+
+
+def vocabulary_size(tokenizer) -> int:
+    return max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
+
+
 @lru_cache(maxsize=2)
 def _table(path: str) -> HashedPieceTable:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    return HashedPieceTable(lambda words: (e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)))
+    return HashedPieceTable(WordEncoder(path))
 
 
 def encode_column(texts: pa.Array, path: str, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -73,7 +110,9 @@ def encode_column(texts: pa.Array, path: str, end_id: int) -> Iterator[tuple[int
     documents, and how many each document has, ``end_id`` included."""
     table = _table(path)
     for block in text_blocks(texts):
-        words = block.words(WORDS)
+        # Special tokens start with "<|"; they alone are told apart by case.
+        exact = b"<|" in block.data.tobytes()
+        words = block.words(WORDS if exact else ANY_CASE, (LETTER, STOP))
         text_of = lambda i: block.data[words.starts[i] : words.ends[i]].tobytes().decode()
         ids, counts = table.encode(words.hashes, text_of)
         ends = np.concatenate([[0], np.cumsum(counts)])[words.offsets]
@@ -104,7 +143,7 @@ def write_files(docs: DataFrame, folder: str, path: str, end_id: int) -> DataFra
     from tokenizers import Tokenizer
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    n_ids = max(Tokenizer.from_file(path).get_vocab(with_added_tokens=True).values()) + 1
+    n_ids = vocabulary_size(Tokenizer.from_file(path))
     by_rank = np.argsort(-count_ids(docs, path, end_id, n_ids), kind="stable").astype("<u4")
     address, file = create(folder, ".ranks")
     with file:
