@@ -100,7 +100,7 @@ class FactorisationMachine:
 
 
 def _lengths(batch: pa.RecordBatch, block: TextBlock) -> np.ndarray:
-    return batch.column("n_chars").fill_null(-1).to_numpy(zero_copy_only=False)[block.first : block.last]
+    return batch.column("n_chars").cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False)[block.first : block.last]
 
 
 def fit(sample: DataFrame, factors: int = 4, iterations: int = 120) -> FactorisationMachine:
@@ -140,6 +140,17 @@ def score(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
     return map_batches(rows, run, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, machine: FactorisationMachine, threshold: float) -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``, as they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [machine.scores(block, _lengths(batch, block)) for block in text_blocks(batch.column("text"))]
+            yield batch.filter(pa.array(np.concatenate(scores or [[]]) >= threshold))
+
+    return map_batches(docs, run, docs.schema)
+
+
 HELD_OUT = (0, 5)
 
 

@@ -15,6 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -25,7 +26,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``rows.mapInArrow`` with this package importable in local Python workers
     from wherever the driver took it; on a cluster it is installed or shipped."""
     environment = rows.sparkSession.sparkContext.environment
