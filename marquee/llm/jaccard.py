@@ -12,8 +12,9 @@ threshold.  Sets are compared through index lists of n-grams:
   answered is thus never computed again.
 * Pairs between blocks that are still apart at the end are compared one by one.
 
-The order counts n-grams over all texts, among those of low hash; the others
-follow in the order of their hashes.  N-grams are compared by 64-bit hashes.
+The order counts n-grams over all texts.  Long sets have enough n-grams of low
+hash to count those alone; the others follow in the order of their hashes.
+N-grams are compared by 64-bit hashes.
 
 Texts without words, null ones included, have an empty set and no links.  Rows
 that share a ``doc_id`` are one document when links are followed.
@@ -25,15 +26,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
 from marquee.llm.texts import SPACED_WORDS, TextBlock, map_batches, mix, read_table, text_blocks
 from marquee.sources.store import materialize
 
-#: Share of all n-grams, by hash, that the common order counts.
-COUNTED = 0.4
+#: Sets of up to this size have all n-grams counted for their order; in the
+#: order of longer sets, this share of the n-grams is counted, by hash.
+SHORT = 256
+COUNTED = 0.35
 
 
 def ngram_sets(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,18 +87,29 @@ def set_digests(docs: DataFrame, n: int) -> DataFrame:
 
 
 def index_entries(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id``, ``ngram``, ``size`` and ``spare``: the n-grams of low hash of
-    each set, or more where those are too few, and how many more than needed."""
+    """``doc_id``, ``long``, ``ngram``, ``size`` and ``spare``: the n-grams of each
+    set that the order counts, or more where those are too few, and how many
+    more than needed.  Sets near ``SHORT`` are in both orders, so that linked
+    sets always share one."""
 
     def rows(ids, hashes, bounds):
         sizes = np.diff(bounds)
         needed = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
         low = np.concatenate([[0], np.cumsum(hashes < np.uint64(COUNTED * 2**64))])
-        taken = np.maximum(low[bounds[1:]] - low[bounds[:-1]], needed)
-        at = np.repeat(bounds[:-1] - np.cumsum(taken) + taken, taken) + np.arange(taken.sum())
-        return np.repeat(ids, taken), hashes[at].view(np.int64), np.repeat(sizes, taken), np.repeat(taken - needed, taken)
-
-    return _map_sets(docs, n, "doc_id long, ngram long, size long, spare long", rows)
+        parts = []
+        for is_long, inside, counted in (
+            (0, percent * sizes <= 100 * SHORT, sizes),
+            (1, sizes > SHORT, np.maximum(low[bounds[1:]] - low[bounds[:-1]], needed)),
+        ):
+            taken = np.where(inside, counted, 0)
+            at = np.repeat(bounds[:-1] - np.cumsum(taken) + taken, taken) + np.arange(taken.sum())
+            ngrams = (hashes[at] << np.uint64(1) | np.uint64(is_long)).view(np.int64)
+            columns = (np.repeat(x, taken) for x in (ids, np.full(len(ids), is_long), sizes, taken - needed))
+            parts.append((ngrams, *columns))
+        ngrams, ids, is_long, sizes, spare = (np.concatenate(x) for x in zip(*parts))
+        return ids, is_long == 1, ngrams, sizes, spare
+
+    return _map_sets(docs, n, "doc_id long, long boolean, ngram long, size long, spare long", rows)
 
 
 def whole_sets(docs: DataFrame, n: int) -> DataFrame:
@@ -122,6 +136,13 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), run, "a long, b long")
 
 
+def may_link(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can be similar enough if the n-gram at their
+    places ``place`` is the first they share."""
+    most = 1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    return (100 + percent) * most >= percent * (F.col("a.size") + F.col("b.size"))
+
+
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` (size of its set) and ``component_id``, the
     smallest ``doc_id`` that links lead to, for every row of ``docs``."""
@@ -136,11 +157,13 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     entries = index_entries(single, n, percent)
     counts = entries.groupBy("ngram").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
     shared = entries.join(counts, "ngram")
-    of_set = Window.partitionBy("doc_id")
+    of_set = Window.partitionBy("doc_id", "long")
     shared = shared.withColumn("position", F.row_number().over(of_set.orderBy("n_sets", "ngram")))
     # N-grams of one set alone come first in the order and take up positions without entries.
     shared = shared.withColumn("n_shared", F.count("*").over(of_set)).where("position <= n_shared - spare")
-    index = materialize(shared.select("ngram", "doc_id", "size"), "index")
+    needed = F.col("size") - F.ceil(percent * F.col("size") / 100) + 1
+    place = (needed + F.col("spare") - F.col("n_shared") + F.col("position")).alias("place")
+    index = materialize(shared.select("ngram", "doc_id", "size", place), "index")
     wanted = materialize(index.select("doc_id").distinct(), "indexed")
     sets = materialize(whole_sets(docs.join(wanted, "doc_id", "left_semi"), n), "sets")
 
@@ -150,24 +173,35 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     while True:
         lists = materialize(index.join(blocks, "doc_id"), "lists")
         # One set of each block of a list meets one set of the list's first block.
-        heads = lists.groupBy("ngram", "block").agg(F.min("doc_id").alias("b"))
+        heads = lists.groupBy("ngram", "block").agg(F.min(F.struct("doc_id", "size", "place")).alias("b"))
         first = heads.groupBy("ngram").agg(F.min_by("b", "block").alias("a"), F.min("block").alias("first_block"))
-        pairs = heads.join(first, "ngram").where("block <> first_block").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        pairs = heads.join(first, "ngram").where("block <> first_block").where(may_link(percent))
+        ids = F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")
+        pairs = pairs.select("block", *ids).distinct()
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        # Each block tries one other at a time; most are settled by then.
+        pairs = materialize(pairs.groupBy("block").agg(F.min(F.struct("a", "b")).alias("p")).select("p.a", "p.b").distinct(), "pairs")
         found = materialize(verify(pairs, sets, percent), "found")
         tried = pairs if tried is None else tried.union(pairs)
-        if found.isEmpty():
+        n_found = found.count()
+        if not n_found:
             break
         links = links.union(found)
         roots = components(links)
         blocks = wanted.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         blocks = blocks.select("doc_id", F.coalesce("root", "doc_id").alias("block"))
-    # Blocks that are still apart: every pair of fitting size that no round has tried.
-    side = lambda name: lists.select("ngram", F.col("doc_id").alias(name), F.col("size").alias(f"{name}_size"), F.col("block").alias(f"{name}_block"))
-    apart = side("a").join(side("b"), "ngram").where(
-        f"a < b and a_block <> b_block and 100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
-    )
-    apart = materialize(apart.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "apart")
+        if 5 * n_found < pairs.count():  # few are left that belong together
+            break
+    # Blocks that are still apart: every pair that no round has tried.  The smaller set of
+    # a linked pair has their first common n-gram early, so late entries meet early ones alone.
+    lists = index.join(blocks, "doc_id").select("ngram", "block", F.struct("doc_id", "size", "place").alias("b"))
+    early = lists.where(f"{100 + percent} * (1 + b.size - b.place) >= {2 * percent} * b.size")
+    early = early.select("ngram", F.col("block").alias("a_block"), F.col("b").alias("a"))
+    smaller = F.struct("a.size", "a.doc_id") < F.struct("b.size", "b.doc_id")
+    apart = early.join(lists, (early["ngram"] == lists["ngram"]) & (F.col("a_block") != F.col("block")) & smaller & may_link(percent))
+    ids = F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")
+    apart = materialize(apart.select(*ids).distinct().join(tried, ["a", "b"], "left_anti"), "apart")
     roots = components(links.union(verify(apart, sets, percent)))
     joined = sizes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"))
