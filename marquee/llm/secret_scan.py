@@ -1,6 +1,7 @@
 """Credentials left in texts, with false findings removed by a random forest.
 
-Candidates are long runs of code-like characters that hold a digit.  The forest
+Candidates are long runs of code-like characters that hold a digit or start like
+an access key that may lack one.  The forest
 judges each by its length, the changes between kinds of characters, how much of
 it dictionary words cover, marks of paths and addresses, and the words around
 it.  It learns from labelled findings; where none are given, those are taken
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from marquee.llm.texts import map_batches, read_table
 from marquee.sources.store import materialize
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@:-])(?=[A-Za-z+/_.@:-]*[0-9])[A-Za-z0-9+/_.@:-]{12,}={0,2}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@:-])(?=AKIA|[A-Za-z+/_.@:-]*[0-9])[A-Za-z0-9+/_.@:-]{12,}={0,2}")
 WORD = re.compile(r"[^\W\d_]+")
 #: Published forms of access keys.
 SECRET_FORMS = [
