@@ -29,6 +29,7 @@ from marquee.sources.tag_csv import parse_tags_quoted, parse_tags_unquoted
 from marquee.streaming import posts as hourly
 from marquee.streaming import ratings as stream_ratings
 from marquee.streaming import requests as stream_requests
+from marquee.streaming.sources import landing_place
 
 # The genres a new user can pick, in the order the form shows them.
 OFFERED_GENRES = (
@@ -343,7 +344,8 @@ def trending_feed(spark: SparkSession, root: str) -> DataFrame:
 def hourly_top_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Top names per hour, kept by the hourly post stream."""
     run = run_folder(spark, "hourly_top_mentions")
-    handler = hourly.run_hourly(spark, root, f"{run}/tables", f"{run}/_checkpoint", ("top",), glob=POSTS_GLOB)
+    folder, glob = landing_place(spark, root, "posts")
+    handler = hourly.run_hourly(spark, folder, f"{run}/tables", f"{run}/_checkpoint", ("top",), glob=glob)
     return handler.read(spark, "hourly_top_mentions")
 
 
@@ -416,28 +418,28 @@ def request_movie_cards(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- streams over landed files ---------------------------------------------------
-# The input root doubles as the landing folder; each stream picks its table's
-# files by name.
-
-POSTS_GLOB = "posts.parquet"
+# Each stream takes the files of its table from the input root.
 
 
 def land_posts(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "land_posts")
-    return hourly.land_posts(spark, root, f"{run}/posts", f"{run}/_checkpoint", glob=POSTS_GLOB)
+    folder, glob = landing_place(spark, root, "posts")
+    return hourly.land_posts(spark, folder, f"{run}/posts", f"{run}/_checkpoint", glob=glob)
 
 
 def hourly_mention_counts(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "hourly_mention_counts")
-    handler = hourly.run_hourly(spark, root, f"{run}/tables", f"{run}/_checkpoint", ("counts",), glob=POSTS_GLOB)
+    folder, glob = landing_place(spark, root, "posts")
+    handler = hourly.run_hourly(spark, folder, f"{run}/tables", f"{run}/_checkpoint", ("counts",), glob=glob)
     return handler.read(spark, "hourly_mention_counts")
 
 
 def trending_feed_hourly(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     run = run_folder(spark, "trending_feed_hourly")
+    folder, glob = landing_place(spark, root, "posts")
     handler = hourly.run_hourly(
-        spark, root, f"{run}/tables", f"{run}/_checkpoint", ("feed",), i.movies, i.movie_details, glob=POSTS_GLOB
+        spark, folder, f"{run}/tables", f"{run}/_checkpoint", ("feed",), i.movies, i.movie_details, glob=glob
     )
     return handler.read(spark, "trending_feed_hourly")
 
@@ -445,14 +447,16 @@ def trending_feed_hourly(spark: SparkSession, root: str) -> DataFrame:
 def upsert_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     run = run_folder(spark, "upsert_ratings_stream")
+    folder, glob = landing_place(spark, root, "rating_updates")
     stream_ratings.seed_ratings(i.ratings, run)
-    return stream_ratings.run_merge(spark, root, run, f"{run}/_checkpoint", glob="rating_updates.parquet")
+    return stream_ratings.run_merge(spark, folder, run, f"{run}/_checkpoint", glob=glob)
 
 
 def route_requests_stream(spark: SparkSession, root: str) -> DataFrame:
     i, m = _model(spark, root)
     feed = tr.feed_from_posts(i.posts, i.movies, i.movie_details)
     run = run_folder(spark, "route_requests_stream")
+    folder, glob = landing_place(spark, root, "requests")
     return stream_requests.run_router(
-        spark, root, run, f"{run}/_checkpoint", m, i.ratings, feed, glob="requests.parquet"
+        spark, folder, run, f"{run}/_checkpoint", m, i.ratings, feed, glob=glob
     )

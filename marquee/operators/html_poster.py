@@ -51,7 +51,7 @@ class _PosterFinder(HTMLParser):
                 self.done = True
                 for name, value in attrs:
                     if name == "data-src":
-                        self.path = value
+                        self.path = value or ""
                         break
             return
         if tag in VOID_ELEMENTS:
@@ -98,4 +98,4 @@ def poster_path_col(html: Column) -> Column:
     """Poster path of a page, NULL when it has none."""
     lowered = F.lower(html)
     candidate = lowered.contains("data-src") & lowered.contains("image_content") & lowered.contains("backdrop")
-    return F.when(html.isNotNull() & candidate, _poster_path_udf(html))
+    return _poster_path_udf(F.when(candidate, html))

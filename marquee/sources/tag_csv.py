@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # One CSV field after its leading comma (the line gets one prepended): a
 # quoted field closed right before a comma or the line end, otherwise any run
 # of non-commas.  Consuming the comma keeps empty fields from being skipped.
-_QUOTED_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+_QUOTED_FIELD = r',("(?:[^"]|"")*+"(?=,|$)|[^,]*)'
 
 
 def _prepare(lines: DataFrame) -> DataFrame:

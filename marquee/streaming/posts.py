@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from marquee.plans import name_model as names_model
 from marquee.plans import trending as tr
+from marquee.sources.store import hadoop_fs
 from marquee.streaming.sources import file_stream, run_available
 
 # Stored tables are partitioned by UTC day of post time: a batch rewrites
 # the days it touches (recomputing their hours), which keeps the number of
 # partitions and files per table small.
-PARTITION_FORMAT = "yyyyMMdd"
 
 
 def land_posts(spark: SparkSession, folder: str, store: str, checkpoint: str, glob: str | None = None) -> DataFrame:
@@ -44,7 +44,9 @@ def land_posts(spark: SparkSession, folder: str, store: str, checkpoint: str, gl
 
 
 def _part_key(ts) -> F.Column:
-    return F.date_format(ts, PARTITION_FORMAT)
+    # From the UTC instant, whatever the session's time zone.
+    days = F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int")
+    return F.replace(F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string"), F.lit("-"), F.lit(""))
 
 
 class HourlyPosts:
@@ -71,10 +73,10 @@ class HourlyPosts:
         return f"{self.root}/{table}"
 
     def _stored_posts(self, spark: SparkSession, days: list[str]) -> DataFrame | None:
-        try:
-            stored = spark.read.parquet(self.path("posts"))
-        except Exception:
+        fs, path = hadoop_fs(spark, self.path("posts"))
+        if not fs.exists(path):
             return None
+        stored = spark.read.parquet(self.path("posts"))
         return stored.where(F.col("day").isin(days))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
@@ -105,7 +107,7 @@ class HourlyPosts:
         mentions = mentions.withColumn("window_start", tr.hour_of(F.col("ts")))
         by = ["window_start"]
         counts = tr.mention_counts(mentions, by)
-        keep_day = F.date_format("window_start", PARTITION_FORMAT).alias("day")
+        keep_day = _part_key(F.col("window_start")).alias("day")
         if "counts" in self.outputs:
             self._replace(counts.select("window_start", "person", "mentions", keep_day), "hourly_mention_counts")
         if "top" in self.outputs or "feed" in self.outputs:

@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources.schemas import INPUTS
+from marquee.sources.store import hadoop_fs
+from marquee.sources.tables import input_path
+
+
+def landing_place(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Where the files of input ``name`` land: its own folder, or ``root`` with
+    the file's name when the table is a single file."""
+    fs, path = hadoop_fs(spark, input_path(root, name))
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return path.toString(), None
+    return root, path.getName()
 
 
 def file_stream(spark: SparkSession, name: str, folder: str, glob: str | None = None,
