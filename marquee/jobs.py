@@ -19,7 +19,7 @@ from marquee.plans import name_model as names_model
 from marquee.plans import quality as qc
 from marquee.plans import ratings_merge as merge
 from marquee.plans import recommend as rec
-from marquee.plans import routing
+from marquee.plans import reports, routing, similar
 from marquee.plans import sketches as sk
 from marquee.plans import trending as tr
 from marquee.plans import warehouse as wh
@@ -31,12 +31,13 @@ from marquee.streaming import ratings as stream_ratings
 from marquee.streaming import requests as stream_requests
 from marquee.streaming.sources import landing_place
 
-# The genres a new user can pick, in the order the form shows them.
-OFFERED_GENRES = (
-    "animation", "western", "fantasy", "thriller", "drama", "history", "crime", "comedy", "tv movie",
-    "documentary", "mystery", "adventure", "family", "romance", "action", "horror", "war", "music",
-    "science fiction", "foreign",
-)
+
+def _stored(spark: SparkSession, table: DataFrame, name: str, store: str | None) -> DataFrame:
+    """Make ``table`` the current snapshot of ``name`` under the storage root
+    ``store`` (a new run folder if there is none) and read it back."""
+    store = store or run_folder(spark, name)
+    write_table(table, store, name)
+    return read_table(spark, store, name)
 
 
 def _model(spark: SparkSession, root: str, movies: DataFrame | None = None,
@@ -100,17 +101,18 @@ def limit_catalog(spark: SparkSession, root: str) -> DataFrame:
     return cat.limit_catalog(Inputs(spark, root).movies.select("movie_id", "title"), 1000)
 
 
-def dim_movie(spark: SparkSession, root: str) -> DataFrame:
+def dim_movie(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     i = Inputs(spark, root)
-    return cat.dim_movie(i.movies, i.movie_details, i.tag_lines)
+    return _stored(spark, cat.dim_movie(i.movies, i.movie_details, i.tag_lines), "dim_movie", store)
 
 
-def dim_actor(spark: SparkSession, root: str) -> DataFrame:
-    return cat.dim_actor(Inputs(spark, root).movie_details)
+def dim_actor(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _stored(spark, cat.dim_actor(Inputs(spark, root).movie_details), "dim_actor", store)
 
 
-def dim_tag(spark: SparkSession, root: str) -> DataFrame:
-    return parse_tags_unquoted(Inputs(spark, root).tag_lines).select("tag_id", "tag")
+def dim_tag(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    tags = parse_tags_unquoted(Inputs(spark, root).tag_lines).select("tag_id", "tag")
+    return _stored(spark, tags, "dim_tag", store)
 
 
 def title_to_ext_id(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +157,7 @@ def user_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_profile_wide(spark: SparkSession, root: str) -> DataFrame:
-    return mdl.user_profile_wide(user_profile(spark, root), OFFERED_GENRES)
+    return mdl.user_profile_wide(user_profile(spark, root), mdl.OFFERED_GENRES)
 
 
 def genre_mean_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -193,21 +195,21 @@ def recommend_cold_start(spark: SparkSession, root: str) -> DataFrame:
 
 def cold_start_preference(spark: SparkSession, root: str) -> DataFrame:
     i, m = _model(spark, root)
-    return rec.cold_start_preference(m, i.requests, i.ratings, OFFERED_GENRES)
+    return rec.cold_start_preference(m, i.requests, i.ratings, mdl.OFFERED_GENRES)
 
 
 # -- warehouse and quality ---------------------------------------------------
 
-def dim_user(spark: SparkSession, root: str) -> DataFrame:
-    return wh.dim_user(Inputs(spark, root).ratings)
+def dim_user(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _stored(spark, wh.dim_user(Inputs(spark, root).ratings), "dim_user", store)
 
 
-def dim_time(spark: SparkSession, root: str) -> DataFrame:
-    return wh.dim_time(Inputs(spark, root).ratings)
+def dim_time(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _stored(spark, wh.dim_time(Inputs(spark, root).ratings), "dim_time", store)
 
 
-def fact_rating(spark: SparkSession, root: str) -> DataFrame:
-    return wh.fact_rating(Inputs(spark, root).ratings)
+def fact_rating(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _stored(spark, wh.fact_rating(Inputs(spark, root).ratings), "fact_rating", store)
 
 
 INPUT_TABLES = ("ratings", "rating_updates", "movies", "movie_details", "tag_lines", "posts", "movie_pages", "requests")
@@ -232,22 +234,61 @@ def check_min_key(spark: SparkSession, root: str) -> DataFrame:
     return qc.union_all([qc.check_min_keys(getattr(i, t), t, m) for t, m in INPUT_KEY_MINIMUMS.items()])
 
 
-def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Write the warehouse under a new run folder of the storage root, check
-    it, build the model when the checks pass, and return the report."""
+def build_warehouse(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write the warehouse under the storage root ``store``, check it, build the
+    model when the checks pass, and return the report."""
     i = Inputs(spark, root)
-    return wh.build_warehouse(spark, i.movies, i.movie_details, i.tag_lines, i.ratings, run_folder(spark, "warehouse"))
+    store = store or run_folder(spark, "warehouse")
+    return wh.build_warehouse(spark, i.movies, i.movie_details, i.tag_lines, i.ratings, store)
 
 
-def build_content_model(spark: SparkSession, root: str) -> DataFrame:
-    """Store the model tables under a new run folder; return the stored user
-    profile."""
-    store = run_folder(spark, "model")
-    _, m = _model(spark, root)
-    wh.write_content_model(m, store)
+def build_content_model(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Store the model tables beside the warehouse, once its checks pass; return
+    the stored user profile."""
+    store = store or run_folder(spark, "model")
+    build_warehouse(spark, root, store)
     return read_table(spark, store, "user_profile")
 
 
+def recommend_for_user_ids(spark: SparkSession, root: str, user_ids: list[int] | None = None,
+                           store: str | None = None) -> DataFrame:
+    """Top-10 recommendations for the listed users (all requesting ones without
+    a list), answered from the model stored under ``store``.  Without a
+    ``store`` the model is built and stored first."""
+    i = Inputs(spark, root)
+    if store is None:
+        store = run_folder(spark, "model")
+        build_content_model(spark, root, store)
+    if user_ids is None:
+        users = i.requests.select("user_id")
+    else:
+        users = spark.createDataFrame([(user,) for user in user_ids], "user_id long")
+    theirs = i.ratings.join(users, "user_id", "left_semi")
+    return rec.recommend_known(wh.load_model(spark, store, theirs), users=users)
+
+
+# -- reports -------------------------------------------------------------------
+
+def similar_movies(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return similar.similar_movies(i.movies, i.movie_details, i.tag_lines)
+
+
+def genre_ratings_by_month(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return reports.genre_ratings_by_month(wh.fact_rating(i.ratings), mdl.movie_profile(i.movies, i.movie_details, i.tag_lines))
+
+
+def recover_title_matches(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return reports.recover_title_matches(i.movies, i.movie_details)
+
+
+def evaluate_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    i, m = _model(spark, root)
+    return reports.evaluate_recommendations(m, i.rating_updates)
+
+
 # -- requests ----------------------------------------------------------------
 
 def user_history(spark: SparkSession, root: str) -> DataFrame:
@@ -332,13 +373,10 @@ def popular_pool(spark: SparkSession, root: str) -> DataFrame:
     return tr.popular_pool(tr.feed_catalogue(i.movies, i.movie_details))
 
 
-def trending_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The feed over all posts, stored as a new snapshot of table
-    ``trending_feed`` under a run folder; returns the stored feed."""
+def trending_feed(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The feed over all posts, stored as the new ``trending_feed``."""
     i = Inputs(spark, root)
-    store = run_folder(spark, "feed")
-    write_table(tr.feed_from_posts(i.posts, i.movies, i.movie_details), store, "trending_feed")
-    return read_table(spark, store, "trending_feed")
+    return _stored(spark, tr.feed_from_posts(i.posts, i.movies, i.movie_details), "trending_feed", store)
 
 
 def hourly_top_mentions(spark: SparkSession, root: str) -> DataFrame:
@@ -357,13 +395,11 @@ def route_requests(spark: SparkSession, root: str) -> DataFrame:
 
 # -- rating updates ------------------------------------------------------------
 
-def upsert_ratings(spark: SparkSession, root: str) -> DataFrame:
+def upsert_ratings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge the update deliveries and store the merged ratings as a new
     snapshot (the old one stays current until the write commits)."""
     i = Inputs(spark, root)
-    store = run_folder(spark, "ratings")
-    write_table(merge.upsert_ratings(i.ratings, i.rating_updates), store, "ratings")
-    return read_table(spark, store, "ratings")
+    return _stored(spark, merge.upsert_ratings(i.ratings, i.rating_updates), "ratings", store)
 
 
 def user_profile_after_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -401,14 +437,11 @@ def movie_links(spark: SparkSession, root: str) -> DataFrame:
     return cards.movie_links(cat.first_details_per_title(i.movies, i.movie_details))
 
 
-def catalogue_movie_cards(spark: SparkSession, root: str) -> DataFrame:
-    """Cards for the whole catalogue, stored as a new snapshot of table
-    ``movie_cards``; returns the stored cards."""
+def catalogue_movie_cards(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Cards for the whole catalogue, stored as the new ``movie_cards``."""
     i = Inputs(spark, root)
-    store = run_folder(spark, "cards")
     built = cards.catalogue_cards(cat.first_details_per_title(i.movies, i.movie_details), i.movie_pages)
-    write_table(built, store, "movie_cards")
-    return read_table(spark, store, "movie_cards")
+    return _stored(spark, built, "movie_cards", store)
 
 
 def request_movie_cards(spark: SparkSession, root: str) -> DataFrame:

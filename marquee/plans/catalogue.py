@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import split_names, split_trimmed, strip_title_year
-from marquee.operators.joins import fits_broadcast
 from marquee.operators.ranking import dense_index
 from marquee.sources.tag_csv import parse_tags_unquoted
 
@@ -98,10 +97,6 @@ def genre_ids(tag_lines: DataFrame, overrides: dict | None = None) -> DataFrame:
     return by_tag.unionByName(fixed)
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
 def resolve_or_fail(names: Column, ids: Column, what: str) -> Column:
     """``ids``, raising a query error for a name that has no id."""
     return F.when(
@@ -111,7 +106,7 @@ def resolve_or_fail(names: Column, ids: Column, what: str) -> Column:
 
 
 def encode_list(df: DataFrame, key: str, list_col: str, mapping: DataFrame, out_col: str,
-                fail_what: str | None = None, broadcast_mapping: bool = True) -> DataFrame:
+                fail_what: str | None = None) -> DataFrame:
     """Replace each item of ``list_col`` by its id from ``mapping(name, id)``.
 
     ``df`` must hold one row per ``key``.  Items are exploded with their
@@ -123,8 +118,7 @@ def encode_list(df: DataFrame, key: str, list_col: str, mapping: DataFrame, out_
     """
     lists = df.select(key, list_col).repartition(key)
     items = lists.select(key, F.posexplode(list_col).alias("pos", "name"))
-    right = _bounded(mapping) if broadcast_mapping else mapping
-    matched = items.join(right, "name", "left")
+    matched = items.join(mapping, "name", "left")
     ident = resolve_or_fail(F.col("name"), F.col("id"), fail_what) if fail_what else F.col("id")
     gathered = (
         matched.groupBy(key)
@@ -162,7 +156,7 @@ def encode_cast(details: DataFrame, actors: DataFrame | None = None) -> DataFram
     actors = dim_actor(details) if actors is None else actors
     lists = split_cast_lists(details.dropDuplicates(["ext_id"])).select("ext_id", "cast_list")
     mapping = actors.select(F.col("actor").alias("name"), F.col("actor_id").alias("id"))
-    return encode_list(lists, "ext_id", "cast_list", mapping, "actor_ids", broadcast_mapping=False)
+    return encode_list(lists, "ext_id", "cast_list", mapping, "actor_ids")
 
 
 def dim_movie(movies: DataFrame, details: DataFrame, tag_lines: DataFrame,
@@ -179,7 +173,7 @@ def dim_movie(movies: DataFrame, details: DataFrame, tag_lines: DataFrame,
     mapping = actors.select(F.col("actor").alias("name"), F.col("actor_id").alias("id"))
     cast = encode_list(
         matched.select("ext_id", split_names(F.col("cast_names")).alias("cast_list")),
-        "ext_id", "cast_list", mapping, "actor_ids", broadcast_mapping=False,
+        "ext_id", "cast_list", mapping, "actor_ids",
     )
     return (
         base.join(genres, "ext_id", "left")

@@ -9,8 +9,7 @@ user's ratings of m:
 * ``score(u, m)`` is the sum over g in G(m) of ``idf(g) * weight(u, g)``.
 
 Everything is kept in long form, ``(key, genre, value)``; the genre is a
-small dimension (bounded by the tag dictionary), so genre-keyed tables are
-broadcast after a size check.  Scores are computed per distinct genre set
+small dimension (bounded by the tag dictionary).  Scores are computed per distinct genre set
 rather than per movie: every movie with the same genres has the same score,
 so the user x genre-set product is far smaller than users x movies.
 """
@@ -23,9 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import few_key_join, fits_broadcast
 from marquee.operators.ranking import sorted_index
-from marquee.operators.vector_scoring import item_matrix_fits, top_item_scores
+from marquee.operators.vector_scoring import top_item_scores
 from marquee.sources.store import materialize
 from marquee.functions.text import split_trimmed
 from marquee.plans.catalogue import (
@@ -40,6 +38,13 @@ from marquee.plans.catalogue import (
 # never occurs in a name).
 SET_SEPARATOR = "\u001f"
 
+# The genres a new user can pick, in the order the form shows them.
+OFFERED_GENRES = (
+    "animation", "western", "fantasy", "thriller", "drama", "history", "crime", "comedy", "tv movie",
+    "documentary", "mystery", "adventure", "family", "romance", "action", "horror", "war", "music",
+    "science fiction", "foreign",
+)
+
 
 def movie_profile(movies: DataFrame, details: DataFrame, tag_lines: DataFrame) -> DataFrame:
     """``(movie_id, genre)``, one row per distinct genre of each movie's
@@ -51,7 +56,6 @@ def movie_profile(movies: DataFrame, details: DataFrame, tag_lines: DataFrame) -
         .distinct()
     )
     ids = genre_ids(tag_lines).withColumnRenamed("name", "genre")
-    ids = F.broadcast(ids) if fits_broadcast(ids) else ids
     checked = items.join(ids, "genre", "left")
     # The output genre carries the check, so it cannot be pruned away.
     verified = F.when(resolve_or_fail(F.col("genre"), F.col("id"), "tag").isNotNull(), F.col("genre"))
@@ -72,7 +76,7 @@ def genre_idf(profile: DataFrame, n_movies: int) -> DataFrame:
 
 def movie_tfidf(profile: DataFrame, idf: DataFrame) -> DataFrame:
     """``(movie_id, genre, tfidf)``: binary term frequency times idf."""
-    return few_key_join(profile, idf, ["genre"]).select("movie_id", "genre", F.col("idf").alias("tfidf"))
+    return profile.join(idf, "genre").select("movie_id", "genre", F.col("idf").alias("tfidf"))
 
 
 def pair_ratings(ratings: DataFrame) -> DataFrame:
@@ -150,7 +154,7 @@ def set_genres(sets: DataFrame, idf: DataFrame) -> DataFrame:
     exploded = distinct_sets.select(
         "set_id", "set_size", F.explode(F.split(F.col("set_key"), SET_SEPARATOR, -1)).alias("genre")
     )
-    return few_key_join(exploded, idf, ["genre"])
+    return exploded.join(idf, "genre")
 
 
 @dataclass
@@ -195,20 +199,6 @@ def build_model(movies: DataFrame, details: DataFrame, tag_lines: DataFrame, rat
     return ContentModel(movies, n_movies, profile, idf, pairs, prof_u, sets, genres_of_sets)
 
 
-def user_set_scores(prof_u: DataFrame, genres_of_sets: DataFrame, key: str = "user_id",
-                    weight: str = "weight") -> DataFrame:
-    """``(key, set_id, raw_score, set_size)`` for every pair sharing a genre.
-
-    The genre-keyed side (bounded by the number of genre sets) is broadcast
-    after a size check, salted otherwise, so the ~20 genre keys never decide
-    the parallelism; the aggregate then runs on two integer keys.
-    """
-    joined = few_key_join(prof_u.select(key, "genre", weight), genres_of_sets, ["genre"])
-    return joined.groupBy(key, "set_id").agg(
-        F.sum(F.col(weight) * F.col("idf")).alias("raw_score"), F.max("set_size").alias("set_size")
-    )
-
-
 def predict_scores(model: ContentModel, users: DataFrame | None = None) -> DataFrame:
     """``(user_id, movie_id, score)`` for every user and every movie sharing a
     genre with the user's profile (other pairs score 0 and have no row).
@@ -216,11 +206,8 @@ def predict_scores(model: ContentModel, users: DataFrame | None = None) -> DataF
     prof_u = model.user_profile
     if users is not None:
         prof_u = prof_u.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    if item_matrix_fits(model.set_genres, "set_id", "genre"):
-        items = model.set_genres.select("set_id", "genre", F.col("idf").alias("value"))
-        scores = top_item_scores(prof_u.select("user_id", "genre", "weight"), "user_id", "genre", "weight", items, None)
-    else:
-        scores = user_set_scores(prof_u, model.set_genres)
+    items = model.set_genres.select("set_id", "genre", F.col("idf").alias("value"))
+    scores = top_item_scores(prof_u.select("user_id", "genre", "weight"), "user_id", "genre", "weight", items, None)
     return scores.join(model.sets.select("set_id", "movie_id"), "set_id").select(
         "user_id", "movie_id", F.col("raw_score").alias("score")
     )
@@ -257,15 +244,8 @@ PREDICT_SCORES_SQL = f"WITH {MODEL_CTES_SQL} SELECT user_id, movie_id, score FRO
 SCORES_FOR_REQUESTING_USERS_SQL = f"""WITH {MODEL_CTES_SQL}
 SELECT user_id, movie_id, score FROM scores WHERE user_id IN (SELECT user_id FROM requests)"""
 
-# Genre columns of the wide user profile, in display order.
-WIDE_GENRES = (
-    "animation", "western", "fantasy", "thriller", "drama", "history", "crime", "comedy", "tv movie",
-    "documentary", "mystery", "adventure", "family", "romance", "action", "horror", "war", "music",
-    "science fiction", "foreign",
-)
-
 USER_PROFILE_WIDE_SQL = f"""WITH {MODEL_CTES_SQL}
-SELECT user_id, {", ".join(f"max(weight) FILTER (WHERE genre = '{g}') AS {g.replace(' ', '_')}" for g in WIDE_GENRES)}
+SELECT user_id, {", ".join(f"max(weight) FILTER (WHERE genre = '{g}') AS {g.replace(' ', '_')}" for g in OFFERED_GENRES)}
 FROM up GROUP BY user_id"""
 
 BUILD_CONTENT_MODEL_SQL = USER_PROFILE_SQL

@@ -35,7 +35,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import fits_broadcast
 from marquee.plans.trending import distinct_posts, keyword_posts
 from marquee.sources.store import materialize
 
@@ -138,7 +137,6 @@ def labelled_pairs(cand: DataFrame, names: DataFrame) -> DataFrame:
     """Adds ``known`` (the pair is a listed name) and ``label`` (1 person,
     0 not a person, NULL unlabelled)."""
     gaz = names.select("person").distinct().withColumn("known", F.lit(True))
-    gaz = F.broadcast(gaz) if fits_broadcast(gaz) else gaz
     flagged = cand.join(gaz, "person", "left").withColumn("known", F.coalesce("known", F.lit(False)))
     w = Window.partitionBy("post_id").orderBy("pos")
     sure = F.col("known") & (F.col("prefix") == "")

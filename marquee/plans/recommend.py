@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import strip_title_year
 from marquee.operators.ranking import explode_range, top_k
-from marquee.operators.vector_scoring import item_matrix_fits, top_item_scores
+from marquee.operators.vector_scoring import top_item_scores
 from marquee.sources.store import materialize
-from marquee.plans.model import MODEL_CTES_SQL, ContentModel, genre_mean_profile, pair_ratings, user_set_scores
+from marquee.plans.model import MODEL_CTES_SQL, OFFERED_GENRES, ContentModel, genre_mean_profile, pair_ratings
 
 SCORE_DECIMALS = 6
 
@@ -61,14 +61,9 @@ def candidate_set_scores(weights: DataFrame, model: ContentModel, key: str, weig
     An entity needs only its sets scoring at least its ``k + rated``-th best
     positive score (ties included): a set below that has at least k sets
     with higher scores that still hold an unrated movie, because at most
-    ``rated`` sets can be fully rated.  When the genre-set table is small
-    enough to ship to every task, the scores are computed there by matrix
-    products and only those candidates are emitted; otherwise every
-    (entity, set) pair sharing a genre is scored with a join and aggregate.
+    ``rated`` sets can be fully rated.
     """
     sizes = model.sets.select("set_id", "set_size").distinct()
-    if not item_matrix_fits(model.set_genres, "set_id", "genre"):
-        return user_set_scores(weights, model.set_genres, key=key, weight=weight)
     keep = entities.select(key).distinct()
     if rated_total is not None:
         keep = keep.join(rated_total, key, "left")
@@ -78,7 +73,7 @@ def candidate_set_scores(weights: DataFrame, model: ContentModel, key: str, weig
     items = model.set_genres.select("set_id", "genre", F.col("idf").alias("value"))
     scored = top_item_scores(weights.select(key, "genre", weight), key, "genre", weight, items, keep, SCORE_DECIMALS)
     # The candidates feed several branches; written once, they are scored once.
-    return materialize(scored, "set_candidates").join(F.broadcast(sizes), "set_id")
+    return materialize(scored, "set_candidates").join(sizes, "set_id")
 
 
 def top_k_from_set_scores(
@@ -204,7 +199,7 @@ def cold_start_requests(requests: DataFrame, ratings: DataFrame) -> DataFrame:
 def pick_preferences(pick_sets: DataFrame, mean_profile: DataFrame) -> DataFrame:
     """``(picks, genre, pref)`` for picked genres that have a mean weight."""
     exploded = pick_sets.select("picks", F.explode("picks").alias("genre"))
-    return exploded.join(F.broadcast(mean_profile.select("genre", F.col("mean_weight").alias("pref"))), "genre")
+    return exploded.join(mean_profile.select("genre", F.col("mean_weight").alias("pref")), "genre")
 
 
 def recommend_cold_start(model: ContentModel, requests: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -229,7 +224,7 @@ def cold_start_preference(model: ContentModel, requests: DataFrame, ratings: Dat
     served = cold_start_requests(requests, ratings)
     grid = served.select("request_id", "picks", F.explode(F.array(*[F.lit(g) for g in offered])).alias("genre"))
     means = genre_mean_profile(model.user_profile).select("genre", "mean_weight")
-    return grid.join(F.broadcast(means), "genre", "left").select(
+    return grid.join(means, "genre", "left").select(
         "request_id",
         "genre",
         F.when(F.array_contains("picks", F.col("genre")), F.coalesce(F.col("mean_weight"), F.lit(0.0)))
@@ -265,11 +260,7 @@ cold_top AS (SELECT request_id, CAST(rank AS INTEGER) AS rank, movie_id, title,
 
 RECOMMEND_COLD_START_SQL = f"WITH {MODEL_CTES_SQL}, {_SERVED_SQL} SELECT * FROM cold_top"
 
-OFFERED_GENRES_SQL = (
-    "['animation', 'western', 'fantasy', 'thriller', 'drama', 'history', 'crime', 'comedy', 'tv movie', "
-    "'documentary', 'mystery', 'adventure', 'family', 'romance', 'action', 'horror', 'war', 'music', "
-    "'science fiction', 'foreign']"
-)
+OFFERED_GENRES_SQL = "[" + ", ".join(f"'{genre}'" for genre in OFFERED_GENRES) + "]"
 
 COLD_START_PREFERENCE_SQL = f"""WITH {MODEL_CTES_SQL}, {_SERVED_SQL},
 offered AS (SELECT unnest({OFFERED_GENRES_SQL}) AS genre)

@@ -1,10 +1,9 @@
 """Approximate aggregates with stated error bounds.
 
-* Distinct raters per movie use HyperLogLog++ (``approx_count_distinct``)
-  with a relative standard deviation small enough that 2% is more than
-  three standard deviations.  The sketch is a fixed-size buffer per movie,
-  merged map-side, so the movie holding a tenth of all rows costs the same
-  as any other.
+* Distinct raters per movie use HyperLogLog sketches of 2^15 registers, whose
+  relative standard deviation of 0.6% makes 2% more than three of them.
+  Sketches of rarely rated movies stay small, and partial ones are merged, so
+  the movie holding a tenth of all rows is no burden to one task.
 * Heavy-hitter names use lossy counting: each Arrow batch of mentions
   counts its names locally and forwards only names seen more than
   ``epsilon`` times its row count.  A name loses fewer than ``epsilon``
@@ -28,16 +27,17 @@ from marquee.plans.trending import NOISE_MARKERS
 # installed, so its functions are shipped by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Relative standard deviation of the distinct-count sketch.
-RATERS_RSD = 0.008
+# Binary logarithm of the registers of a distinct-count sketch.
+RATERS_LOG_REGISTERS = 15
 
 # Count error allowed per mention, as a fraction of all mentions.
 MENTION_EPSILON = 0.001
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = RATERS_RSD) -> DataFrame:
+def approx_distinct_raters(ratings: DataFrame, log_registers: int = RATERS_LOG_REGISTERS) -> DataFrame:
     """``(movie_id, raters_est)``: estimated distinct users per rated movie."""
-    return ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("raters_est"))
+    sketch = F.hll_sketch_agg("user_id", F.lit(log_registers))
+    return ratings.groupBy("movie_id").agg(F.hll_sketch_estimate(sketch).alias("raters_est"))
 
 
 def _lossy_counts(epsilon: float):

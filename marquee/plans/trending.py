@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import MENTION_PATTERN, keyword_match, keyword_pattern, normalize_whitespace, split_names
-from marquee.operators.joins import fits_broadcast
 from marquee.operators.ranking import top_k
 from marquee.plans.catalogue import CATALOGUE_CTES_SQL, SPLIT_NAMES_SQL, first_details_per_title
 
@@ -101,12 +100,10 @@ def movie_participants(movies: DataFrame, details: DataFrame) -> DataFrame:
 def matched_movies(participants: DataFrame, names: DataFrame, by: list[str] | None = None) -> DataFrame:
     """``(*by, movie_id)``: movies with a participant among ``names``.
 
-    ``names`` holds at most 20 rows per group; it is broadcast after a size
-    check (it grows only with the number of groups).
+    ``names`` holds at most 20 rows per group.
     """
     by = by or []
     small = names.select(*by, "person").distinct()
-    small = F.broadcast(small) if fits_broadcast(small) else small
     return participants.join(small, "person").select(*by, "movie_id").distinct()
 
 

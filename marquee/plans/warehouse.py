@@ -102,6 +102,25 @@ def write_content_model(model: mdl.ContentModel, store_root: str) -> None:
     write_table(model.idf, store_root, "genre_idf")
     write_table(model.tfidf(), store_root, "movie_tfidf")
     write_table(model.user_profile, store_root, "user_profile")
+    write_table(model.movies.select("movie_id", "title"), store_root, "catalogue")
+    write_table(model.sets, store_root, "genre_sets")
+    write_table(model.set_genres, store_root, "genre_set_weights")
+
+
+def load_model(spark: SparkSession, store_root: str, ratings: DataFrame) -> mdl.ContentModel:
+    """The stored model.  ``ratings`` holds the rows of the users to be served
+    (all of them, or more); they tell what those users have rated."""
+    table = lambda name: read_table(spark, store_root, name)
+    return mdl.ContentModel(
+        movies=table("catalogue"),
+        n_movies=table("catalogue").count(),
+        profile=table("movie_profile"),
+        idf=table("genre_idf"),
+        pairs=mdl.pair_ratings(ratings),
+        user_profile=table("user_profile"),
+        sets=table("genre_sets"),
+        set_genres=table("genre_set_weights"),
+    )
 
 
 def build_warehouse(spark: SparkSession, movies: DataFrame, details: DataFrame, tag_lines: DataFrame,

@@ -1,72 +1,46 @@
 """Streaming merge of rating update deliveries into the stored ratings.
 
-The stored ratings are a series of snapshots in the table store.  Each
-micro-batch of deliveries is merged into the newest snapshot and written as
-the snapshot of that epoch; a replayed epoch whose snapshot is already
-committed is skipped, so no delivery is applied twice and a stop between
-the write and the checkpoint commit loses nothing.
+Deliveries are appended, with their batch number and time, to a table of
+updates beside the stored ratings; the file sink's commit log keeps the append
+exactly-once across restarts.  Which update wins is decided when the ratings are
+read, so neither the order in which files land nor a delivery split over several
+files matters, and no delivery rewrites the ratings.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.config import new_run_id
 from marquee.plans.ratings_merge import RATING_COLUMNS, upsert_ratings
-from marquee.sources.store import hadoop_fs, latest_snapshot
+from marquee.sources.schemas import INPUTS
+from marquee.sources.store import read_table, write_table
 from marquee.streaming.sources import file_stream, run_available
 
 TABLE = "ratings"
+UPDATES = "rating_updates"
 
 
-def _epoch_prefix(epoch_id: int) -> str:
-    return f"snapshot=e{epoch_id:012d}-"
-
-
-class RatingsMerger:
-    """``foreachBatch`` handler merging each delivery into ``root/ratings``."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def _committed(self, spark: SparkSession, epoch_id: int) -> bool:
-        fs, table = hadoop_fs(spark, f"{self.root}/{TABLE}")
-        if not fs.exists(table):
-            return False
-        jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        for status in fs.listStatus(table):
-            child = status.getPath()
-            if child.getName().startswith(_epoch_prefix(epoch_id)) and fs.exists(jvm_path(child, "_SUCCESS")):
-                return True
-        return False
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if self._committed(spark, epoch_id):
-            return
-        current = spark.read.parquet(latest_snapshot(spark, self.root, TABLE))
-        merged = upsert_ratings(current.select(*RATING_COLUMNS), batch)
-        path = f"{self.root}/{TABLE}/{_epoch_prefix(epoch_id)}{new_run_id()}"
-        merged.write.mode("errorifexists").parquet(path)
+def seed_ratings(ratings: DataFrame, root: str) -> None:
+    """Store the ratings that updates are merged into."""
+    write_table(ratings.select(*RATING_COLUMNS), root, TABLE)
 
 
-def seed_ratings(ratings: DataFrame, root: str) -> None:
-    """Store the starting ratings as the first snapshot (sorts before every
-    epoch snapshot)."""
-    ratings.select(*RATING_COLUMNS).write.mode("errorifexists").parquet(
-        f"{root.rstrip('/')}/{TABLE}/snapshot=base-{new_run_id()}"
-    )
+def merged_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The stored ratings with all updates landed so far."""
+    updates = spark.read.schema(INPUTS["rating_updates"]).parquet(f"{root.rstrip('/')}/{UPDATES}")
+    return upsert_ratings(read_table(spark, root, TABLE), updates)
 
 
 def run_merge(spark: SparkSession, folder: str, root: str, checkpoint: str, glob: str | None = None,
-              max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Merge every delivery landed so far; return the stored ratings."""
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Store every delivery landed so far; return the merged ratings."""
     stream = file_stream(spark, "rating_updates", folder, glob, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(RatingsMerger(root))
+        stream.writeStream.format("parquet")
+        .option("path", f"{root.rstrip('/')}/{UPDATES}")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_available(query)
-    return spark.read.parquet(latest_snapshot(spark, root, TABLE))
+    return merged_ratings(spark, root)

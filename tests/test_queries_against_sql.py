@@ -4,11 +4,14 @@ small tables and on the copy with nulls, repeats and repeated keys."""
 import pytest
 
 from marquee import jobs
-from marquee.plans import cards, catalogue, model, quality, ratings_merge, recommend, routing, trending, warehouse
+from marquee.plans import (
+    cards, catalogue, model, quality, ratings_merge, recommend, reports, routing, similar, trending, warehouse,
+)
 from marquee.streaming import posts as stream_posts
 from tests.helpers import assert_same_rows, data_dir, duck
 
-SQL_MODULES = (catalogue, model, recommend, routing, trending, warehouse, quality, ratings_merge, cards, stream_posts)
+SQL_MODULES = (catalogue, model, recommend, routing, trending, warehouse, quality, ratings_merge, cards, stream_posts,
+               similar, reports)
 
 # Jobs whose reference statement is the one of the batch job they stream.
 SAME_AS = {"route_requests_stream": "route_requests", "upsert_ratings_stream": "upsert_ratings"}
@@ -26,7 +29,8 @@ CHECKED = [
     "popular_pool", "recommend_known_users_capped", "land_posts", "distinct_posts", "person_mentions",
     "mention_counts", "top_mentions", "movie_participants", "hourly_mention_counts", "hourly_top_mentions",
     "tag_csv_unquoted", "dim_user", "dim_tag", "dim_actor", "dim_time", "dim_movie", "fact_rating",
-    "check_non_empty", "check_min_key",
+    "check_non_empty", "check_min_key", "similar_movies", "genre_ratings_by_month", "recover_title_matches",
+    "evaluate_recommendations",
 ]
 
 
