@@ -20,13 +20,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.labelled import in_fold, labelled_sample
 from marquee.llm.texts import TextBlock, map_batches, read_table, text_blocks
 
-ORDERS = (4, 5)
+ORDERS = (4, 6, 8)
 TABLE_BITS = 22
 
 
@@ -97,8 +97,21 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def fit(sample: DataFrame, n_features: int = 8000, least_texts: int = 4, smoothing: float = 1.0) -> NgramModel:
-    """Learn from a sample with ``text`` and ``label``; it is read in passes."""
+def evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    """The G statistic of an n-gram that so many of the toxic and clean texts
+    hold: how surely its rates in the two classes differ."""
+    held, n = toxic + clean, n_toxic + n_clean
+    term = lambda seen, all_held, size: F.when(seen > 0, seen * F.log(seen * n / (all_held * size))).otherwise(0.0)
+    with_it = term(toxic, held, n_toxic) + term(clean, held, n_clean)
+    return 2 * (with_it + term(n_toxic - toxic, n - held, n_toxic) + term(n_clean - clean, n - held, n_clean))
+
+
+def fit(sample: DataFrame, n_features: int = 8000, least_evidence: float = 15.0, smoothing: float = 1.0, penalty: float = 1e-3) -> NgramModel:
+    """Learn from a sample with ``text`` and ``label``; it is read in passes.
+
+    N-grams whose ``evidence`` is below ``least_evidence`` are left out: among
+    so many, weaker differences arise by chance, above all in small samples.
+    """
     sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
         share = min(max(float(sizes.get(1, 0) > 0), 1e-9), 1 - 1e-9)
@@ -109,12 +122,16 @@ def fit(sample: DataFrame, n_features: int = 8000, least_texts: int = 4, smoothi
     rate = lambda column, n: (F.col(column) + smoothing) / (n + 2 * smoothing)
     ratio = F.log(rate("toxic", sizes[1]) / rate("clean", sizes[0]))
     kept = (
-        counts.where(F.col("toxic") + F.col("clean") >= least_texts)
+        counts.withColumn("evidence", evidence(F.col("toxic"), F.col("clean"), sizes[1], sizes[0]))
+        .where(F.col("evidence") >= least_evidence)
         .withColumn("ratio", ratio)
-        .orderBy(F.desc(F.abs((rate("toxic", sizes[1]) - rate("clean", sizes[0])) * F.col("ratio"))), "ngram")
+        .orderBy(F.desc("evidence"), "ngram")
         .limit(n_features)
         .collect()
     )
+    if not kept:  # nothing tells the classes apart
+        none = np.zeros(0)
+        return NgramModel(np.zeros(0, np.uint32), none, none, float(np.log(sizes[1] / sizes[0])))
     hashes = np.array([row["ngram"] for row in kept], np.uint32)
     ratios = np.array([row["ratio"] for row in kept])
     model = NgramModel(hashes, ratios, np.zeros(len(kept)), 0.0)
@@ -130,7 +147,7 @@ def fit(sample: DataFrame, n_features: int = 8000, least_texts: int = 4, smoothi
     vector = F.udf(lambda held: Vectors.sparse(len(ratios), held, ratios[held]), VectorUDT())
     rows = map_batches(sample.select("text", "label"), featurise, "label int, held array<int>")
     rows = rows.select(F.col("label").cast("double").alias("label"), vector("held").alias("features")).cache()
-    fitted = LogisticRegression(maxIter=40, regParam=1e-3, standardization=False).fit(rows)
+    fitted = LogisticRegression(maxIter=40, regParam=penalty, standardization=False).fit(rows)
     rows.unpersist()
     return NgramModel(hashes, ratios, fitted.coefficients.toArray(), float(fitted.intercept))
 
