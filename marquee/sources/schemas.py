@@ -54,6 +54,9 @@ TAG_LINES = T.StructType(
     ]
 )
 
+#: The tag dictionary once its lines are parsed.
+TAGS = T.StructType([T.StructField("tag_id", T.LongType()), T.StructField("tag", T.StringType())])
+
 POSTS = T.StructType(
     [
         T.StructField("post_id", T.LongType()),

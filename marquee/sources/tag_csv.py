@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # One CSV field after its leading comma (the line gets one prepended): a
 # quoted field closed right before a comma or the line end, otherwise any run
 # of non-commas.  Consuming the comma keeps empty fields from being skipped.
-_QUOTED_FIELD = r',("(?:[^"]|"")*+"(?=,|$)|[^,]*)'
+QUOTED_FIELD = r',("(?:[^"]|"")*+"(?=,|$)|[^,]*)'
 
 
 def _prepare(lines: DataFrame) -> DataFrame:
@@ -57,5 +57,5 @@ def parse_tags_unquoted(lines: DataFrame) -> DataFrame:
 
 def parse_tags_quoted(lines: DataFrame) -> DataFrame:
     """``(line_no, tag_id, tag)`` with standard double-quote quoting."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("body")), F.lit(_QUOTED_FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("body")), F.lit(QUOTED_FIELD), 1)
     return _finish(_prepare(lines).select("line_no", fields.alias("fields")), True)
