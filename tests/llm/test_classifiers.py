@@ -70,3 +70,8 @@ def test_secrets_are_told_from_addresses_and_blanked(spark):
         assert after[doc_id]["text"] == wanted
         assert after[doc_id]["n_chars"] == (len(wanted) if wanted is not None else n_chars)
     assert secret_scan.find_secrets(docs.where("doc_id >= 900")).count() == 0
+
+
+def test_toxicity_without_telling_ngrams_is_the_share_of_toxic_texts(spark):
+    docs = spark.createDataFrame([(i, "the same words in every text", int(i % 4 == 0)) for i in range(40)], "doc_id long, text string, label int")
+    assert {round(r["score"], 6) for r in toxicity.score(docs, toxicity.fit(docs)).collect()} == {0.25}
