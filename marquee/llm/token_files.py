@@ -69,7 +69,8 @@ class WordEncoder:
     """Encodes many words with a vocabulary that marks the ends of words.
 
     Words of letters alone are encoded many at a time, as one text, and told
-    apart by the mark, since a call costs more than a word.
+    apart by the mark, since a call costs more than a word.  Where there are not
+    as many marks as words, each word is encoded alone.
     """
 
     def __init__(self, path: str, mark: str = "</w>", together: int = 64):
@@ -79,6 +80,8 @@ class WordEncoder:
         self.tokenizer, self.together = Tokenizer.from_file(path), together
         self.ends = np.zeros(vocabulary_size(self.tokenizer), bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(mark)]] = True
+        if not self.ends.any():
+            raise ValueError("this vocabulary does not mark where words end")
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -86,14 +89,15 @@ class WordEncoder:
     def __call__(self, words: list[str]) -> list[list[int]]:
         plain = [w for w in words if w.isalpha()]
         groups = [plain[i : i + self.together] for i in range(0, len(plain), self.together)]
-        runs = []
-        for ids in self._encode([" ".join(group) for group in groups]):
+        runs, alone = {}, [w for w in words if not w.isalpha()]
+        for group, ids in zip(groups, self._encode([" ".join(group) for group in groups])):
             ends = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-            runs += [ids[a:b] for a, b in zip([0, *ends], ends)]
-        if len(runs) != len(plain):
-            raise ValueError("this vocabulary does not mark where words end")
-        plain_runs, others = iter(runs), iter(self._encode([w for w in words if not w.isalpha()]))
-        return [next(plain_runs if w.isalpha() else others) for w in words]
+            if len(ends) == len(group):
+                runs |= {word: ids[a:b] for word, a, b in zip(group, [0, *ends], ends)}
+            else:  # normalising made a combining mark, which parts a word
+                alone += group
+        runs |= zip(alone, self._encode(alone))
+        return [runs[w] for w in words]
 
 
 def vocabulary_size(tokenizer) -> int:

@@ -59,6 +59,13 @@ def test_token_files_keep_order_and_ids(spark, docs):
     assert [r["start"] for r in read] == [sum(x["n_tokens"] for x in read[:i]) for i in range(len(read))]
 
 
+def test_words_that_normalising_parts():
+    path = bpe.default_tokenizer("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    words = ["before", "İstanbul", "\u0958\u0932\u092e", "\u0958\u0932", "\ufb2a\u05dc", "x1", "after", *(f"word{c}" for c in "abcdefgh" * 9)]
+    assert token_files.WordEncoder(path)(words) == [library.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_no_documents(spark, docs):
     none = docs.where("doc_id < 0")
     assert bpe.round_trip(none, bpe.default_tokenizer("byte_bpe_50k.json")).count() == 0
