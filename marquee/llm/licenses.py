@@ -1,7 +1,8 @@
 """Licence notices in texts, by an exact set-similarity join with templates.
 
-A text is cut into blocks: its lines, and within longer lines every stretch of
-64 words that starts at a multiple of 32.  A block matches a template when it
+A text is cut into blocks: every stretch of 64 words that starts at a multiple of
+32, across line feeds, since notices are often wrapped; and each line, cut in the
+same way where it is longer.  A block matches a template when it
 holds at least the wanted share of the template's distinct words.  The words of
 all templates are ordered by how often the corpus has them, rarest first.  A
 match must then hold one of a template's first words (prefix filter), must have
@@ -94,8 +95,8 @@ class TemplateIndex:
             self.first[words[: len(words) - wanted + 1]] = True
 
     def matches(self, words: WordBlock, line_of: np.ndarray) -> Iterator[tuple[int, str, float]]:
-        """First word, label and share of every match; ``line_of`` numbers the
-        line of each word."""
+        """First word of the block, label and share of every match; ``line_of``
+        numbers the line, or other unit that blocks stay inside, of each word."""
         at, number = _members(words.hashes, self.vocabulary)
         rank = self.rank[number]
         # Lines without any template's first words are out.
@@ -143,12 +144,15 @@ def find_notices(
                 n_words.append(np.diff(words.offsets))
                 breaks = np.union1d(np.flatnonzero(block.data == 0x0A), block.offsets)
                 line_of = np.searchsorted(breaks, words.starts, side="right")
+                doc_of = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
+                # A block that is a line and a stretch of the text too counts once.
+                matches = {*index.matches(words, line_of), *index.matches(words, doc_of)}
                 places = [
                     (int(i), label, 1.0)
                     for label, phrase in spelled
                     for i in _in_a_row(words, phrase)
                 ]
-                for kind, rows in zip(found, (places, index.matches(words, line_of))):
+                for kind, rows in zip(found, (places, matches)):
                     for word, label, share in sorted(rows):
                         doc = int(np.searchsorted(words.offsets, word, side="right")) - 1
                         kind[block.first + doc].append({"label": label, "word": word - int(words.offsets[doc]), "share": share})

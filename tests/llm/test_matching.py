@@ -3,8 +3,6 @@
 import itertools
 import random
 
-import numpy as np
-
 from marquee.llm import decontaminate, jaccard, licenses
 
 WORDS = [a + b for a in "bcdfgklmnprst" for b in ("ade", "ilo", "une", "ora", "emi", "uta")]
@@ -67,13 +65,29 @@ def test_notices_equal_plain_containment(spark):
     texts = [None, "", "x"] + ["\n".join(" ".join(random.sample(filler, random.randint(1, 29))) for _ in range(4)) for _ in range(40)]
     docs = spark.createDataFrame([(i, t, "l") for i, t in enumerate(texts)], "doc_id long, text string, notices string")
     for row in licenses.find_notices(docs, notices, least_share=0.8).collect():
-        wanted, at = set(), 0
-        for line in (texts[row["doc_id"]] or "").split("\n"):
+        text = texts[row["doc_id"]] or ""
+        # Each line, and the whole text in stretches of 64 words; no line is longer than that.
+        blocks, at = {(i, tuple(text.split()[i : i + 64])) for i in range(0, len(text.split()), 32)}, 0
+        for line in text.split("\n"):
+            blocks.add((at, tuple(line.split())))
+            at += len(line.split())
+        wanted = set()
+        for at, block in blocks:
             for label, notice in notices:
                 words = set(notice.lower().split())
-                if len(words & set(line.split())) >= 0.8 * len(words):
-                    wanted.add((label, at, len(words & set(line.split())) / len(words)))
-            at += len(line.split())
-        inside = lambda place: max(start for start in starts if start <= place)
-        starts = np.cumsum([0, *(len(line.split()) for line in (texts[row["doc_id"]] or "").split("\n"))]).tolist()
-        assert {(n["label"], inside(n["word"]), n["share"]) for n in row["notices"]} == wanted
+                if len(words & set(block)) >= 0.8 * len(words):
+                    wanted.add((label, at, len(words & set(block)) / len(words)))
+        assert {(n["label"], n["word"], n["share"]) for n in row["notices"]} == wanted
+
+
+def test_notices_wrapped_over_lines(spark):
+    wrapped = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        "bsd": " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following",
+        "mpl": "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed",
+    }
+    filler = "\n".join(" ".join(WORDS[i : i + 9]) for i in range(0, 54, 9))
+    rows = [(label, n, f"{filler}\n" * n + text) for label, text in wrapped.items() for n in range(3)]
+    docs = spark.createDataFrame([(i, text) for i, (*_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r["doc_id"]: {n["label"] for n in r["notices"]} for r in licenses.find_notices(docs).collect()}
+    assert found == {i: {label} for i, (label, *_) in enumerate(rows)}
