@@ -3,9 +3,10 @@
 Both sides are brought to templates: numbers, the units after them and names
 become typed placeholders.  Windows of template words are joined by hash, and a
 document holds an item when it has enough of the item's windows.  Where
-placeholders stand, the values must correspond: each value of the question
-answers to one value of the document throughout, as it does when a question was
-copied with other parameters.
+placeholders stand, most values must correspond: a value of the question answers
+to one value of the document throughout, as it does when a question was copied
+with other parameters.  Not all need to, since a question may hold one number
+twice by chance.  Enough windows without placeholders settle it alone.
 
 Everything is a DataFrame operation.  Null and empty texts and texts shorter
 than a window hold nothing.  Repeated rows of a document count once.  An item
@@ -43,13 +44,14 @@ def slotted_words(text: Column) -> Column:
 
 def template_windows(rows: DataFrame, key: str, window: int) -> DataFrame:
     """``key``, ``at`` (first word, from 0), ``code`` of every window of the
-    template words of ``text``."""
+    template words of ``text``, and whether it is ``plain``, without placeholders."""
     words = rows.where(F.length("text") > 0).select(key, slotted_words(F.col("text")).alias("slotted"))
     template = F.regexp_replace(F.array_join("slotted", " "), "(⟨.⟩)[^ ]*", "$1")
     words = words.select(key, F.split(template, " ").alias("words"))
     words = words.where(F.size("words") >= window)
     places = words.select(key, "words", F.explode(F.sequence(F.lit(0), F.size("words") - window)).alias("at"))
-    return places.select(key, "at", F.xxhash64(F.slice("words", F.col("at") + 1, window)).alias("code"))
+    words = F.slice("words", F.col("at") + 1, window)
+    return places.select(key, "at", F.xxhash64(words).alias("code"), (~F.exists(words, lambda w: w.startswith("⟨"))).alias("plain"))
 
 
 def slots(rows: DataFrame, key: str) -> DataFrame:
@@ -58,18 +60,23 @@ def slots(rows: DataFrame, key: str) -> DataFrame:
     return words.where(F.col("value").startswith("⟨"))
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, window: int = 5, least_share: float = 0.4) -> DataFrame:
+def find_items(
+    docs: DataFrame, benchmark: DataFrame, window: int = 5, least_share: float = 0.4, least_consistent: float = 0.5
+) -> DataFrame:
     """``doc_id``, ``item_id``, ``share`` of the item's windows that the document
     has, and ``changed_slots``, how many placeholders hold another value, for
-    every item a document holds."""
+    every item a document holds.  ``least_consistent`` is the share of placeholders
+    whose values must correspond."""
     docs, benchmark = docs.select("doc_id", "text"), benchmark.select("item_id", "text").dropDuplicates()
     items = template_windows(benchmark, "item_id", window)
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("n_windows"))
-    items = materialize(items.select("item_id", F.col("at").alias("item_at"), "code"), "benchmark-windows")
-    hits = template_windows(docs, "doc_id", window).join(items, "code").select("doc_id", "at", "item_id", "item_at")
+    items = materialize(items.select("item_id", F.col("at").alias("item_at"), "code", "plain"), "benchmark-windows")
+    hits = template_windows(docs, "doc_id", window).drop("plain").join(items, "code")
     # Stored, so that its true size decides how the joins below run.
     found = hits.groupBy("doc_id", "item_id").agg(
-        F.countDistinct("item_at").alias("n_found"), F.collect_set(F.col("at") - F.col("item_at")).alias("shifts")
+        F.countDistinct("item_at").alias("n_found"),
+        F.size(F.collect_set(F.when(F.col("plain"), F.col("item_at")))).alias("n_plain"),
+        F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"),
     )
     found = found.join(sizes, "item_id").withColumn("share", F.col("n_found") / F.col("n_windows"))
     found = materialize(found.where(F.col("share") >= least_share), "benchmark-hits")
@@ -78,17 +85,23 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = 5, least_sha
     asked = slots(benchmark, "item_id").select("item_id", F.col("at").alias("item_at"), F.col("value").alias("asked"))
     pairs = found.select("doc_id", "item_id", F.explode("shifts").alias("shift")).join(asked, "item_id")
     pairs = pairs.withColumn("at", F.col("item_at") + F.col("shift")).join(slots(held, "doc_id"), ["doc_id", "at"])
-    answers = pairs.groupBy("doc_id", "item_id", "shift", "asked").agg(
-        F.countDistinct("value").alias("n_values"), F.sum((F.col("value") != F.col("asked")).cast("long")).alias("changed")
+    place = ["doc_id", "item_id", "shift"]
+    answers = pairs.groupBy(*place, "asked", "value").agg(F.count("*").alias("n"))
+    answers = answers.groupBy(*place, "asked").agg(
+        F.max("n").alias("n_consistent"),
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("value") != F.col("asked"), F.col("n")).otherwise(0)).alias("changed"),
     )
     # A passage repeated in a document is judged by its most consistent place.
-    places = answers.groupBy("doc_id", "item_id", "shift").agg(
-        F.max("n_values").alias("n_values"), F.sum("changed").alias("changed")
+    places = answers.groupBy(*place).agg(
+        (F.sum("n_consistent") / F.sum("n")).alias("consistent"), F.sum("n_consistent").alias("n"), F.sum("changed").alias("changed")
     )
     judged = places.groupBy("doc_id", "item_id").agg(
-        F.min("n_values").alias("n_values"), F.min_by("changed", F.struct("n_values", "changed")).alias("changed_slots")
+        F.max("consistent").alias("consistent"), F.min_by("changed", F.struct(-F.col("n"), "changed")).alias("changed_slots")
+    )
+    judged = found.join(judged, ["doc_id", "item_id"], "left").where(
+        (F.coalesce("consistent", F.lit(1.0)) >= least_consistent) | (F.col("n_plain") >= least_share * F.col("n_windows"))
     )
-    judged = found.join(judged, ["doc_id", "item_id"], "left").where(F.coalesce("n_values", F.lit(1)) == 1)
     return judged.select("doc_id", "item_id", "share", F.coalesce("changed_slots", F.lit(0)).alias("changed_slots"))
 
 

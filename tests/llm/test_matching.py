@@ -53,11 +53,28 @@ def test_copied_questions_with_other_parameters(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame([(1, question), (1, question), (2, None), (3, "short")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["changed_slots"] for r in decontaminate.find_items(docs, benchmark).collect()}
-    assert found.keys() == {(1, 1), (2, 1)}
+    assert found.keys() == {(1, 1), (2, 1), (3, 1)}  # in the third, one of two equal numbers was changed alone
     assert found[1, 1] == 0 and found[2, 1] > 0
     assert decontaminate.find_items(docs.where("doc_id < 0"), benchmark).count() == 0
 
 
+def test_equal_values_that_part_in_the_copy(spark):
+    items = [
+        (1, "Tom has 2 dogs and 2 cats. How many animals does he have?"),
+        (2, "Add 7 7 7 7 7 7 7 7 now"),
+        (3, "Every child gets 3 pears, 3 plums and 3 figs before the long walk to the old mill by the river begins"),
+    ]
+    texts = [
+        (1, items[0][1].replace("2 dogs", "5 dogs").replace("2 cats", "7 cats")),
+        (2, "Add 1 2 3 4 5 6 8 9 now"),  # other numbers in a row are no copy
+        (3, items[2][1].replace("3 plums", "4 plums").replace("3 figs", "5 figs")),
+        (4, items[0][1].replace("2 cats", "3 cats")),
+    ]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["changed_slots"]) for r in decontaminate.find_items(docs, benchmark).collect()}
+    assert found == {(1, 1, 2), (3, 3, 2), (4, 1, 1)}
+
+
 def test_notices_equal_plain_containment(spark):
     random.seed(5)
     notices = [("mit", "Released under the MIT License"), ("long", " ".join(WORDS[:20]))]
