@@ -1,8 +1,8 @@
 """Credentials left in texts, with false findings removed by a random forest.
 
-Candidates are long runs of code-like characters that hold a digit or start like
-an access key that may lack one.  The forest
-judges each by its length, the changes between kinds of characters, how much of
+Candidates are access keys of a published form, the user and password in an
+address, whatever is assigned to a name such as ``password``, and in the rest of
+the text long runs of code-like characters that hold a digit.  The forest judges each by its length, the changes between kinds of characters, how much of
 it dictionary words cover, marks of paths and addresses, and the words around
 it.  It learns from labelled findings; where none are given, those are taken
 that a published format or their own form settles, such as access keys of known
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from marquee.llm.texts import map_batches, read_table
 from marquee.sources.store import materialize
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@:-])(?=AKIA|[A-Za-z+/_.@:-]*[0-9])[A-Za-z0-9+/_.@:-]{12,}={0,2}")
+RUN = re.compile(r"(?<![A-Za-z0-9+/_.@:-])(?=[A-Za-z+/_.@:-]*[0-9])[A-Za-z0-9+/_.@:-]{12,}={0,2}")
 WORD = re.compile(r"[^\W\d_]+")
 #: Published forms of access keys.
 SECRET_FORMS = [
@@ -42,12 +42,37 @@ SECRET_FORMS = [
 ]
 #: Names that values are assigned to when they are secret.
 SECRET_NAMES = ["password", "passwd", "token", "secret", "apikey", "api_key"]
+#: Such a name and what stands between it and its value.
+ASSIGNED = rf"(?:{'|'.join(SECRET_NAMES)})\\?[\"']?[ \t]*(?:=>|[=:]+)[ \t]*"
+#: What settles where a secret starts and ends; the first group that matched is the secret.
+MARKED = [
+    re.compile(f"({'|'.join(SECRET_FORMS)})"),
+    re.compile(r"://([^\s/@:\"'<>]*:[^\s/\"'<>]+)@"),
+    re.compile(rf"(?i:{ASSIGNED})(?:\\?\"([^\"\n]+?)\\?\"|'([^'\n]+)'|([^\s\"']*[^\s\"'.,;:)\]}}>]))"),
+]
 #: Forms that settle that a candidate is no secret: mail and network addresses, numbers, dates, links.
 PLAIN_FORMS = [r"[^@]+@[^@]+\.[a-z]+\.?", r"[0-9.:/-]+", r"https?://.*", r"[a-z]+(?:[./-][a-z]+)+[0-9.]*"]
 AROUND = 24  # characters looked at on either side
 WORD_CLASSES = 32
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where the candidates of ``text`` start and end, in order."""
+    marked = []
+    for start, end in sorted(m.span(m.lastindex) for form in MARKED for m in form.finditer(text)):
+        if marked and start < marked[-1][1]:
+            marked[-1] = marked[-1][0], max(end, marked[-1][1])
+        else:
+            marked.append((start, end))
+    # Runs are looked for in what is left, where a blank stands for each of these and the @ after it.
+    parts, at = [], 0
+    for start, end in marked:
+        end += text.startswith("@", end)
+        parts += [text[at:start], " " * (end - start)]
+        at = end
+    return sorted([*marked, *(m.span() for m in RUN.finditer("".join([*parts, text[at:]])))])
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``candidate`` and the text ``before`` and ``after``
     it, for every candidate in ``docs``."""
@@ -56,9 +81,9 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         names = ["doc_id", "start", "candidate", "before", "after"]
         for batch in batches:
             rows = [
-                (doc_id, m.start(), m.group(), text[max(0, m.start() - AROUND) : m.start()], text[m.end() : m.end() + AROUND])
+                (doc_id, start, text[start:end], text[max(0, start - AROUND) : start], text[end : end + AROUND])
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                for m in CANDIDATE.finditer(text or "")
+                for start, end in candidate_spans(text or "")
             ]
             columns = list(zip(*rows)) or [[]] * 5
             types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()]
@@ -68,11 +93,19 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return map_batches(rows, find, "doc_id long, start long, candidate string, before string, after string")
 
 
+def in_address() -> Column:
+    """Whether a candidate is the user and password of an address."""
+    return F.col("before").endswith("://") & F.col("after").startswith("@")
+
+
 def settled_label() -> Column:
     """1 for candidates that are certainly secrets, 0 for those certainly none."""
     whole = lambda forms: F.col("candidate").rlike(f"^(?:{'|'.join(forms)})$")
-    assigned = F.lower("before").rlike(rf"(?:{'|'.join(SECRET_NAMES)})\s*[=:]\s*[\"']?$")
-    return F.when(whole(SECRET_FORMS), 1).when(whole(PLAIN_FORMS), 0).when(assigned, 1)
+    assigned = F.lower("before").rlike(rf"{ASSIGNED}(?:\\?[\"'])?$")
+    # Words assigned without quotes may be prose, as in "the secret: patience".
+    word = F.col("candidate").rlike(r"\s") | (F.col("candidate").rlike(r"^\p{L}+$") & ~F.col("before").rlike("[\"']$"))
+    known = F.col("candidate").rlike("|".join(SECRET_FORMS)) | in_address()
+    return F.when(known | (assigned & ~word), 1).when(~assigned & whole(PLAIN_FORMS), 0)
 
 
 def _kind(candidate: str) -> np.ndarray:
@@ -136,11 +169,22 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least_score
 def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret replaced by ``mark`` and ``n_chars`` as long as
     the text; all other rows stay as they are."""
-    found = secrets.groupBy("doc_id").agg(F.collect_set("candidate").alias("found"))
+    found = secrets.groupBy("doc_id").agg(F.collect_set(F.struct("start", F.col("candidate").alias("s"))).alias("found"))
     joined = docs.join(materialize(found, "secrets"), "doc_id", "left")
-    # Longer ones first, since one secret may be part of another.
-    longest = F.reverse(F.array_sort(F.transform("found", lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
-    text = F.aggregate(longest, F.col("text"), lambda text, s: F.replace(text, s["s"], F.lit(mark)))
+
+    def blank(text: Column, secret: Column) -> Column:
+        start, length = secret["start"].cast("int"), F.length(secret["s"])
+        after = F.substr(text, start + length + 1)
+        # Texts that share a doc_id have their secrets at different places.
+        there = F.substr(text, start + 1, length) == secret["s"]
+        return F.when(there, F.concat(F.substr(text, F.lit(1), start), F.lit(mark), after)).otherwise(text)
+
+    # Each at its own place, as a short password may be part of ordinary words; last ones first, which keeps the places.
+    text = F.aggregate(F.reverse(F.array_sort("found")), F.col("text"), blank)
+    # Long ones go wherever else they stand, such as inside a link; longer ones first, since one may be part of another.
+    long = F.array_distinct(F.filter("found", lambda f: (F.length(f["s"]) >= 12) & f["s"].rlike("[0-9]"))["s"])
+    long = F.reverse(F.array_sort(F.transform(long, lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
+    text = F.aggregate(long, text, lambda text, s: F.replace(text, s["s"], F.lit(mark)))
     changed = {"text": F.when(F.col("found").isNull(), F.col("text")).otherwise(text)}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("found").isNull(), F.col("n_chars")).otherwise(F.length(text).cast("long"))

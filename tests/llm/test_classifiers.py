@@ -72,6 +72,26 @@ def test_secrets_are_told_from_addresses_and_blanked(spark):
     assert secret_scan.find_secrets(docs.where("doc_id >= 900")).count() == 0
 
 
+def test_secrets_of_any_length_and_in_addresses(spark):
+    random.seed(4)
+    key = lambda: "".join(random.choices("0123456789abcdef", k=32))
+    # All credentials and addresses are made up for the test.
+    rows = [(i, f'token = "{key()}" and' if i % 2 else f"by user{i}@mail{i}.example.com and") for i in range(200)]
+    secrets = {
+        300: ('password = "hunter22" or hunter', "hunter22"),
+        301: ("password=a!b$c#d%e9 then", "a!b$c#d%e9"),
+        302: ('{"password": "swordfish"}', "swordfish"),
+        303: ("use sk_live_abcdefghijklmnopqrst now", "sk_live_abcdefghijklmnopqrst"),
+        304: ("postgres://admin:S3cretpw9@db.example.com/x", "admin:S3cretpw9"),
+        305: ("https://user:token@host", "user:token"),
+    }
+    docs = spark.createDataFrame([*rows, *((i, text) for i, (text, _) in secrets.items())], "doc_id long, text string")
+    found = secret_scan.find_secrets(docs)
+    assert {r["doc_id"]: r["candidate"] for r in found.where("doc_id >= 300").collect()} == {i: s for i, (_, s) in secrets.items()}
+    after = {r["doc_id"]: r["text"] for r in secret_scan.redact(docs, found).where("doc_id >= 300").collect()}
+    assert after == {i: text.replace(s, "[secret]") for i, (text, s) in secrets.items()}
+
+
 def test_toxicity_without_telling_ngrams_is_the_share_of_toxic_texts(spark):
     docs = spark.createDataFrame([(i, "the same words in every text", int(i % 4 == 0)) for i in range(40)], "doc_id long, text string, label int")
     assert {round(r["score"], 6) for r in toxicity.score(docs, toxicity.fit(docs)).collect()} == {0.25}
