@@ -98,14 +98,18 @@ def in_address() -> Column:
     return F.col("before").endswith("://") & F.col("after").startswith("@")
 
 
+def certain() -> Column:
+    """Whether a published form or its place in an address makes a candidate a secret."""
+    return F.col("candidate").rlike("|".join(SECRET_FORMS)) | in_address()
+
+
 def settled_label() -> Column:
     """1 for candidates that are certainly secrets, 0 for those certainly none."""
     whole = lambda forms: F.col("candidate").rlike(f"^(?:{'|'.join(forms)})$")
     assigned = F.lower("before").rlike(rf"{ASSIGNED}(?:\\?[\"'])?$")
     # Words assigned without quotes may be prose, as in "the secret: patience".
     word = F.col("candidate").rlike(r"\s") | (F.col("candidate").rlike(r"^\p{L}+$") & ~F.col("before").rlike("[\"']$"))
-    known = F.col("candidate").rlike("|".join(SECRET_FORMS)) | in_address()
-    return F.when(known | (assigned & ~word), 1).when(~assigned & whole(PLAIN_FORMS), 0)
+    return F.when(certain() | (assigned & ~word), 1).when(~assigned & whole(PLAIN_FORMS), 0)
 
 
 def _kind(candidate: str) -> np.ndarray:
@@ -135,13 +139,24 @@ def with_features(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     return findings.withColumn("features", array_to_vector(features("candidate", "before", "after")))
 
 
+def training_sample(labelled: DataFrame, per_class: int) -> DataFrame:
+    """At most ``per_class`` distinct findings of each label, in the order of a
+    hash, and as many of all published forms together, an equal share of each."""
+    columns = ["candidate", "before", "after", "label"]
+    distinct = materialize(labelled.select(columns).distinct(), "distinct-findings")
+    first = lambda rows, n: rows.orderBy(F.xxhash64("candidate", "before", "after"), *columns).limit(n)
+    sample = first(distinct.where("label = 0"), per_class).union(first(distinct.where("label = 1"), per_class))
+    for form in SECRET_FORMS:
+        of_form = distinct.where((F.col("label") == 1) & F.col("candidate").rlike(form))
+        sample = sample.union(first(of_form, per_class // len(SECRET_FORMS)))
+    return materialize(sample.distinct(), "findings")
+
+
 def fit(labelled: DataFrame, per_class: int = 4000, n_words: int = 2000):
     """A forest and its dictionary, learnt from ``candidate``, ``before``,
-    ``after`` and ``label``; at most ``per_class`` findings of each label are
-    taken, in the order of a hash.  None without both labels."""
-    of_class = lambda k: labelled.where(F.col("label") == k).orderBy(F.xxhash64("candidate", "before"), "after").limit(per_class)
-    sample = materialize(of_class(0).union(of_class(1)).select("candidate", "before", "after", "label"), "findings")
-    rows = sample.collect()  # at most 2 * per_class short rows
+    ``after`` and ``label``.  None without both labels."""
+    sample = training_sample(labelled, per_class)
+    rows = sample.collect()  # at most 3 * per_class short rows
     if len({row["label"] for row in rows}) < 2:
         return None
     words = Counter(w for row in rows for w in {*WORD.findall(row["before"].lower())[1:], *WORD.findall(row["after"].lower())[:-1]})
@@ -152,7 +167,8 @@ def fit(labelled: DataFrame, per_class: int = 4000, n_words: int = 2000):
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least_score: float = 0.5) -> DataFrame:
-    """``doc_id``, ``start``, ``candidate`` and ``score`` of every secret in ``docs``."""
+    """``doc_id``, ``start``, ``candidate`` and ``score`` of every secret in
+    ``docs``; what is certainly one scores 1 whatever the forest says."""
     candidates = materialize(find_candidates(docs), "candidates")
     if labelled is None:
         labelled = candidates.withColumn("label", settled_label()).where("label is not null")
@@ -162,7 +178,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least_score
     else:
         forest, dictionary = learnt
         judged = forest.transform(with_features(candidates, dictionary))
-        scored = judged.withColumn("score", vector_to_array("probability")[1])
+        scored = judged.withColumn("score", F.when(certain(), 1.0).otherwise(vector_to_array("probability")[1]))
     return scored.where(F.col("score") >= least_score).select("doc_id", "start", "candidate", "score")
 
 

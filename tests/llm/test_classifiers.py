@@ -92,6 +92,21 @@ def test_secrets_of_any_length_and_in_addresses(spark):
     assert after == {i: text.replace(s, "[secret]") for i, (text, s) in secrets.items()}
 
 
+def test_copies_do_not_crowd_out_other_findings(spark):
+    # Findings and keys are made up for the test.
+    rows = [("AKIA" + "A" * 16, "key ", " end", 1)] * 60 + [(f"value{i:07}", "token=", "", 1) for i in range(60)]
+    rows += [("ghp_" + "x1" * 18, "", "", 1)] + [(f"user{i}@mail.example.com", "by ", "", 0) for i in range(60)]
+    labelled = spark.createDataFrame(rows, "candidate string, before string, after string, label int")
+    sample = secret_scan.training_sample(labelled, per_class=20).collect()
+    assert len(sample) == len(set(sample)) and sum(r["label"] == 0 for r in sample) == 20
+    assert sum(r["label"] == 1 for r in sample) >= 20
+    assert {"AKIA" + "A" * 16, "ghp_" + "x1" * 18} <= {r["candidate"] for r in sample}
+    # A published form counts even where the labels speak against it.
+    against = labelled.withColumn("label", 1 - labelled["label"])
+    docs = spark.createDataFrame([(1, "key AKIA" + "A" * 16 + " end")], "doc_id long, text string")
+    assert [r["score"] for r in secret_scan.find_secrets(docs, against).collect()] == [1.0]
+
+
 def test_toxicity_without_telling_ngrams_is_the_share_of_toxic_texts(spark):
     docs = spark.createDataFrame([(i, "the same words in every text", int(i % 4 == 0)) for i in range(40)], "doc_id long, text string, label int")
     assert {round(r["score"], 6) for r in toxicity.score(docs, toxicity.fit(docs)).collect()} == {0.25}
