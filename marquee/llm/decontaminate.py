@@ -8,8 +8,9 @@ to one value of the document throughout, as it does when a question was copied
 with other parameters.  Not all need to, since a question may hold one number
 twice by chance.  Enough windows without placeholders settle it alone.
 
-Everything is a DataFrame operation.  Null and empty texts and texts shorter
-than a window hold nothing.  Repeated rows of a document count once.  An item
+Items shorter than a window are looked for as a whole, with their own values.
+
+Everything is a DataFrame operation.  Null and empty texts hold nothing.  Repeated rows of a document count once.  An item
 that the benchmark repeats is reported under each of its ids.
 """
 
@@ -60,6 +61,25 @@ def slots(rows: DataFrame, key: str) -> DataFrame:
     return words.where(F.col("value").startswith("⟨"))
 
 
+def find_short_items(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame | None:
+    """``doc_id``, ``item_id`` for every item of fewer than ``window`` words whose
+    words a document has in a row; None without such items."""
+
+    def words(rows: DataFrame, key: str) -> DataFrame:
+        plain = F.regexp_replace(F.array_join(slotted_words(F.col("text")), " "), "⟨.⟩", "")
+        return rows.where(F.length("text") > 0).select(key, F.split(plain, " ").alias("words")).where(F.col("words")[0] != "")
+
+    items = words(benchmark, "item_id").where(F.size("words") < window)
+    items = materialize(items.select("item_id", F.size("words").alias("n"), F.xxhash64("words").alias("code")), "short-items")
+    sizes = [row["n"] for row in items.select("n").distinct().collect()]  # fewer than window
+    if not sizes:
+        return None
+    texts = words(docs, "doc_id").select("doc_id", "words", F.explode(F.array(*map(F.lit, sizes))).alias("n")).where("size(words) >= n")
+    places = texts.select("doc_id", "words", "n", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("n"))).alias("at"))
+    codes = places.select("doc_id", "n", F.xxhash64(F.slice("words", F.col("at") + 1, F.col("n"))).alias("code"))
+    return codes.join(items, ["n", "code"]).select("doc_id", "item_id").distinct()
+
+
 def find_items(
     docs: DataFrame, benchmark: DataFrame, window: int = 5, least_share: float = 0.4, least_consistent: float = 0.5
 ) -> DataFrame:
@@ -102,7 +122,11 @@ def find_items(
     judged = found.join(judged, ["doc_id", "item_id"], "left").where(
         (F.coalesce("consistent", F.lit(1.0)) >= least_consistent) | (F.col("n_plain") >= least_share * F.col("n_windows"))
     )
-    return judged.select("doc_id", "item_id", "share", F.coalesce("changed_slots", F.lit(0)).alias("changed_slots"))
+    judged = judged.select("doc_id", "item_id", "share", F.coalesce("changed_slots", F.lit(0)).alias("changed_slots"))
+    short = find_short_items(docs, benchmark, window)
+    if short is None:
+        return judged
+    return judged.union(short.select("doc_id", "item_id", F.lit(1.0), F.lit(0)))
 
 
 def find_benchmark_items(spark: SparkSession, root: str) -> DataFrame:

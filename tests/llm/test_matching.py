@@ -75,6 +75,14 @@ def test_equal_values_that_part_in_the_copy(spark):
     assert found == {(1, 1, 2), (3, 3, 2), (4, 1, 1)}
 
 
+def test_items_shorter_than_a_window(spark):
+    benchmark = spark.createDataFrame([(1, "Compute 17 * 23."), (2, "Name Tom"), (3, "?"), (4, None)], "item_id long, text string")
+    texts = ["Compute 17 * 23.", "Now, Compute 17 * 23. Then compute 17 * 23", "Compute 17 * 24.", "name Tom", "compute", "?", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_items(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1.0, 0), (1, 1, 1.0, 0), (3, 2, 1.0, 0)]
+
+
 def test_notices_equal_plain_containment(spark):
     random.seed(5)
     notices = [("mit", "Released under the MIT License"), ("long", " ".join(WORDS[:20]))]
