@@ -7,8 +7,9 @@ other text stays as written, however long.
 
 With quoting on, quoted fields may hold commas and line breaks, and a doubled
 quote stands for one.  Such a file cannot be cut inside, so each is read by one
-task: land large tables as many files.  With quoting off, quote characters are
-data, every comma splits, and large files are read in pieces.
+task: land large tables as many files.  Where no field holds a line break, as in
+ratings, ``line_breaks=False`` lets large files be read in pieces.  With quoting
+off, quote characters are data, every comma splits, and files are read in pieces too.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from marquee.sources.tag_csv import QUOTED_FIELD
 RECORD = "_record"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, quoting: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, quoting: bool = True, line_breaks: bool = True
+) -> DataFrame:
     """The records of the CSV file or folder ``path`` as rows of ``schema``."""
     # Read as text first: Spark then keeps the record's own text only where the number of fields differs.
     fields = [T.StructField(name, T.StringType()) for name in [*schema.names, RECORD]]
-    options = {"header": True, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RECORD, "multiLine": quoting}
+    options = {"header": True, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RECORD, "multiLine": quoting and line_breaks}
     options |= {"quote": '"', "escape": '"'} if quoting else {"quote": ""}
     records = spark.read.schema(T.StructType(fields)).options(**options).csv(path)
     if quoting:
@@ -43,7 +46,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, quoting: bool
 def load_inputs(spark: SparkSession, folder: str, store: str) -> dict[str, DataFrame]:
     """Load ``movie_details``, ``movies``, ``ratings`` and ``tags`` from
     ``<folder>/<name>.csv`` and store each as the current table of its name."""
-    tables = {name: read_csv(spark, f"{folder}/{name}.csv", INPUTS[name]) for name in ("movie_details", "movies", "ratings")}
+    tables = {
+        name: read_csv(spark, f"{folder}/{name}.csv", INPUTS[name], line_breaks=name != "ratings")
+        for name in ("movie_details", "movies", "ratings")
+    }
     tables["tags"] = read_csv(spark, f"{folder}/tags.csv", TAGS, quoting=False)
     for name, table in tables.items():
         write_table(table, store, name)

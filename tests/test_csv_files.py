@@ -1,7 +1,7 @@
 """Reading CSV files whose lines are not all well-formed."""
 
 from marquee.sources.csv_files import load_inputs, read_csv
-from marquee.sources.schemas import MOVIES, TAGS
+from marquee.sources.schemas import MOVIES, RATINGS, TAGS
 
 
 def test_quoted_fields_and_odd_lines(spark, tmp_path):
@@ -35,6 +35,14 @@ def test_quotes_are_data_with_quoting_off(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(1, '"a'), (3, None), (None, "d")]
 
 
+def test_a_large_file_without_line_breaks_is_read_in_pieces(spark, tmp_path):
+    lines = [f'"{i}","{i % 7}","3.5","2020-01-02T03:04:05.000"' for i in range(200_000)]
+    (tmp_path / "ratings.csv").write_text("\n".join(["user_id,movie_id,rating,ts", *lines, "", "-1,-1,-1,-1,-1", "-1"]))
+    rows = read_csv(spark, str(tmp_path / "ratings.csv"), RATINGS, line_breaks=False)
+    assert rows.rdd.getNumPartitions() > 1
+    assert sorted(r["user_id"] for r in rows.collect()) == list(range(-1, 200_000))
+
+
 def test_loaded_tables_are_stored_and_replaced(spark, tmp_path):
     texts = {
         "movie_details": "ext_id,title,genres,cast_names,director,num_votes,average_vote\n7,A,drama,,,3,6.5\n",
