@@ -26,41 +26,63 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.texts import fold_table, map_batches, read_table, text_blocks
+from marquee.llm.texts import TextBlock, fold_table, map_batches, read_table, text_blocks
 from marquee.operators.ranking import sorted_index, top_k
 from marquee.sources.store import materialize
 
 SCALE = 1_000_000_000
+#: Pairs of source and term that a task holds before it passes them on.
+MOST_PAIRS = 1 << 20
 #: Words of ASCII letters and all characters outside ASCII, A-Z in lower case.
 LETTERS = fold_table({*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)})
 
 
+def _terms_of(block: TextBlock, group_of: np.ndarray) -> tuple[np.ndarray, pa.Array, tuple[np.ndarray, ...]]:
+    """The hashes and texts of the terms of a block; and source, term (its place
+    there), occurrences and documents for each pair of these."""
+    words = block.words(LETTERS)
+    hashes, first, term = np.unique(words.hashes, return_index=True, return_inverse=True)
+    size = max(1, len(hashes))
+    doc = np.repeat(np.arange(block.first, block.last), np.diff(words.offsets))
+    in_doc, n = np.unique(doc * size + term, return_counts=True)
+    keys, at = np.unique(group_of[in_doc // size] * size + in_doc % size, return_inverse=True)
+    # The text of each term is gathered from its first place.
+    sizes = (words.ends - words.starts)[first]
+    ends = np.cumsum(sizes)
+    taken = np.repeat(words.starts[first] - ends + sizes, sizes) + np.arange(sizes.sum())
+    data = (LETTERS[block.data[taken]] - 1).astype(np.uint8).tobytes()
+    offsets = np.concatenate([[0], ends]).astype(np.int32).tobytes()
+    texts = pa.StringArray.from_buffers(len(hashes), pa.py_buffer(offsets), pa.py_buffer(data))
+    return hashes, texts, (keys // size, keys % size, np.bincount(at, n, len(keys)), np.bincount(at, minlength=len(keys)))
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per source and term of a batch: how often it occurs, and in how many documents."""
+    """How often each source has each term, and in how many documents, for some
+    blocks together."""
+
+    def add_up(found: list, langs: pa.DictionaryArray, sources: pa.DictionaryArray) -> pa.RecordBatch:
+        hashes, first, place = np.unique(np.concatenate([f[0] for f in found]), return_index=True, return_inverse=True)
+        before = np.cumsum([0, *(len(f[0]) for f in found)])
+        term = place[np.concatenate([f[2][1] + k for f, k in zip(found, before)])]
+        group, n, n_docs = (np.concatenate([f[2][k] for f in found]) for k in (0, 2, 3))
+        keys, at = np.unique(group * max(1, len(hashes)) + term, return_inverse=True)
+        group, term = np.divmod(keys, max(1, len(hashes)))
+        columns = [c.dictionary.take(pa.array(k)) for c, k in zip((langs, sources), np.divmod(group, len(sources.dictionary)))]
+        columns.append(pa.concat_arrays([f[1] for f in found]).take(pa.array(first)).take(pa.array(term)))
+        columns += [pa.array(np.bincount(at, x, len(keys)).astype(np.int64)) for x in (n, n_docs)]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "n_docs"])
+
     for batch in batches:
-        pairs = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"]).to_pylist()
-        numbers = {}
-        group_of = np.array([numbers.setdefault((p["lang"], p["source"]), len(numbers)) for p in pairs], np.int64)
-        terms, found = {}, []
+        langs, sources = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+        codes = [c.indices.to_numpy(zero_copy_only=False).astype(np.int64) for c in (langs, sources)]
+        group_of, found = codes[0] * len(sources.dictionary) + codes[1], []
         for block in text_blocks(batch.column("text")):
-            words = block.words(LETTERS)
-            hashes, first, term = np.unique(words.hashes, return_index=True, return_inverse=True)
-            lowered = (LETTERS[block.data] - 1).astype(np.uint8).tobytes()
-            for h, a, b in zip(hashes.tolist(), words.starts[first].tolist(), words.ends[first].tolist()):
-                if h not in terms:
-                    terms[h] = (len(terms), lowered[a:b].decode())
-            place = np.array([terms[h][0] for h in hashes.tolist()], np.int64)[term]
-            doc = np.repeat(np.arange(block.first, block.last), np.diff(words.offsets))
-            in_doc, n = np.unique(doc << 32 | place, return_counts=True)
-            found.append((group_of[in_doc >> 32] << 32 | in_doc & 0xFFFFFFFF, n))
-        if not terms:
-            continue
-        keys, n = (np.concatenate(x) for x in zip(*found))
-        keys, at = np.unique(keys, return_inverse=True)
-        names, texts = list(numbers), pa.array([text for _, text in terms.values()])
-        columns = [pa.array([name[k] for name in names]).take(pa.array(keys >> 32)) for k in (0, 1)]
-        columns += [texts.take(pa.array(keys & 0xFFFFFFFF)), pa.array(np.bincount(at, n).astype(np.int64)), pa.array(np.bincount(at))]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "n_docs"])
+            found.append(_terms_of(block, group_of))
+            if sum(len(f[2][0]) for f in found) > MOST_PAIRS:
+                yield add_up(found, langs, sources)
+                found = []
+        if found:
+            yield add_up(found, langs, sources)
 
 
 def share(n: Column, total: Column, n_terms: Column) -> Column:
