@@ -28,6 +28,31 @@ from marquee.llm.texts import TextBlock, map_batches, read_table, text_blocks
 
 ORDERS = (4, 6, 8)
 TABLE_BITS = 22
+#: Texts are counted in blocks of about this size, and the counts leave in slices.
+COUNTED_BYTES, SLICE_ROWS = 1 << 18, 1 << 16
+#: Longer texts are read in pieces.
+PIECE_BYTES = 1 << 20
+
+
+def distinct(values: list[np.ndarray]) -> np.ndarray:
+    """The different values of all arrays, in order."""
+    values = np.sort(np.concatenate(values), kind="stable") if values else np.zeros(0, np.int64)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
+def pieces(block: TextBlock) -> Iterator[TextBlock]:
+    """The block, or overlapping pieces of its only text if that is long; together
+    they have the same distinct n-grams."""
+    size = len(block.data)
+    if size <= 2 * PIECE_BYTES or block.last - block.first > 1:
+        yield block
+        return
+    begins = np.append((block.data & 0xC0) != 0x80, True)  # of characters
+    for at in range(0, size, PIECE_BYTES):
+        start = at + int(np.argmax(begins[at:]))
+        stop = min(size, at + PIECE_BYTES + 4 * max(ORDERS))
+        stop += int(np.argmax(begins[stop:]))
+        yield TextBlock(block.first, block.last, block.data[start:stop], np.array([0, stop - start]))
 
 
 def character_ngrams(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -67,12 +92,12 @@ class NgramModel:
     def features(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Documents and numbers of the kept n-grams in them, each pair once."""
         pairs = [np.zeros(0, np.int64)]
-        for hashes, owner in character_ngrams(block):
+        for hashes, owner in (ngrams for piece in pieces(block) for ngrams in character_ngrams(piece)):
             number = self.table[hashes & np.uint32((1 << TABLE_BITS) - 1)]
             at = np.flatnonzero(number)
             at = at[(self.keys[number[at]] == hashes[at]) & (owner[at] >= 0)]
-            pairs.append(owner[at].astype(np.int64) << 16 | number[at] - 1)
-        pairs = np.unique(np.concatenate(pairs))
+            pairs.append(distinct([owner[at].astype(np.int64) << 16 | number[at] - 1]))
+        pairs = distinct(pairs)
         return pairs >> 16, pairs & 0xFFFF
 
     def scores(self, block: TextBlock) -> np.ndarray:
@@ -82,19 +107,27 @@ class NgramModel:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each class hold each n-gram, summed over a block."""
+    """How many texts of each class hold each n-gram, summed over a small block,
+    for one order at a time."""
     for batch in batches:
         labels = batch.column("label").to_numpy(zero_copy_only=False)
-        for block in text_blocks(batch.column("text")):
-            pairs = np.concatenate(
-                [np.unique(o[o >= 0].astype(np.int64) << 32 | h[o >= 0]) for h, o in character_ngrams(block)] or [[]]
-            ).astype(np.int64)
-            found, where = np.unique(pairs & 0xFFFFFFFF, return_inverse=True)
-            toxic = np.bincount(where, labels[block.first + (pairs >> 32)] == 1, len(found)).astype(np.int64)
-            every = np.bincount(where, minlength=len(found))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found), pa.array(toxic), pa.array(every - toxic)], ["ngram", "toxic", "clean"]
-            )
+        for block in text_blocks(batch.column("text"), COUNTED_BYTES):
+            parts = [[] for _ in ORDERS]
+            for piece in pieces(block):
+                for order, (hashes, owner) in zip(parts, character_ngrams(piece)):
+                    order.append(distinct([hashes[owner >= 0].astype(np.int64) << 32 | owner[owner >= 0]]))
+                    if len(order) == 4:
+                        order[:] = [distinct(order)]
+            while parts:
+                pairs = distinct(parts.pop())
+                new = np.append(True, pairs[1:] >> 32 != pairs[:-1] >> 32)[: len(pairs)]
+                found, where = pairs[new] >> 32 & 0xFFFFFFFF, np.cumsum(new) - 1
+                is_toxic = labels[block.first + (pairs & 0xFFFFFFFF)] == 1
+                every = np.bincount(where, minlength=len(found))
+                toxic = np.bincount(where[is_toxic], minlength=len(found))
+                for at in range(0, len(found), SLICE_ROWS):
+                    counts = (x[at : at + SLICE_ROWS] for x in (found, toxic, every - toxic))
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in counts], ["ngram", "toxic", "clean"])
 
 
 def evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
