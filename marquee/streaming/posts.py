@@ -3,14 +3,18 @@
 ``land_posts`` appends every landed row to a stored table through the file
 sink, whose commit log makes the append exactly-once across restarts.
 
-``HourlyPosts`` keeps, per UTC hour of post time, the distinct posts
-(earliest landed copy per post id), the mention counts, the top names and
-the trending feed.  For each micro-batch it (1) stores the batch's posts
-that are not stored yet, looking only at the day partitions the batch
-touches, and (2) recomputes the hours of those days from the stored posts
-and overwrites just their partitions.  A late post therefore updates its own
-hour however late it lands, a re-landed copy is never counted twice, and a
-replayed batch finds its posts already stored and rewrites the same hours.
+``HourlyPosts`` keeps, per UTC hour of post time, the mention counts, the top
+names and the trending feed.  Counts of different batches add up: a batch counts
+the names in its own new posts alone, adds them to the stored counts of the hours
+that it touches, and writes a new version of just these hours.  A late post thus
+rewrites its own hour however late it lands, and neither old texts nor other hours
+are read again.  Of several landed copies of a post, the earliest scraped one
+counts, once; if that copy lands after a later one was counted, its hour is
+counted anew from the stored posts.
+
+Versions are named by the batch that wrote them, and an hour's version holds once
+its row in ``hours`` is written, so a replayed batch replaces what its first try
+left.  The tables thus belong to one checkpoint.  Copies of a post have one post time.
 """
 
 from __future__ import annotations
@@ -21,12 +25,20 @@ from pyspark.sql import functions as F
 
 from marquee.plans import name_model as names_model
 from marquee.plans import trending as tr
-from marquee.sources.store import hadoop_fs
+from marquee.sources.schemas import POSTS
+from marquee.sources.store import hadoop_fs, materialize
 from marquee.streaming.sources import file_stream, run_available
 
-# Stored tables are partitioned by UTC day of post time: a batch rewrites
-# the days it touches (recomputing their hours), which keeps the number of
-# partitions and files per table small.
+#: Columns of the stored tables.  All are partitioned by UTC day of post time and by batch.
+PARTITIONS = "day string, epoch long"
+TABLES = {
+    "posts": "post_id long, ts timestamp, scraped_at timestamp, text string, window_start timestamp, replaces boolean",
+    "hours": "window_start timestamp",
+    "hourly_mention_counts": "window_start timestamp, person string, mentions long, "
+    "first struct<ts:timestamp,post_id:long,pos:int>",
+    "hourly_top_mentions": "window_start timestamp, rank int, person string, mentions long",
+    "trending_feed_hourly": "window_start timestamp, rank int, movie_id long, title string, average_vote double, source string",
+}
 
 
 def land_posts(spark: SparkSession, folder: str, store: str, checkpoint: str, glob: str | None = None) -> DataFrame:
@@ -40,7 +52,7 @@ def land_posts(spark: SparkSession, folder: str, store: str, checkpoint: str, gl
         .start()
     )
     run_available(query)
-    return spark.read.parquet(store)
+    return spark.read.schema(POSTS).parquet(store)
 
 
 def _part_key(ts) -> F.Column:
@@ -65,68 +77,91 @@ class HourlyPosts:
         self.tagger = tagger
         self.participants = None
         self.catalogue = None
+        self.started = False
         if "feed" in self.outputs:
-            self.participants = tr.movie_participants(movies, details).cache()
-            self.catalogue = tr.feed_catalogue(movies, details).cache()
+            self.participants = materialize(tr.movie_participants(movies, details), "participants")
+            self.catalogue = materialize(tr.feed_catalogue(movies, details), "feed-catalogue")
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _stored_posts(self, spark: SparkSession, days: list[str]) -> DataFrame | None:
-        fs, path = hadoop_fs(spark, self.path("posts"))
+    def _stored(self, spark: SparkSession, table: str) -> DataFrame:
+        """All versions in ``table``, which may not exist yet."""
+        schema = f"{TABLES[table]}, {PARTITIONS}"
+        fs, path = hadoop_fs(spark, self.path(table))
         if not fs.exists(path):
-            return None
-        stored = spark.read.parquet(self.path("posts"))
-        return stored.where(F.col("day").isin(days))
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path(table))
+
+    def _current(self, spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+        """Each hour's last version in ``table`` (of the batches before ``before``)."""
+        hours, rows = self._stored(spark, "hours"), self._stored(spark, table)
+        if before is not None:
+            hours = hours.where(F.col("epoch") < before)
+        last = hours.groupBy("day", "window_start").agg(F.max("epoch").alias("epoch"))
+        return rows.join(last, ["day", "window_start", "epoch"], "left_semi")
+
+    def _write(self, rows: DataFrame, table: str, epoch: int) -> None:
+        """Store the batch's version of some hours; large days are written by several tasks."""
+        columns = [c.split()[0] for c in TABLES[table].split(", ")]
+        rows = rows.select(*columns, _part_key(F.col("window_start")).alias("day"), F.lit(epoch).alias("epoch"))
+        rows.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "day", "epoch"
+        ).parquet(self.path(table))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            self._process(batch)
-        finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
-        keyed = batch.withColumn("day", _part_key(F.col("ts")))
-        days = [r["day"] for r in keyed.select("day").distinct().collect() if r["day"] is not None]
+        if not self.started and not self._stored(spark, "hours").where(F.col("epoch") > epoch_id).isEmpty():
+            raise ValueError(f"the tables under {self.root} belong to another checkpoint")
+        self.started = True
+        posts = tr.distinct_posts(batch.where("ts is not null")).withColumn("window_start", tr.hour_of(F.col("ts")))
+        days = posts.select(_part_key(F.col("ts")).alias("day")).distinct()
+        days = [row["day"] for row in days.collect()]
         if not days:
             return
-        incoming = tr.distinct_posts(keyed).withColumn("day", _part_key(F.col("ts")))
-        stored = self._stored_posts(spark, days)
-        fresh = incoming if stored is None else incoming.join(stored.select("post_id"), "post_id", "left_anti")
-        # One writer task per day, so each day gains one file per batch.
-        fresh.repartition("day").write.mode("append").partitionBy("day").parquet(self.path("posts"))
-
-        posts = self._stored_posts(spark, days)
-        if self.tagger is None:
-            mentions = tr.person_mentions(posts.drop("day"), distinct=False)
-        else:
-            pairs = names_model.candidate_pairs(posts.drop("day"), distinct=False)
-            mentions = names_model.tag_names(self.tagger, pairs).select("post_id", "ts", "pos", "person")
-        mentions = mentions.withColumn("window_start", tr.hour_of(F.col("ts")))
-        by = ["window_start"]
-        counts = tr.mention_counts(mentions, by)
-        keep_day = _part_key(F.col("window_start")).alias("day")
-        if "counts" in self.outputs:
-            self._replace(counts.select("window_start", "person", "mentions", keep_day), "hourly_mention_counts")
+        stored = self._stored(spark, "posts").where(F.col("day").isin(days))
+        seen = stored.where(F.col("epoch") < epoch_id).groupBy("post_id").agg(F.min("scraped_at").alias("seen_at"))
+        posts = posts.join(seen, "post_id", "left").where("seen_at is null or scraped_at < seen_at")
+        self._write(posts.withColumn("replaces", F.col("seen_at").isNotNull()), "posts", epoch_id)
+
+        stored = self._stored(spark, "posts").where(F.col("day").isin(days) & (F.col("epoch") <= epoch_id))
+        posts = stored.where(F.col("epoch") == epoch_id)
+        hours = posts.select("window_start").distinct()
+        known = self._current(spark, "hourly_mention_counts", epoch_id).where(F.col("day").isin(days)).join(hours, "window_start", "left_semi")
+        replaced = posts.where("replaces").select("window_start").distinct()
+        if not replaced.isEmpty():
+            anew = tr.distinct_posts(stored.join(replaced, "window_start", "left_semi"))
+            posts = posts.join(replaced, "window_start", "left_anti").select(anew.columns).unionByName(anew)
+            known = known.join(replaced, "window_start", "left_anti")
+        counts = tr.mention_counts(self._mentions(posts), ["window_start"])
+        columns = ["window_start", "person", "mentions", "first"]
+        counts = counts.select(columns).unionByName(known.select(columns)).groupBy("window_start", "person")
+        self._write(counts.agg(F.sum("mentions").alias("mentions"), F.min("first").alias("first")), "hourly_mention_counts", epoch_id)
+
+        counts = self._stored(spark, "hourly_mention_counts").where(F.col("day").isin(days) & (F.col("epoch") == epoch_id))
         if "top" in self.outputs or "feed" in self.outputs:
+            by = ["window_start"]
             top = tr.top_mentions(counts, by)
             if "top" in self.outputs:
-                self._replace(top.select("window_start", "rank", "person", "mentions", keep_day), "hourly_top_mentions")
+                self._write(top, "hourly_top_mentions", epoch_id)
             if "feed" in self.outputs:
-                groups = mentions.select("window_start").distinct()
                 matched = tr.matched_movies(self.participants, top, by)
-                feed = tr.trending_feed(matched, self.catalogue, by, groups=groups)
-                self._replace(feed.withColumn("day", keep_day), "trending_feed_hourly")
+                feed = tr.trending_feed(matched, self.catalogue, by, groups=counts.select("window_start").distinct())
+                self._write(feed, "trending_feed_hourly", epoch_id)
+        self._write(hours, "hours", epoch_id)
 
-    def _replace(self, df: DataFrame, table: str) -> None:
-        df.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "day"
-        ).parquet(self.path(table))
+    def _mentions(self, posts: DataFrame) -> DataFrame:
+        posts = posts.select(POSTS.names)
+        if self.tagger is None:
+            mentions = tr.person_mentions(posts, distinct=False)
+        else:
+            pairs = names_model.candidate_pairs(posts, distinct=False)
+            mentions = names_model.tag_names(self.tagger, pairs).select("post_id", "ts", "pos", "person")
+        return mentions.withColumn("window_start", tr.hour_of(F.col("ts")))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(table)).drop("day")
+        """The hourly table as it stands; empty if no post had a name."""
+        return self._current(spark, table).drop("day", "epoch", "first")
 
 
 def run_hourly(spark: SparkSession, folder: str, root: str, checkpoint: str, outputs, movies=None, details=None,
