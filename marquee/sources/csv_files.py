@@ -6,10 +6,9 @@ are padded with NULL.  A field that is empty or does not fit its type is NULL;
 other text stays as written, however long.
 
 With quoting on, quoted fields may hold commas and line breaks, and a doubled
-quote stands for one.  Such a file cannot be cut inside, so each is read by one
-task: land large tables as many files.  Where no field holds a line break, as in
-ratings, ``line_breaks=False`` lets large files be read in pieces.  With quoting
-off, quote characters are data, every comma splits, and files are read in pieces too.
+quote stands for one.  With quoting off, quote characters are data and every comma
+splits.  Large files are read by several tasks either way; where no field holds a
+line break, as in ratings, ``line_breaks=False`` saves a pass over the quotes.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.sources.csv_records import read_records
 from marquee.sources.schemas import INPUTS, TAGS
 from marquee.sources.store import read_table, write_table
 from marquee.sources.tag_csv import QUOTED_FIELD
@@ -29,14 +29,14 @@ def read_csv(
     spark: SparkSession, path: str, schema: T.StructType, quoting: bool = True, line_breaks: bool = True
 ) -> DataFrame:
     """The records of the CSV file or folder ``path`` as rows of ``schema``."""
-    # Read as text first: Spark then keeps the record's own text only where the number of fields differs.
-    fields = [T.StructField(name, T.StringType()) for name in [*schema.names, RECORD]]
-    options = {"header": True, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RECORD, "multiLine": quoting and line_breaks}
+    # Spark keeps the record's own text only where the number of fields differs.
+    fields = ", ".join(f"`{name}` string" for name in [*schema.names, RECORD])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RECORD, "multiLine": "true", "maxCharsPerColumn": "-1"}
     options |= {"quote": '"', "escape": '"'} if quoting else {"quote": ""}
-    records = spark.read.schema(T.StructType(fields)).options(**options).csv(path)
+    records = read_records(spark, path, quoting, line_breaks)
+    records = records.select(F.from_csv("record", fields, options).alias("r")).select("r.*")
     if quoting:
-        record = F.regexp_replace(RECORD, r"^[\r\n]+", "")
-        found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(QUOTED_FIELD), 1)
+        found = F.regexp_extract_all(F.concat(F.lit(","), F.col(RECORD)), F.lit(QUOTED_FIELD), 1)
     else:
         found = F.split(RECORD, ",", -1)
     fitting = records.where(F.col(RECORD).isNull() | (F.size(found) <= len(schema)))

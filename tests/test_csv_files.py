@@ -1,5 +1,9 @@
 """Reading CSV files whose lines are not all well-formed."""
 
+import random
+
+import pytest
+
 from marquee.sources.csv_files import load_inputs, read_csv
 from marquee.sources.schemas import MOVIES, RATINGS, TAGS
 
@@ -43,6 +47,27 @@ def test_a_large_file_without_line_breaks_is_read_in_pieces(spark, tmp_path):
     assert sorted(r["user_id"] for r in rows.collect()) == list(range(-1, 200_000))
 
 
+@pytest.mark.parametrize("largest_piece", ["100m", "4000b", "150b"])
+def test_pieces_cut_inside_quoted_fields_make_the_same_records(spark, tmp_path, largest_piece):
+    random.seed(2)
+    parts = ["a", ",", "\n", "\r\n", '""', "é", " x ", "\n\n", ",,"]
+    titles = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(600)] + ["line\n" * 300]
+    lines = [f'{i},"{title}",g' if i % 3 else f'{i},in "quotes" or 5" wide,g' for i, title in enumerate(titles)]
+    lines += ["7,a,b,too many", "8", '9,"never closed,x\n']
+    (tmp_path / "movies.csv").write_text("movie_id,title,genres\n" + "\n".join(lines), newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", largest_piece)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        table = read_csv(spark, str(tmp_path / "movies.csv"), MOVIES)
+        rows = sorted(map(tuple, table.collect()), key=repr)
+        assert table.count() == len(rows) and sorted(r[0] for r in table.select("movie_id").collect()) == sorted(r[0] for r in rows)
+    finally:
+        for name in ("maxPartitionBytes", "openCostInBytes"):
+            spark.conf.unset(f"spark.sql.files.{name}")
+    wanted = [(i, t.replace('""', '"') or None, "g") if i % 3 else (i, 'in "quotes" or 5" wide', "g") for i, t in enumerate(titles)]
+    assert rows == sorted([*wanted, (8, None, None), (9, "never closed,x", None)], key=repr)
+
+
 def test_loaded_tables_are_stored_and_replaced(spark, tmp_path):
     texts = {
         "movie_details": "ext_id,title,genres,cast_names,director,num_votes,average_vote\n7,A,drama,,,3,6.5\n",
