@@ -19,7 +19,7 @@ from marquee.plans import name_model as names_model
 from marquee.plans import quality as qc
 from marquee.plans import ratings_merge as merge
 from marquee.plans import recommend as rec
-from marquee.plans import reports, routing, similar
+from marquee.plans import reports, serving, similar
 from marquee.plans import sketches as sk
 from marquee.plans import trending as tr
 from marquee.plans import warehouse as wh
@@ -387,10 +387,24 @@ def hourly_top_mentions(spark: SparkSession, root: str) -> DataFrame:
     return handler.read(spark, "hourly_top_mentions")
 
 
-def route_requests(spark: SparkSession, root: str) -> DataFrame:
+def publish_release(spark: SparkSession, root: str, store: str) -> serving.Release:
+    """Build the model and the feed and make them the current release under ``store``."""
     i, m = _model(spark, root)
-    feed = tr.feed_from_posts(i.posts, i.movies, i.movie_details)
-    return routing.route_requests(m, i.requests, i.ratings, feed)
+    return serving.publish(spark, store, m, tr.feed_from_posts(i.posts, i.movies, i.movie_details))
+
+
+def route_requests(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Answers to all requests from the current release under ``store``; without a
+    ``store``, a release is built first."""
+    release = serving.open_release(spark, store) if store else publish_release(spark, root, run_folder(spark, "release"))
+    return serving.answer_requests(release, Inputs(spark, root).requests)
+
+
+def answer_requests_between_rebuilds(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """As ``route_requests``, but users are spared what they rated since the release."""
+    i = Inputs(spark, root)
+    release = serving.open_release(spark, store) if store else publish_release(spark, root, run_folder(spark, "release"))
+    return serving.answer_requests(release, i.requests, i.rating_updates)
 
 
 # -- rating updates ------------------------------------------------------------
@@ -485,11 +499,10 @@ def upsert_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_ratings.run_merge(spark, folder, run, f"{run}/_checkpoint", glob=glob)
 
 
-def route_requests_stream(spark: SparkSession, root: str) -> DataFrame:
-    i, m = _model(spark, root)
-    feed = tr.feed_from_posts(i.posts, i.movies, i.movie_details)
+def route_requests_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     run = run_folder(spark, "route_requests_stream")
+    if store is None:
+        store = f"{run}/store"
+        publish_release(spark, root, store)
     folder, glob = landing_place(spark, root, "requests")
-    return stream_requests.run_router(
-        spark, folder, run, f"{run}/_checkpoint", m, i.ratings, feed, glob=glob
-    )
+    return stream_requests.run_router(spark, folder, run, f"{run}/_checkpoint", store, glob=glob)

@@ -159,12 +159,13 @@ def set_genres(sets: DataFrame, idf: DataFrame) -> DataFrame:
 
 @dataclass
 class ContentModel:
-    """The model tables for one catalogue and one ratings table."""
+    """The model tables for one catalogue and one ratings table.  To answer
+    requests, ``profile`` and ``idf`` may be None."""
 
     movies: DataFrame
     n_movies: int
-    profile: DataFrame
-    idf: DataFrame
+    profile: DataFrame | None
+    idf: DataFrame | None
     pairs: DataFrame
     user_profile: DataFrame
     sets: DataFrame

@@ -202,7 +202,8 @@ def pick_preferences(pick_sets: DataFrame, mean_profile: DataFrame) -> DataFrame
     return exploded.join(mean_profile.select("genre", F.col("mean_weight").alias("pref")), "genre")
 
 
-def recommend_cold_start(model: ContentModel, requests: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
+def recommend_cold_start(model: ContentModel, requests: DataFrame, ratings: DataFrame,
+                         mean_profile: DataFrame | None = None, k: int = 10) -> DataFrame:
     """``(request_id, rank, movie_id, title, score)`` for genre-pick requests.
 
     Ranking depends only on the set of picks, so it runs once per distinct
@@ -210,7 +211,8 @@ def recommend_cold_start(model: ContentModel, requests: DataFrame, ratings: Data
     """
     served = cold_start_requests(requests, ratings)
     pick_sets = served.select("picks").distinct()
-    prefs = pick_preferences(pick_sets, genre_mean_profile(model.user_profile))
+    mean_profile = genre_mean_profile(model.user_profile) if mean_profile is None else mean_profile
+    prefs = pick_preferences(pick_sets, mean_profile)
     scores = candidate_set_scores(prefs, model, "picks", "pref", pick_sets, k)
     ranked = top_k_from_set_scores(scores, pick_sets, model, "picks", k)
     answers = served.join(ranked, "picks").select("request_id", "rank", "movie_id", "score")

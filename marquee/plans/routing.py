@@ -22,12 +22,13 @@ ROUTE_COLUMNS = ["request_id", "user_id", "route", "rank", "movie_id", "title",
 
 
 def route_requests(model: ContentModel, requests: DataFrame, ratings: DataFrame, feed: DataFrame,
-                   k: int = 10) -> DataFrame:
+                   mean_profile: DataFrame | None = None, k: int = 10) -> DataFrame:
     """``(request_id, user_id, route, rank, movie_id, title, score)``.
 
     Known-user recommendations are computed only for users who asked.  The
     feed has at most k rows, so it is attached to each feed request as one
-    bounded array (a scalar subquery) rather than by a join.
+    bounded array (a scalar subquery) rather than by a join.  ``mean_profile`` is
+    the average taste of all users; it is computed if the model has them all.
     """
     raters = ratings.select("user_id").distinct()
     known_req = requests.join(raters, "user_id", "left_semi").select("request_id", "user_id")
@@ -48,7 +49,7 @@ def route_requests(model: ContentModel, requests: DataFrame, ratings: DataFrame,
         )
     )
 
-    cold = recommend_cold_start(model, requests, ratings, k=k)
+    cold = recommend_cold_start(model, requests, ratings, mean_profile, k)
     by_genres = cold.join(requests.select("request_id", "user_id"), "request_id").select(
         "request_id", "user_id", F.lit("genres").alias("route"), "rank", "movie_id", "title", "score"
     )

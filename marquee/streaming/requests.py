@@ -1,9 +1,9 @@
 """Answering form requests as they arrive.
 
-The model and the trending feed are built once from the whole tables and
-cached; each micro-batch of requests is routed against them and written as
-the partition of its epoch, replacing that partition on a replay, so every
-request is answered exactly once across restarts.
+Each micro-batch opens the release of the model and the feed that is current when it
+starts, answers from that one alone, and writes the answers as the partition of its
+epoch.  A replay replaces that partition, so every request is answered exactly once
+across restarts, and a new release takes effect with the next batch.
 """
 
 from __future__ import annotations
@@ -11,52 +11,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans.model import ContentModel
-from marquee.plans.routing import ROUTE_COLUMNS, route_requests
+from marquee.plans.routing import ROUTE_COLUMNS
+from marquee.plans.serving import answer_requests, open_release
+from marquee.sources.store import hadoop_fs
 from marquee.streaming.sources import file_stream, run_available
 
+ANSWERS = "request_id long, user_id long, route string, rank int, movie_id long, title string, score double, epoch long"
 
-class RequestRouter:
-    """``foreachBatch`` handler appending answers to ``root/answers``."""
 
-    def __init__(self, model: ContentModel, ratings: DataFrame, feed: DataFrame, root: str):
-        self.model = model
-        self.ratings = ratings
-        self.feed = feed
-        self.path = f"{root.rstrip('/')}/answers"
+def run_router(spark: SparkSession, folder: str, root: str, checkpoint: str, store: str, updates: DataFrame | None = None,
+               glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Answer every request landed so far from the releases under ``store``; return
+    all answers, which are kept in ``root``.  ``updates`` are ratings since."""
+    path = f"{root.rstrip('/')}/answers"
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        answers = route_requests(self.model, batch, self.ratings, self.feed)
+    def answer(batch: DataFrame, epoch_id: int) -> None:
+        answers = answer_requests(open_release(batch.sparkSession, store), batch, updates)
         answers.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy("epoch").parquet(self.path)
-
-
-def cached_model(model: ContentModel) -> ContentModel:
-    """The model with its request-time tables kept in memory."""
-    return ContentModel(
-        model.movies,
-        model.n_movies,
-        model.profile,
-        model.idf,
-        model.pairs,
-        model.user_profile.cache(),
-        model.sets.cache(),
-        model.set_genres.cache(),
-    )
-
+        ).partitionBy("epoch").parquet(path)
 
-def run_router(spark: SparkSession, folder: str, root: str, checkpoint: str, model: ContentModel,
-               ratings: DataFrame, feed: DataFrame, glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Answer every request landed so far; return all stored answers."""
-    router = RequestRouter(cached_model(model), ratings, feed.cache(), root)
-    stream = file_stream(spark, "requests", folder, glob, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(router)
+        file_stream(spark, "requests", folder, glob, max_files_per_trigger)
+        .writeStream.foreachBatch(answer)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_available(query)
-    return spark.read.parquet(router.path).select(*ROUTE_COLUMNS)
+    return read_answers(spark, path)
+
+
+def read_answers(spark: SparkSession, path: str) -> DataFrame:
+    fs, folder = hadoop_fs(spark, path)
+    stored = spark.read.schema(ANSWERS).parquet(path) if fs.exists(folder) else spark.createDataFrame([], ANSWERS)
+    return stored.select(*ROUTE_COLUMNS)
