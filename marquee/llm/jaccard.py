@@ -114,26 +114,18 @@ def index_entries(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 def whole_sets(docs: DataFrame, n: int) -> DataFrame:
     def rows(ids, hashes, bounds):
-        return ids, pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+        return ids, pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
 
-    return _map_sets(docs, n, "doc_id long, ngrams binary", rows)
+    return _map_sets(docs, n, "doc_id long, ngrams array<long>", rows)
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for x, y in zip(batch.column("a_set"), batch.column("b_set")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
+    """The pairs ``a``, ``b`` whose sets are similar enough.  One pair's sets at a
+    time are in memory."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("ngrams").alias(f"{name}_set"))
-    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), run, "a long, b long")
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    return both.where((100 + percent) * common >= percent * (F.size("a_set") + F.size("b_set"))).select("a", "b")
 
 
 def may_link(percent: int) -> Column:
