@@ -185,7 +185,10 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least_score
 def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret replaced by ``mark`` and ``n_chars`` as long as
     the text; all other rows stay as they are."""
-    found = secrets.groupBy("doc_id").agg(F.collect_set(F.struct("start", F.col("candidate").alias("s"))).alias("found"))
+    name = "found"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    found = secrets.groupBy("doc_id").agg(F.collect_set(F.struct("start", F.col("candidate").alias("s"))).alias(name))
     joined = docs.join(materialize(found, "secrets"), "doc_id", "left")
 
     def blank(text: Column, secret: Column) -> Column:
@@ -196,14 +199,14 @@ def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataF
         return F.when(there, F.concat(F.substr(text, F.lit(1), start), F.lit(mark), after)).otherwise(text)
 
     # Each at its own place, as a short password may be part of ordinary words; last ones first, which keeps the places.
-    text = F.aggregate(F.reverse(F.array_sort("found")), F.col("text"), blank)
+    text = F.aggregate(F.reverse(F.array_sort(name)), F.col("text"), blank)
     # Long ones go wherever else they stand, such as inside a link; longer ones first, since one may be part of another.
-    long = F.array_distinct(F.filter("found", lambda f: (F.length(f["s"]) >= 12) & f["s"].rlike("[0-9]"))["s"])
+    long = F.array_distinct(F.filter(name, lambda f: (F.length(f["s"]) >= 12) & f["s"].rlike("[0-9]"))["s"])
     long = F.reverse(F.array_sort(F.transform(long, lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
     text = F.aggregate(long, text, lambda text, s: F.replace(text, s["s"], F.lit(mark)))
-    changed = {"text": F.when(F.col("found").isNull(), F.col("text")).otherwise(text)}
+    changed = {"text": F.when(F.col(name).isNull(), F.col("text")).otherwise(text)}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("found").isNull(), F.col("n_chars")).otherwise(F.length(text).cast("long"))
+        changed["n_chars"] = F.when(F.col(name).isNull(), F.col("n_chars")).otherwise(F.length(text).cast("long"))
     return joined.withColumns(changed).select(docs.columns)
 
 

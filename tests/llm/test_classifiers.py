@@ -110,3 +110,12 @@ def test_copies_do_not_crowd_out_other_findings(spark):
 def test_toxicity_without_telling_ngrams_is_the_share_of_toxic_texts(spark):
     docs = spark.createDataFrame([(i, "the same words in every text", int(i % 4 == 0)) for i in range(40)], "doc_id long, text string, label int")
     assert {round(r["score"], 6) for r in toxicity.score(docs, toxicity.fit(docs)).collect()} == {0.25}
+
+
+def test_redaction_leaves_columns_of_any_name(spark):
+    # The password is made up for this test.
+    docs = spark.createDataFrame([(1, "password = hunter22 ok", "kept"), (2, None, None)], "doc_id long, text string, Found string")
+    secrets = spark.createDataFrame([(1, 11, "hunter22")], "doc_id long, start int, candidate string")
+    after = secret_scan.redact(docs, secrets)
+    assert after.columns == docs.columns
+    assert sorted(map(tuple, after.collect())) == [(1, "password = [secret] ok", "kept"), (2, None, None)]
