@@ -10,7 +10,10 @@ threshold.  Sets are compared through index lists of n-grams:
   through one of its sets; when that links it to another block, all pairs between
   the two are skipped, since their group is settled.  What a similar set has
   answered is thus never computed again.
-* Pairs between blocks that are still apart at the end are compared one by one.
+* Sets whose blocks are still apart at the end are compared with one reference set
+  for each list, which is much like most of them.  Their answers follow from that
+  one comparison: sets that differ from it in other places than each other have too
+  little in common, and only sets with many equal differences are compared directly.
 
 The order counts n-grams over all texts.  Long sets have enough n-grams of low
 hash to count those alone; the others follow in the order of their hashes.
@@ -135,6 +138,61 @@ def may_link(percent: int) -> Column:
     return (100 + percent) * most >= percent * (F.col("a.size") + F.col("b.size"))
 
 
+def references(lists: DataFrame) -> DataFrame:
+    """``doc_id``, its ``block`` and a set ``ref`` to compare it with, for the sets
+    of each index list that holds several blocks.  A list has one reference: that
+    with the least share of n-grams that no other set has."""
+    own = lists.groupBy("doc_id").agg(F.min(F.col("place") / F.col("size")).alias("own"))
+    chosen = lists.join(own, "doc_id").groupBy("ngram").agg(
+        F.min(F.struct("own", "doc_id")).alias("r"), F.min("block").alias("least"), F.max("block").alias("most")
+    )
+    chosen = chosen.where("least < most").select("ngram", F.col("r.doc_id").alias("ref"))
+    return lists.join(chosen, "ngram").where("ref <> doc_id").select("ref", "doc_id", "block").distinct()
+
+
+def differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` with the n-grams ``changed`` that either the set or its reference
+    has alone.  The set is linked with its reference if their ``cost`` is within
+    ``reach``; two sets of one reference are linked if they share at least
+    (the sum of their costs - reach) / (100 + percent) of these n-grams."""
+    both = members.join(sets.select(F.col("doc_id").alias("ref"), F.col("ngrams").alias("ref_set")), "ref").join(sets, "doc_id")
+    both = both.withColumns({"lost": F.array_except("ref_set", "ngrams"), "added": F.array_except("ngrams", "ref_set")})
+    cost = 100 * F.size("lost").cast("long") + percent * F.size("added").cast("long")
+    reach = (100 - percent) * F.size("ref_set").cast("long")
+    return both.select("ref", "doc_id", "block", cost.alias("cost"), reach.alias("reach"), F.concat("lost", "added").alias("changed"))
+
+
+def alike_differences(changes: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different blocks that may be linked, by their differences
+    from the same reference.  Pairs that are both linked with it are left out.
+
+    Most differences of a set are its own, so few sets can share as many as a link
+    takes.  Those that can are joined on the rarest of them."""
+    unit = 100 + percent
+    each = changes.select("ref", "doc_id", F.explode("changed").alias("ngram"))
+    counts = each.groupBy("ref", "ngram").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+    common = each.join(counts, ["ref", "ngram"]).groupBy("ref", "doc_id")
+    common = common.agg(F.sort_array(F.collect_list(F.struct("n_sets", "ngram"))).alias("common"))
+    sides = changes.drop("changed").join(common, ["ref", "doc_id"]).withColumn("n_common", F.size("common"))
+    # One of the two is not linked with the reference: its cost is more than the reach,
+    # so the other has to share more than its own cost, and it the rest of its cost.
+    first = F.col("n_common") - F.floor(F.col("cost") / unit)
+    far_first = F.col("n_common") - F.ceil((F.col("cost") - F.col("reach")) / unit) + 1
+
+    def entries(rows: DataFrame, length: Column) -> DataFrame:
+        rows = rows.withColumn("length", length.cast("int")).where("length > 0")
+        rows = rows.select("*", F.posexplode(F.slice("common", F.lit(1), F.col("length"))).alias("place", "entry"))
+        left = (F.col("n_common") - F.col("place")).alias("left")
+        return rows.select("ref", "entry.ngram", "reach", F.struct("doc_id", "block", "cost", left).alias("side"))
+
+    far = entries(sides.where("cost > reach"), far_first).withColumnRenamed("side", "a")
+    other = entries(sides, first).drop("reach").withColumnRenamed("side", "b")
+    enough = unit * F.least("a.left", "b.left") >= F.col("a.cost") + F.col("b.cost") - F.col("reach")
+    once = (F.col("b.cost") <= F.col("reach")) | (F.col("a.doc_id") < F.col("b.doc_id"))
+    pairs = far.join(other, ["ref", "ngram"]).where((F.col("a.block") != F.col("b.block")) & enough & once)
+    return pairs.select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` (size of its set) and ``component_id``, the
     smallest ``doc_id`` that links lead to, for every row of ``docs``."""
@@ -185,16 +243,11 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         blocks = blocks.select("doc_id", F.coalesce("root", "doc_id").alias("block"))
         if 5 * n_found < pairs.count():  # few are left that belong together
             break
-    # Blocks that are still apart: every pair that no round has tried.  The smaller set of
-    # a linked pair has their first common n-gram early, so late entries meet early ones alone.
-    lists = index.join(blocks, "doc_id").select("ngram", "block", F.struct("doc_id", "size", "place").alias("b"))
-    early = lists.where(f"{100 + percent} * (1 + b.size - b.place) >= {2 * percent} * b.size")
-    early = early.select("ngram", F.col("block").alias("a_block"), F.col("b").alias("a"))
-    smaller = F.struct("a.size", "a.doc_id") < F.struct("b.size", "b.doc_id")
-    apart = early.join(lists, (early["ngram"] == lists["ngram"]) & (F.col("a_block") != F.col("block")) & smaller & may_link(percent))
-    ids = F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")
-    apart = materialize(apart.select(*ids).distinct().join(tried, ["a", "b"], "left_anti"), "apart")
-    roots = components(links.union(verify(apart, sets, percent)))
+    # Blocks that are still apart: all pairs between them, through what sets differ in.
+    changes = materialize(differences(references(index.join(blocks, "doc_id")), sets, percent), "differences")
+    near = changes.where("cost <= reach").select(F.col("ref").alias("a"), F.col("doc_id").alias("b"))
+    apart = materialize(alike_differences(changes, percent), "apart")
+    roots = components(links.union(near).union(verify(apart, sets, percent)))
     joined = sizes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"))
 

@@ -36,6 +36,35 @@ def test_similar_groups_equal_brute_force(spark):
     assert {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in got} == {(i, len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def changed_copies(count, seed):
+    """Texts of 200 words that differ from one base in up to 11 words."""
+    chosen = random.Random(seed)
+    base = [f"{chosen.choice(WORDS)}{i}" for i in range(200)]
+    for n in range(count):
+        copy = list(base)
+        for at in chosen.sample(range(200), (n + 2) % 12):
+            copy[at] = f"new{n}x{at}" if n % 3 else f"other{at}"
+        yield " ".join(copy)
+
+
+def test_pairs_through_a_reference_hold_every_link(spark):
+    made = {}
+    for count in (60, 240):
+        texts = list(changed_copies(count, 5))
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        members = docs.where("doc_id > 0").selectExpr("0L as ref", "doc_id", "doc_id as block")
+        changes = jaccard.differences(members, jaccard.whole_sets(docs, 5), 80).cache()
+        near = {r["doc_id"] for r in changes.where("cost <= reach").collect()}
+        pairs = {(r["a"], r["b"]) for r in jaccard.alike_differences(changes, 80).collect()}
+        sets = [shingles(t) for t in texts]
+        linked = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+        assert near == {b for b in range(1, count) if linked(0, b)}
+        links = {p for p in itertools.combinations(range(1, count), 2) if linked(*p) and not near.issuperset(p)}
+        assert links and links <= pairs
+        made[count] = len(pairs - links)
+    assert made[240] < 240 * 239 / 2 / 10  # few of all pairs are compared in vain
+
+
 def test_keep_one_of_each_group(spark):
     rows = [(4, "a b c d e f g", "x"), (2, "a b c d e f g", "y"), (2, "a b c d e f g", "y"), (7, None, "z"), (9, "other", None)]
     kept = jaccard.keep_one(spark.createDataFrame(rows, "doc_id long, text string, root string"))
