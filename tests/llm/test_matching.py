@@ -70,6 +70,7 @@ def test_keep_one_of_each_group(spark):
     kept = jaccard.keep_one(spark.createDataFrame(rows, "doc_id long, text string, root string"))
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 7, 9]
     assert kept.columns == ["doc_id", "text", "root"]
+    assert jaccard.keep_one(kept.where("doc_id < 0")).count() == 0
 
 
 def test_copied_questions_with_other_parameters(spark):
