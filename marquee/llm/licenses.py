@@ -1,17 +1,18 @@
 """Licence notices in texts, by an exact set-similarity join with templates.
 
-A text is cut into blocks: every stretch of 64 words that starts at a multiple of
-32, across line feeds, since notices are often wrapped; and each line, cut in the
-same way where it is longer.  A block matches a template when it
-holds at least the wanted share of the template's distinct words.  The words of
-all templates are ordered by how often the corpus has them, rarest first.  A
-match must then hold one of a template's first words (prefix filter), must have
-enough words (length filter), and must have enough left after the first common
-word (positional filter); blocks that pass are counted exactly.  Set phrases are
-found beside this, as words in a row.
-
-A null or empty text has no words and no notices.  Repeated rows get equal
-results.  Templates have at most 32 words, so each fits into a block.
+A text matches a template where some stretch of its words, a quarter longer than
+the template, holds at least the wanted share of the template's distinct words.
+Every stretch counts, wherever it starts and across line feeds, since notices are
+often wrapped; words scattered more widely are no notice.  The words of all
+templates are ordered by how often the corpus has them, rarest first.  A match
+must then hold one of a template's first words (prefix filter), must lie in a text
+with enough words (length filter), and must have enough of the template's later
+words near that first one (positional filter); stretches that pass are counted
+exactly.  Set phrases are found beside this, as words in a row.
+
+A null or empty text has no words and no notices, an empty table gives an empty
+result, and repeated rows get equal results.  A task looks at blocks of about a
+megabyte of texts; a longer text is a block of its own.
 """
 
 from __future__ import annotations
@@ -28,21 +29,52 @@ from marquee.llm.texts import PLAIN_WORDS, WordBlock, hash_words, map_batches, r
 
 #: Phrases that name a licence, and its label.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Wordings of common licence notices, and the label of each.
+#: Headers, grants and short notices of common licences, and the label of each.
 NOTICES = [
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    (
+        "mit",
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+        "furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall "
+        "be included in all copies or substantial portions of the Software",
+    ),
     ("apache", "Licensed under the Apache License, Version 2.0"),
+    (
+        "apache",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+    ),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("lgpl", "redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("agpl", "redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    (
+        "bsd",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution",
+    ),
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    (
+        "zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+        "and redistribute it freely, subject to the following restrictions",
+    ),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("cc0", "has waived all copyright and related or neighboring rights to this work"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("reserved", "Copyright. All rights reserved"),
 ]
-STRIDE = 32
 PLACES = "array<struct<label:string,word:long,share:double>>"
 
 
@@ -79,57 +111,81 @@ def _members(hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np
     return at[real], number[real]
 
 
+class Template:
+    """A notice as a set of words.  ``place`` gives the place in it, rarest word
+    first, of each word of the vocabulary, or -1."""
+
+    def __init__(self, label: str, n_words: int, ranks: np.ndarray, n_vocabulary: int, least_share: float):
+        self.label, self.size = label, len(ranks)
+        self.wanted = ceil(least_share * self.size - 1e-9)
+        self.span = n_words + max(2, n_words // 4)
+        self.place = np.full(n_vocabulary, -1)
+        self.place[np.sort(ranks)] = np.arange(self.size)
+
+    def near_first_words(self, at: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Which of the template's words, at ``at``, may be in a match."""
+        steps = np.zeros(len(at) + 1, np.int64)
+        for first in range(self.size - self.wanted + 1):
+            # If this is the rarest word of a match, the others come later in the template.
+            x, later = at[place == first], at[place >= first]
+            n_near = np.searchsorted(later, x + self.span) - np.searchsorted(later, x - self.span, side="right")
+            x = x[n_near >= self.wanted]
+            np.add.at(steps, np.searchsorted(at, x - self.span, side="right"), 1)
+            np.add.at(steps, np.searchsorted(at, x + self.span), -1)
+        return np.cumsum(steps[:-1]) > 0
+
+    def count_distinct(self, at: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """How many different words the stretch that starts at each word holds."""
+        order = np.lexsort((at, place))
+        again = place[order[1:]] == place[order[:-1]]
+        after = at - self.span
+        after[order[1:][again]] = np.maximum(after[order[1:][again]], at[order[:-1][again]])
+        # A word counts for the stretches that start after its last occurrence, up to itself.
+        steps = np.bincount(np.searchsorted(at, after, side="right"), minlength=len(at) + 1)
+        steps[1:] -= 1
+        return np.cumsum(steps[:-1])
+
+
 class TemplateIndex:
-    """Templates as sets of word ranks, rarest word first."""
+    """All templates, their words ordered by how often the corpus has them."""
 
     def __init__(self, notices: list[tuple[str, str]], docs: DataFrame, least_share: float):
-        hashed = [np.unique(word_hashes(text)) for _, text in notices]
+        hashed = [word_hashes(text) for _, text in notices]
         self.vocabulary = np.unique(np.concatenate(hashed))
-        order = np.argsort(word_frequencies(docs, self.vocabulary), kind="stable")
-        self.rank = np.argsort(order)
-        self.labels = [label for label, _ in notices]
-        self.templates = [np.sort(self.rank[np.searchsorted(self.vocabulary, words)]) for words in hashed]
-        self.wanted = [ceil(least_share * len(words) - 1e-9) for words in hashed]
-        self.first = np.zeros(len(self.vocabulary), bool)
-        for words, wanted in zip(self.templates, self.wanted):
-            self.first[words[: len(words) - wanted + 1]] = True
-
-    def matches(self, words: WordBlock, line_of: np.ndarray) -> Iterator[tuple[int, str, float]]:
-        """First word of the block, label and share of every match; ``line_of``
-        numbers the line, or other unit that blocks stay inside, of each word."""
-        at, number = _members(words.hashes, self.vocabulary)
+        self.rank = np.argsort(np.argsort(word_frequencies(docs, self.vocabulary), kind="stable"))
+        ranks = [self.rank[np.searchsorted(self.vocabulary, np.unique(words))] for words in hashed]
+        self.templates = [
+            Template(label, len(words), own, len(self.vocabulary), least_share)
+            for (label, _), words, own in zip(notices, hashed, ranks)
+        ]
+
+    def matches(self, words: WordBlock) -> Iterator[tuple[int, str, float]]:
+        """First word, label and share of every match.  Of stretches that overlap,
+        the fullest counts, or the first of those."""
+        word, number = _members(words.hashes, self.vocabulary)
         rank = self.rank[number]
-        # Lines without any template's first words are out.
-        lines = np.unique(line_of[at[self.first[rank]]])
-        kept = np.isin(line_of[at], lines)
-        at, rank = at[kept], rank[kept]
-        if not len(at):
-            return
-        line_start = np.searchsorted(line_of, line_of[at])
-        stretch = (at - line_start) // STRIDE
-        # Each word is in the block that starts in its own stretch and in the one before.
-        starts = np.concatenate([line_start + stretch * STRIDE, (line_start + (stretch - 1) * STRIDE)[stretch > 0]])
-        keys = np.unique(starts << 16 | np.concatenate([rank, rank[stretch > 0]]))
-        block, rank = keys >> 16, keys & 0xFFFF
-        bounds = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1, [len(block)]])
-        size, place = np.diff(bounds), np.arange(len(block)) - np.repeat(bounds[:-1], np.diff(bounds))
-        number = np.repeat(np.arange(len(size)), size)
-        for label, template, wanted in zip(self.labels, self.templates, self.wanted):
-            common = np.isin(rank, template)
-            prefix = common & (rank <= template[len(template) - wanted])
-            candidates, first = np.unique(number[prefix], return_index=True)
-            first = np.flatnonzero(prefix)[first]
-            left = np.minimum(len(template) - np.searchsorted(template, rank[first]), size[candidates] - place[first])
-            candidates = candidates[(size[candidates] >= wanted) & (left >= wanted)]
-            overlap = np.bincount(number[common], minlength=len(size))[candidates]
-            for i, n in zip(candidates[overlap >= wanted], overlap[overlap >= wanted]):
-                yield int(block[bounds[i]]), label, n / len(template)
+        doc = np.searchsorted(words.offsets, word, side="right") - 1
+        n_words = np.diff(words.offsets)[doc]
+        # Texts are set apart by more than the longest stretch, so that none holds words of two.
+        apart = word + doc * max(t.span for t in self.templates)
+        for template in self.templates:
+            place = template.place[rank]
+            own = np.flatnonzero((place >= 0) & (n_words >= template.wanted))
+            own = own[template.near_first_words(apart[own], place[own])]
+            if not len(own):
+                continue
+            at, common = apart[own], template.count_distinct(apart[own], place[own])
+            full = np.flatnonzero(common >= template.wanted)
+            for run in np.split(full, np.flatnonzero(np.diff(at[full]) >= template.span) + 1):
+                if len(run):
+                    best = run[np.argmax(common[run])]
+                    yield int(word[own[best]]), template.label, int(common[best]) / template.size
 
 
 def find_notices(
     docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, phrases: dict[str, str] = PHRASES, least_share: float = 0.9
 ) -> DataFrame:
-    """``doc_id``, ``n_words``, the places of the ``phrases`` and of the blocks
+    """``doc_id``, ``n_words``, the places of the ``phrases`` and of the stretches
     that match ``notices``: label, first word (from 0) and share of the
     template's words."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -142,11 +198,7 @@ def find_notices(
             for block in text_blocks(batch.column("text")):
                 words = block.words(PLAIN_WORDS)
                 n_words.append(np.diff(words.offsets))
-                breaks = np.union1d(np.flatnonzero(block.data == 0x0A), block.offsets)
-                line_of = np.searchsorted(breaks, words.starts, side="right")
-                doc_of = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
-                # A block that is a line and a stretch of the text too counts once.
-                matches = {*index.matches(words, line_of), *index.matches(words, doc_of)}
+                matches = set(index.matches(words))
                 places = [
                     (int(i), label, 1.0)
                     for label, phrase in spelled

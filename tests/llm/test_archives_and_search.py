@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.config import run_folder
-from marquee.llm import vector_search, warc
+from marquee.llm import shared_files, vector_search, warc
 
 
 def test_archives_round_trip(spark):
@@ -50,3 +50,12 @@ def test_neighbours_equal_full_computation(spark):
         wanted |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
     assert {tuple(r) for r in found} == wanted
     assert vector_search.nearest(table.where("vec_id < 0"), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_addresses_that_spark_writes_to(monkeypatch):
+    asked = []
+    monkeypatch.setattr(shared_files.fs, "FileSystem", type("Known", (), {"from_uri": staticmethod(lambda a: asked.append(a))}))
+    for address in ("s3a://bucket/folder", "s3://bucket/x", "hdfs://host:8020/x"):
+        shared_files.locate(address)
+    assert asked == ["s3://bucket/folder", "s3://bucket/x", "hdfs://host:8020/x"]
+    assert [shared_files.locate(a)[1] for a in ("/a/b", "file:/a/b", "file:///a/b")] == ["/a/b"] * 3

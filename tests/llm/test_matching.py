@@ -115,24 +115,44 @@ def test_items_shorter_than_a_window(spark):
 
 def test_notices_equal_plain_containment(spark):
     random.seed(5)
-    notices = [("mit", "Released under the MIT License"), ("long", " ".join(WORDS[:20]))]
-    filler = ["under", "the", "license", "mit", "released", *WORDS[:24]]
-    texts = [None, "", "x"] + ["\n".join(" ".join(random.sample(filler, random.randint(1, 29))) for _ in range(4)) for _ in range(40)]
+    notices = [("mit", "Released under the MIT License"), ("long", " ".join([*WORDS[:20], WORDS[3]]))]
+    filler = ["under", "the", "license", "mit", "released", *WORDS[:22]]
+    texts = [None, "", "x"] + [" ".join(random.sample(filler, len(filler)) + random.choices(filler, k=60)) for _ in range(60)]
+    texts += [" ".join(random.choices(filler[:6], k=40)) for _ in range(40)]
     docs = spark.createDataFrame([(i, t, "l") for i, t in enumerate(texts)], "doc_id long, text string, notices string")
+    n_found = 0
     for row in licenses.find_notices(docs, notices, least_share=0.8).collect():
-        text = texts[row["doc_id"]] or ""
-        # Each line, and the whole text in stretches of 64 words; no line is longer than that.
-        blocks, at = {(i, tuple(text.split()[i : i + 64])) for i in range(0, len(text.split()), 32)}, 0
-        for line in text.split("\n"):
-            blocks.add((at, tuple(line.split())))
-            at += len(line.split())
-        wanted = set()
-        for at, block in blocks:
-            for label, notice in notices:
-                words = set(notice.lower().split())
-                if len(words & set(block)) >= 0.8 * len(words):
-                    wanted.add((label, at, len(words & set(block)) / len(words)))
+        words, wanted = (texts[row["doc_id"]] or "").split(), set()
+        for label, notice in notices:
+            distinct, length = set(notice.lower().split()), len(notice.split())
+            span, last, run = length + max(2, length // 4), -1000, []
+            for at in [i for i, word in enumerate(words) if word in distinct] + [10**6]:
+                share = len(distinct & set(words[at : at + span])) / len(distinct)
+                if share >= 0.8 or at == 10**6:
+                    if at - last >= span and run:
+                        best = max(run, key=lambda r: (r[0], -r[1]))
+                        wanted.add((label, best[1], best[0]))
+                        run = []
+                    run.append((share, at))
+                    last = at
         assert {(n["label"], n["word"], n["share"]) for n in row["notices"]} == wanted
+        n_found += len(wanted)
+    assert n_found > 40
+    assert licenses.find_notices(docs.where("doc_id < 0"), notices).count() == 0
+
+
+def test_long_notice_at_every_place_and_no_scattered_words(spark):
+    template = " ".join(WORDS[:60])
+    scattered = [
+        "The album was released under a small label after the band had met at MIT, where its drummer lost the driving license",
+        "all turned right at the sign, where copyright lawyers have reserved a table and talk about rights",
+    ]
+    texts = [" ".join(["filler"] * n + [template]) for n in range(70)] + scattered
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.find_notices(docs, [*licenses.NOTICES, ("long", template)]).collect()
+    assert {r["doc_id"]: [(n["label"], n["share"]) for n in r["notices"]] for r in found} == {
+        i: [("long", 1.0)] if i < 70 else [] for i in range(72)
+    }
 
 
 def test_notices_wrapped_over_lines(spark):
