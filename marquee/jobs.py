@@ -15,11 +15,10 @@ from marquee.config import run_folder
 from marquee.plans import cards
 from marquee.plans import catalogue as cat
 from marquee.plans import model as mdl
-from marquee.plans import name_model as names_model
 from marquee.plans import quality as qc
 from marquee.plans import ratings_merge as merge
 from marquee.plans import recommend as rec
-from marquee.plans import reports, serving, similar
+from marquee.plans import people, reports, serving, similar
 from marquee.plans import sketches as sk
 from marquee.plans import trending as tr
 from marquee.plans import warehouse as wh
@@ -330,8 +329,19 @@ def person_mentions_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tagged_mentions(i: Inputs) -> DataFrame:
-    names = tr.movie_participants(i.movies, i.movie_details).select("person")
-    return names_model.person_mentions_model(i.posts, names)
+    return people.tagged_mentions(i.posts, i.movie_details)
+
+
+def catalogue_people_in_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalogue actor and director named in film posts."""
+    i = Inputs(spark, root)
+    return people.people_in_posts(i.posts, i.movie_details)
+
+
+def evaluate_name_tagger(spark: SparkSession, root: str) -> DataFrame:
+    """Share of people found that the sequence tagger never saw, by shape of the name."""
+    i = Inputs(spark, root)
+    return people.evaluate_tagger(i.posts, i.movie_details)
 
 
 def trending_feed_tagged(spark: SparkSession, root: str) -> DataFrame:
