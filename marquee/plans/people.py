@@ -58,23 +58,41 @@ def find_listed(texts: DataFrame, names: DataFrame) -> DataFrame:
     run = f"[{JOINED}]+"
     names = names.select(
         "person",
-        F.length("person").alias("n"),
-        F.regexp_extract("person", run, 0).alias("word"),
-        F.length(F.regexp_extract("person", f"^[^{JOINED}]*", 0)).alias("lead"),
-    ).where("word <> ''")
-    longest = names.agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+        # The name from its first word to its last, and what stands around that.
+        F.regexp_replace("person", f"^[^{JOINED}]+|[^{JOINED}]+$", "").alias("core"),
+        F.regexp_extract("person", f"^[^{JOINED}]*", 0).alias("lead"),
+        F.regexp_extract("person", f"[^{JOINED}]*$", 0).alias("trail"),
+        F.size(F.regexp_extract_all("person", F.lit(run), F.lit(0))).alias("n_words"),
+    ).where("core <> ''")
+    initial = lambda word: F.substring(word, 1, 1)
+    lengths, initials = names.agg(F.collect_set("n_words"), F.collect_set(initial("core"))).first()
+    words = texts.select(
+        "post_id", "ts", F.split("text", run, -1).alias("gaps"), F.regexp_extract_all("text", F.lit(run), F.lit(0)).alias("words")
+    ).where(F.size("words") > 0)
     # Each word with what stands before it, so that the lengths add up to its place.
-    pieces = texts.select("post_id", "ts", "text", F.posexplode(F.regexp_extract_all("text", F.lit(f"[^{JOINED}]*{run}"), F.lit(0))))
-    word = F.regexp_extract("col", f"{run}$", 0)
-    so_far = F.sum(F.length("col")).over(Window.partitionBy("post_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0))
-    pieces = pieces.select("post_id", "ts", "text", word.alias("word"), (so_far - F.length(word) + 1).cast("int").alias("at"))
-    # A blank in front stands for the start of the text.
-    around = F.substr(F.concat(F.lit(" "), "text"), F.greatest(F.col("at") - longest, F.lit(1)), F.lit(2 * longest + 2))
-    pieces = pieces.select("post_id", "ts", "word", "at", around.alias("around"), F.least("at", F.lit(longest + 1)).alias("inside"))
-    place = F.col("inside") - F.col("lead")  # of the character before the name
-    found = pieces.join(names, "word").where((place > 0) & (F.substr("around", place + 1, F.col("n")) == F.col("person")))
-    found = found.where(~F.substr("around", place, F.lit(1)).rlike(f"[@#{JOINED}]"))
-    found = found.where(~F.substr("around", place + 1 + F.col("n"), F.lit(1)).rlike(f"[{JOINED}]"))
+    joined = F.zip_with(F.slice("gaps", F.lit(1), F.size("words")), "words", lambda gap, word: F.concat(gap, word))
+    words = words.select("*", joined.alias("pieces"))
+    ends = F.aggregate("pieces", F.array(F.lit(0)), lambda s, p: F.concat(s, F.array(F.element_at(s, -1) + F.length(p))))
+    words = words.select("*", ends.alias("ends"))
+
+    def stretch(i, n):
+        """The ``n`` words from word ``i`` on."""
+        return F.struct(
+            F.concat(F.get("words", i), F.array_join(F.slice("pieces", i + 2, F.lit(n - 1)), "")).alias("core"),
+            (F.get("ends", i) + F.length(F.get("gaps", i)) + 1).alias("at"),
+            F.get("gaps", i).alias("before"), (i == 0).alias("first"),
+            F.get("gaps", i + n).alias("after"), (i + n == F.size("words")).alias("last"),
+        )
+
+    # A stretch is looked up as a whole, so that the work does not grow with the names that share a first word.
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: initial(F.get("words", i)).isin(initials))
+    stretches = F.flatten(F.transform(places, lambda i: F.array(*(stretch(i, n) for n in sorted(lengths) or [1]))))
+    found = words.select("post_id", "ts", F.explode(stretches).alias("s")).select("post_id", "ts", "s.*").where("after is not null")
+    found = found.join(names, "core").where(F.endswith("before", "lead") & F.startswith("after", "trail"))
+    free = F.length("before") - F.length("lead")  # characters between the word before and the name
+    found = found.where(F.when(free > 0, ~F.substr("before", free, F.lit(1)).isin("@", "#")).otherwise(F.col("first")))
+    found = found.where((F.length("after") > F.length("trail")) | F.col("last"))
+    found = found.select("post_id", "ts", "person", "at", F.length("lead").alias("lead"), F.length("person").alias("n"))
     entry = F.struct((F.col("at") - F.col("lead")).alias("start"), (-F.col("n")).alias("minus_n"), "person")
     each = found.groupBy("post_id", "ts").agg(F.array_sort(F.collect_list(entry)).alias("all"))
     kept = F.aggregate(

@@ -1,6 +1,7 @@
 """People in posts: listed names against a plain scan, and names that no list holds."""
 
 import datetime as dt
+import time
 
 import regex
 
@@ -78,3 +79,22 @@ def test_nothing_to_learn_from(spark):
     details = spark.createDataFrame([(1, None, None)], "ext_id long, cast_names string, director string")
     assert people.tagged_mentions(posts, details).count() == 0
     assert {(r["placed"], r["found"], r["recall"]) for r in people.evaluate_tagger(posts, details).collect()} == {(0, 0, None)}
+
+
+def test_names_sharing_a_first_word_cost_no_more_than_others(spark):
+    """20,000 invented names, 20,000 places in posts: pairs of the two are not compared one by one."""
+    texts = spark.range(2000).selectExpr(
+        "id AS post_id", "0 AS ts", "array_join(transform(sequence(0, 9), i -> concat('film Ana N', id * 10 + i)), ' ') AS text"
+    )
+
+    def seconds(first):
+        names = spark.range(20000).selectExpr(f"concat({first}, ' N', id) AS person")
+        began = time.monotonic()
+        found = people.find_listed(texts, names).count()
+        return time.monotonic() - began, found
+
+    seconds("concat('Ana', id)")
+    apart, none = seconds("concat('Ana', id)")
+    together, every = seconds("'Ana'")
+    assert (none, every) == (0, 20000)
+    assert together < 5 * apart + 2
