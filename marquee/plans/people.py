@@ -155,41 +155,50 @@ def capitalised_words(texts: DataFrame, keys: list[str]) -> DataFrame:
     """One row for each capitalised word of the texts: ``keys``, its place ``pos``,
     the ``word``, whether it is ``joined`` to the one before, the ``tokens`` that it
     is judged by, and a ``label`` where marks, handles or film words settle it."""
+    # Few bytes of text are much work, so they are spread over the cluster first.
     words = F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")
-    texts = texts.select(*keys, words.alias("words"))
-    near = range(-2, 3)
-    at = lambda i: F.struct(i.alias("i"), *(F.coalesce(F.get("words", i + k), F.lit("")).alias(f"w{k + 2}") for k in near))
-    clean = lambda w: F.translate(w, START + END, "")
-    places = F.transform(F.sequence(F.lit(0), F.size("words") - 1), at)
-    rows = texts.select(*keys, F.explode(F.filter(places, lambda p: clean(p["w2"]).rlike(CAPITALISED))).alias("c"))
-    raw = [F.col(f"c.w{k + 2}") for k in near]
-    part = lambda w, group: F.regexp_extract(clean(w), CAPITALISED, group)
-    word, handle = part(raw[2], 3), part(raw[2], 1)
-    before = part(raw[1], 3) != ""
-    joined = before & (part(raw[1], 4) == "") & (part(raw[2], 2) == "") & (handle == "")
-    in_handle = (handle != "") | (joined & (part(raw[1], 1) != ""))
-
-    def context(w):
-        plain = F.lower(F.regexp_replace(clean(w), r"[^\p{L}\p{M}]", ""))
-        return F.when(part(w, 3) != "", F.concat(part(w, 1), F.lit("<capitalised>"))).otherwise(plain)
+    outside = F.array(F.lit(""), F.lit(""))
+    texts = texts.repartition(*keys).select(*keys, F.concat(outside, words, outside).alias("words"))
+
+    # Every word is taken apart once, and then read from its own place and from those of its neighbours.
+    def take_apart(w):
+        groups = F.regexp_replace(F.translate(w, START + END, ""), CAPITALISED, "$1\n$2\n$3\n$4")
+        return F.struct(F.split(groups, "\n").alias("parts"), w.contains(START).alias("starts"), w.contains(END).alias("ends"))
+
+    def describe(w):
+        parts, capitalised = w["parts"], F.size(w["parts"]) == 4
+        part = lambda k: F.when(capitalised, F.get(parts, F.lit(k))).otherwise("")
+        plain = F.lower(F.regexp_replace(F.get(parts, F.lit(0)), r"[^\p{L}\p{M}]", ""))
+        context = F.when(capitalised, F.concat(F.get(parts, F.lit(0)), F.lit("<capitalised>"))).otherwise(plain)
+        return F.struct(
+            part(0).alias("handle"), part(1).alias("opening"), part(2).alias("word"), part(3).alias("closing"),
+            context.alias("context"), w["starts"].alias("starts"), w["ends"].alias("ends"),
+        )
 
+    texts = texts.select(*keys, F.transform(F.transform("words", take_apart), describe).alias("words"))
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 5), lambda i: F.get("words", i + 2)["word"] != "")
+    near = F.transform(places, lambda i: F.struct(i.alias("i"), F.slice("words", i + 1, F.lit(5)).alias("near")))
+    rows = texts.select(*keys, F.explode(near).alias("c")).select(*keys, "c.i", *(F.col("c.near")[k].alias(f"w{k}") for k in range(5)))
+    word, handle = F.col("w2.word"), F.col("w2.handle")
+    joined = (F.col("w1.word") != "") & (F.col("w1.closing") == "") & (F.col("w2.opening") == "") & (handle == "")
+    in_handle = (handle != "") | (joined & (F.col("w1.handle") != ""))
     tokens = F.array(
         F.concat(F.lit("word:"), F.lower(word)),
         F.concat(F.lit("end:"), F.substring(word, -3, 3)),
         F.concat(F.lit("handle:"), in_handle.cast("string")),
         F.concat(F.lit("joined:"), joined.cast("string")),
-        *(F.concat(F.lit(f"{k}:"), context(w)) for k, w in zip(near, raw) if k),
-        F.concat(F.lit("both:"), context(raw[1]), F.lit(" "), context(raw[3])),
+        *(F.concat(F.lit(f"{k - 2}:"), F.col(f"w{k}.context")) for k in (0, 1, 3, 4)),
+        F.concat(F.lit("both:"), F.col("w1.context"), F.lit(" "), F.col("w3.context")),
     )
-    open_after = lambda w: w.contains(START) & ~w.contains(END)
-    further = open_after(raw[1]) | (open_after(raw[0]) & ~raw[1].contains(END))
+    open_after = lambda w: F.col(f"{w}.starts") & ~F.col(f"{w}.ends")
+    further = open_after("w1") | (open_after("w0") & ~F.col("w1.ends"))
     label = (
-        F.when(raw[2].contains(START), STARTS)
+        F.when(F.col("w2.starts"), STARTS)
         .when(further, CONTINUES)
         .when(in_handle | F.lower(word).isin(*FILM_KEYWORDS), NEITHER)
     )
     return rows.select(
-        *keys, (F.col("c.i") + 1).alias("pos"), word.alias("word"), joined.alias("joined"),
+        *keys, (F.col("i") + 1).alias("pos"), word.alias("word"), joined.alias("joined"),
         in_handle.alias("in_handle"), tokens.alias("tokens"), label.alias("label"),
     )
 
@@ -272,11 +281,14 @@ def evaluate_tagger(posts: DataFrame, details: DataFrame) -> DataFrame:
     # The marks tell where each name was put; the tagger reads the texts without them.
     rewritten = materialize(rewrite(texts, found, shapes), "rewritten")
     words = F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")
-    placed = rewritten.select("post_id", "shape", words.alias("words"), F.posexplode(words).alias("i", "w")).where(F.col("w").contains(START))
     n_words = F.when(F.col("shape") == "single", 1).when(F.col("shape") == "triple", 3).otherwise(2)
-    name = F.array_join(F.slice("words", F.col("i") + 1, n_words), " ")
-    name = F.regexp_extract(name, f"{START}[\"(]?(.*?)(?:'s|[\")])?{END}", 1)
-    placed = placed.select("post_id", "shape", (F.col("i") + 1).alias("pos"), name.alias("person"))
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).contains(START))
+    name = lambda i: F.array_join(F.slice("words", i + 1, F.col("n_words")), " ")
+    names_at = F.transform(places, lambda i: F.struct((i + 1).alias("pos"), name(i).alias("name")))
+    placed = rewritten.select("post_id", "shape", words.alias("words"), n_words.alias("n_words"))
+    placed = placed.select("post_id", "shape", F.explode_outer(names_at).alias("at")).where("at is not null")
+    person = F.regexp_extract("at.name", f"{START}[\"(]?(.*?)(?:'s|[\")])?{END}", 1)
+    placed = placed.select("post_id", "shape", "at.pos", person.alias("person"))
     counts = placed.groupBy("shape").agg(F.count("*").alias("placed"))
     if tagger is None:
         hits = counts.select("shape", F.lit(0).alias("found"), F.lit(0).alias("wrong")).limit(0)
