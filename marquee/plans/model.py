@@ -79,6 +79,15 @@ def movie_tfidf(profile: DataFrame, idf: DataFrame) -> DataFrame:
     return profile.join(idf, "genre").select("movie_id", "genre", F.col("idf").alias("tfidf"))
 
 
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys`` before they are grouped by them.
+
+    For groups of few rows: grouping each task's rows before the shuffle would
+    hold nearly all of them in memory and save little.  The number of parts is
+    given, so that they are not merged into large ones again."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def pair_ratings(ratings: DataFrame) -> DataFrame:
     """``(user_id, movie_id, rating)`` for every rated pair: the mean of its
     non-NULL ratings (NULL when all are NULL), every row counting.
@@ -86,7 +95,9 @@ def pair_ratings(ratings: DataFrame) -> DataFrame:
     The rating matrix and the rated pairs are both this one aggregate, so a
     plan that needs both shuffles the ratings once (Spark reuses the
     exchange)."""
-    return ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
+    return deal(ratings.select("user_id", "movie_id", "rating"), "user_id", "movie_id").groupBy("user_id", "movie_id").agg(
+        F.avg("rating").alias("rating")
+    )
 
 
 def rating_matrix(ratings: DataFrame) -> DataFrame:
@@ -99,7 +110,7 @@ def user_profile(matrix: DataFrame, profile: DataFrame) -> DataFrame:
     """``(user_id, genre, weight)``: mean non-zero ``r(u, m)`` per genre."""
     rated = matrix.where(F.col("rating") != 0)
     return (
-        rated.join(profile, "movie_id")
+        deal(rated.join(profile, "movie_id").select("user_id", "genre", "rating"), "user_id", "genre")
         .groupBy("user_id", "genre")
         .agg(F.avg("rating").alias("weight"))
     )

@@ -98,3 +98,9 @@ def test_names_sharing_a_first_word_cost_no_more_than_others(spark):
     together, every = seconds("'Ana'")
     assert (none, every) == (0, 20000)
     assert together < 5 * apart + 2
+
+
+def test_words_of_few_files_are_spread_over_the_cluster(spark):
+    texts = spark.range(100).selectExpr("id AS post_id", "'A film by Ana Bo' AS text").coalesce(1)
+    plan = people.capitalised_words(texts, ["post_id"])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(post_id" in plan
