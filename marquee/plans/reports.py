@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import strip_title_year
 from marquee.plans.catalogue import CATALOGUE_CTES_SQL
-from marquee.plans.model import MODEL_CTES_SQL, ContentModel
+from marquee.plans.model import MODEL_CTES_SQL, ContentModel, deal
 from marquee.plans.recommend import RECOMMEND_KNOWN_USERS_SQL, recommend_known
 
 KEY = ["user_id", "movie_id"]
@@ -19,14 +19,18 @@ def genre_ratings_by_month(facts: DataFrame, profile: DataFrame) -> DataFrame:
     """``(genre, year, month, ratings, users, mean_rating)`` over stored ratings
     and ``profile(movie_id, genre)``; 0 means seen without a rating."""
     stars = F.when(F.col("rating") != 0, F.col("rating"))
-    return (
-        facts.join(profile, "movie_id")
-        .groupBy("genre", F.year("ts").alias("year"), F.month("ts").alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("ratings"),
-            F.countDistinct("user_id").alias("users"),
-            F.avg(stars).alias("mean_rating"),
-        )
+    month = ["genre", "year", "month"]
+    rows = facts.join(profile, "movie_id").select(
+        "genre", F.year("ts").alias("year"), F.month("ts").alias("month"), "user_id", stars.alias("stars")
+    )
+    # A user has few ratings of a genre in a month, so users are counted where their rows come together.
+    users = deal(rows, *month, "user_id").groupBy(*month, "user_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.sum("stars").alias("stars"), F.count("stars").alias("starred")
+    )
+    return users.groupBy(*month).agg(
+        F.sum("ratings").alias("ratings"),
+        F.count("user_id").alias("users"),
+        F.try_divide(F.sum("stars"), F.sum("starred")).alias("mean_rating"),
     )
 
 

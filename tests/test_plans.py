@@ -37,3 +37,12 @@ def test_plan_shape(spark, name):
     assert not [w for w in ALL_PAIRS if w in plan]
     if name not in PYTHON_ALLOWED:
         assert not [w for w in PYTHON_NODES if w in plan]
+
+
+@pytest.mark.parametrize("name", ["rating_matrix", "user_profile", "genre_ratings_by_month"])
+def test_small_groups_form_after_the_shuffle(spark, name):
+    """Groups of few rows are not held in memory before the rows of each come together."""
+    lines = physical_plan(getattr(jobs, name)(spark, data_dir("sf0.001"))).splitlines()
+    dealt = [k for k, line in enumerate(lines) if "REPARTITION_BY_NUM" in line]
+    assert dealt
+    assert not [k for k in dealt if "HashAggregate" in lines[k + 1]]
