@@ -34,7 +34,7 @@ from marquee.functions.text import strip_title_year
 from marquee.operators.ranking import explode_range, top_k
 from marquee.operators.vector_scoring import top_item_scores
 from marquee.sources.store import materialize
-from marquee.plans.model import MODEL_CTES_SQL, OFFERED_GENRES, ContentModel, genre_mean_profile, pair_ratings
+from marquee.plans.model import MODEL_CTES_SQL, OFFERED_GENRES, ContentModel, deal, genre_mean_profile, pair_ratings
 
 SCORE_DECIMALS = 6
 
@@ -43,37 +43,32 @@ def _rounded(col):
     return F.round(col, SCORE_DECIMALS)
 
 
-def rated_by_set(rated: DataFrame, model: ContentModel, key: str) -> tuple[DataFrame, DataFrame]:
-    """Per entity and genre set, the number of rated catalogue movies; and
-    per entity, the total."""
-    in_catalogue = rated.join(model.sets.select("movie_id", "set_id"), "movie_id")
+def rated_by_set(rated: DataFrame, model: ContentModel, key: str) -> DataFrame:
+    """``(key, used_ids, used, rated_all)``: the genre sets in which an entity has
+    rated catalogue movies, how many in each, and in all."""
+    in_catalogue = rated.join(model.sets.select("movie_id", "set_id").hint("shuffle_hash"), "movie_id")
+    per_set = deal(in_catalogue.select(key, "set_id"), key, parts=model.parts).groupBy(key, "set_id").agg(F.count(F.lit(1)).alias("n"))
+    per_entity = per_set.groupBy(key).agg(
+        F.collect_list("set_id").alias("used_ids"), F.collect_list("n").alias("used"), F.sum("n").alias("rated_all")
+    )
     # Read by several branches of the top-k plan, so written once.
-    per_set = materialize(in_catalogue.groupBy(key, "set_id").agg(F.count(F.lit(1)).alias("rated_n")), "rated_by_set")
-    total = per_set.groupBy(key).agg(F.sum("rated_n").alias("rated_all"))
-    return per_set, total
+    return materialize(per_entity, "rated_by_set")
 
 
 def candidate_set_scores(weights: DataFrame, model: ContentModel, key: str, weight: str, entities: DataFrame,
-                         k: int, rated_total: DataFrame | None = None) -> DataFrame:
-    """``(key, set_id, raw_score, set_size)`` for the genre sets that can
-    reach an entity's top k.
-
-    An entity needs only its sets scoring at least its ``k + rated``-th best
-    positive score (ties included): a set below that has at least k sets
-    with higher scores that still hold an unrated movie, because at most
-    ``rated`` sets can be fully rated.
-    """
-    sizes = model.sets.select("set_id", "set_size").distinct()
-    keep = entities.select(key).distinct()
-    if rated_total is not None:
-        keep = keep.join(rated_total, key, "left")
-    else:
-        keep = keep.withColumn("rated_all", F.lit(0))
-    keep = keep.select(key, (F.lit(k) + F.coalesce(F.col("rated_all"), F.lit(0))).alias("keep"))
+                         k: int, rated_counts: DataFrame | None = None) -> DataFrame:
+    """``(key, set_id, raw_score, set_size, unrated)`` for the genre sets that can
+    reach an entity's top k: those with an unrated movie, unless sets of higher
+    scores hold k unrated movies."""
+    sizes = model.sets.select("set_id", F.col("set_size").alias("members")).distinct()
+    keep = entities.select(key).distinct().withColumn("keep", F.lit(k))
     items = model.set_genres.select("set_id", "genre", F.col("idf").alias("value"))
-    scored = top_item_scores(weights.select(key, "genre", weight), key, "genre", weight, items, keep, SCORE_DECIMALS)
+    scored = top_item_scores(
+        weights.select(key, "genre", weight), key, "genre", weight, items, keep, SCORE_DECIMALS,
+        members=sizes, used=rated_counts,
+    )
     # The candidates feed several branches; written once, they are scored once.
-    return materialize(scored, "set_candidates").join(sizes, "set_id")
+    return materialize(scored.withColumnsRenamed({"members": "set_size", "unused": "unrated"}), "set_candidates")
 
 
 def top_k_from_set_scores(
@@ -83,27 +78,18 @@ def top_k_from_set_scores(
     key: str,
     k: int = 10,
     rated: DataFrame | None = None,
-    rated_counts: tuple[DataFrame, DataFrame] | None = None,
+    rated_counts: DataFrame | None = None,
 ) -> DataFrame:
     """``(key, rank, movie_id, score)`` for every row of ``entities``.
 
-    ``set_scores(key, set_id, raw_score, set_size)`` holds the entity x
+    ``set_scores(key, set_id, raw_score, set_size, unrated)`` holds the entity x
     genre-set scores (at least every set that can reach the top k);
     ``rated(key, movie_id)`` the distinct pairs to leave out (None: nothing
-    is left out) and ``rated_counts`` their per-set and total counts.
+    is left out) and ``rated_counts`` their counts (see ``rated_by_set``).
     """
     sets = model.sets
-    scored = set_scores.select(key, "set_id", _rounded(F.col("raw_score")).alias("score"), "set_size")
-    positive = scored.where(F.col("score") > 0)
-
-    if rated is not None:
-        rated_per_set, rated_total = rated_counts or rated_by_set(rated, model, key)
-        positive = positive.join(rated_per_set, [key, "set_id"], "left").fillna(0, subset=["rated_n"])
-    else:
-        positive = positive.withColumn("rated_n", F.lit(0).cast("long"))
-    positive = positive.withColumn("unrated", F.col("set_size") - F.col("rated_n"))
-
-    live = positive.where(F.col("unrated") > 0)
+    scored = set_scores.select(key, "set_id", _rounded(F.col("raw_score")).alias("score"), "set_size", "unrated")
+    live = scored.where((F.col("score") > 0) & (F.col("unrated") > 0))
     # Every live set holds an unrated movie, so a kept set has fewer than k
     # score levels above it: its dense rank is at most k.  Filtering on that
     # first lets Spark cut each entity to k levels per task before the
@@ -115,7 +101,7 @@ def top_k_from_set_scores(
     kept = top_levels.withColumn(
         "_better", F.sum("unrated").over(better_or_equal) - F.sum("unrated").over(same)
     ).where(F.col("_better") < k)
-    take = F.least(F.col("set_size"), F.col("rated_n") + F.lit(k))
+    take = F.least(F.col("set_size"), F.col("set_size") - F.col("unrated") + F.lit(k))
     heads = explode_range(kept.select(key, "set_id", "score", take.alias("_take")), F.col("_take"), "set_pos").drop(
         "_take"
     )
@@ -129,7 +115,7 @@ def top_k_from_set_scores(
     supply = live.groupBy(key).agg(F.sum("unrated").alias("pos_unrated"))
     need = entities.select(key).distinct().join(supply, key, "left")
     if rated is not None:
-        need = need.join(rated_total, key, "left")
+        need = need.join(rated_counts.select(key, "rated_all"), key, "left")
     else:
         need = need.withColumn("rated_all", F.lit(0).cast("long"))
     need = need.fillna(0, subset=["pos_unrated", "rated_all"]).select(
@@ -141,7 +127,7 @@ def top_k_from_set_scores(
     ).where((F.col("fill") > 0) & (F.col("scan") > 0))
     scan = explode_range(need.select(key, "fill", "scan"), F.col("scan"), "idx").drop("scan")
     zero = scan.join(sets.select("idx", "movie_id", "set_id"), "idx")
-    zero = zero.join(positive.select(key, "set_id"), [key, "set_id"], "left_anti")
+    zero = zero.join(live.select(key, "set_id"), [key, "set_id"], "left_anti")
     if rated is not None:
         zero = zero.join(rated, [key, "movie_id"], "left_anti")
     zero = top_k(zero, k, [F.col("movie_id")], by=[key], rank_col="_zr").where(F.col("_zr") <= F.col("fill"))
@@ -167,11 +153,12 @@ def recommend_known(model: ContentModel, users: DataFrame | None = None, k: int
     known = model.pairs.select("user_id").distinct()
     prof_u = model.user_profile
     if users is not None:
-        known = known.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        # Several branches look the users up, so their plan is not repeated in each.
+        known = materialize(known.join(users.select("user_id").distinct(), "user_id", "left_semi"), "known-users")
         prof_u = prof_u.join(known, "user_id", "left_semi")
         rated = rated.join(known, "user_id", "left_semi")
     counts = rated_by_set(rated, model, "user_id")
-    scores = candidate_set_scores(prof_u, model, "user_id", "weight", known, k, counts[1])
+    scores = candidate_set_scores(prof_u, model, "user_id", "weight", known, k, counts)
     ranked = top_k_from_set_scores(scores, known, model, "user_id", k, rated, counts)
     return ranked.join(titles(model.movies), "movie_id").select("user_id", "rank", "movie_id", "title", "score")
 

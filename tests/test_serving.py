@@ -36,6 +36,19 @@ def test_blocks_do_not_change_scores(spark, block_rows):
     assert all(expected[pair] == s for pair, s in best.items())
 
 
+def test_items_leave_only_while_unused_members_are_needed(spark):
+    """Of 40 items with three members each, a user who has used many needs few."""
+    users = spark.createDataFrame([(1, "drama", 1.0), (2, "drama", 1.0)], "user_id long, genre string, weight double")
+    items = spark.createDataFrame([(i, "drama", float(i)) for i in range(1, 41)], "set_id long, genre string, value double")
+    keep = users.select("user_id").withColumn("keep", F.lit(4))
+    members = items.select("set_id", F.lit(3).alias("members"))
+    # The second user has used up item 40, one member of 39 and all of the items below 20.
+    used = [(2, [40, 39, *range(1, 20)], [3, 1, *[3] * 19])]
+    used = spark.createDataFrame(used, "user_id long, used_ids array<long>, used array<long>")
+    rows = top_item_scores(users, "user_id", "genre", "weight", items, keep, members=members, used=used).collect()
+    assert {(r.user_id, r.set_id, r.members, r.unused) for r in rows} == {(1, 40, 3, 3), (1, 39, 3, 3), (2, 39, 3, 2), (2, 38, 3, 3)}
+
+
 def test_listed_users_are_served_from_the_stored_model(spark, tmp_path):
     root, store = data_dir("sf0.001"), str(tmp_path)
     everyone = jobs.recommend_known_users(spark, root).collect()
