@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import strip_title_year
 from marquee.plans.catalogue import CATALOGUE_CTES_SQL
-from marquee.plans.model import MODEL_CTES_SQL, ContentModel, deal
+from marquee.plans.model import MODEL_CTES_SQL, ContentModel, deal, parts_for
 from marquee.plans.recommend import RECOMMEND_KNOWN_USERS_SQL, recommend_known
+from marquee.sources.store import materialize
 
 KEY = ["user_id", "movie_id"]
 
@@ -24,7 +25,7 @@ def genre_ratings_by_month(facts: DataFrame, profile: DataFrame) -> DataFrame:
         "genre", F.year("ts").alias("year"), F.month("ts").alias("month"), "user_id", stars.alias("stars")
     )
     # A user has few ratings of a genre in a month, so users are counted where their rows come together.
-    users = deal(rows, *month, "user_id").groupBy(*month, "user_id").agg(
+    users = deal(rows, *month, "user_id", parts=parts_for(facts)).groupBy(*month, "user_id").agg(
         F.count(F.lit(1)).alias("ratings"), F.sum("stars").alias("stars"), F.count("stars").alias("starred")
     )
     return users.groupBy(*month).agg(
@@ -59,7 +60,8 @@ def evaluate_recommendations(model: ContentModel, updates: DataFrame, k: int = 1
     returning user who rated new catalogue movies in ``updates``.  Only those
     users are scored."""
     new = updates.select(*KEY).distinct().join(model.movies.select("movie_id"), "movie_id", "left_semi")
-    new = new.join(model.pairs, KEY, "left_anti").join(model.pairs, "user_id", "left_semi")
+    new = new.join(model.pairs, KEY, "left_anti").join(model.pairs.select("user_id").distinct(), "user_id", "left_semi")
+    new = materialize(new, "new-movies")
     recommended = recommend_known(model, users=new, k=k)
     flags = lambda rows, is_new, n: rows.select(*KEY, F.lit(is_new).alias("new"), F.lit(n).alias("recommended"))
     both = flags(new, 1, 0).unionByName(flags(recommended, 0, 1))

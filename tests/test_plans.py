@@ -46,3 +46,9 @@ def test_small_groups_form_after_the_shuffle(spark, name):
     dealt = [k for k, line in enumerate(lines) if "REPARTITION_BY_NUM" in line]
     assert dealt
     assert not [k for k in dealt if "HashAggregate" in lines[k + 1]]
+
+
+def test_new_ratings_are_gathered_once(spark):
+    """The back-test stores its new ratings instead of repeating their plan in every branch that reads them."""
+    read = " ".join(jobs.evaluate_recommendations(spark, data_dir("sf0.001")).inputFiles())
+    assert "new-movies" in read and "rating_updates" not in read
