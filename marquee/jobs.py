@@ -147,7 +147,8 @@ def movie_tfidf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return mdl.rating_matrix(Inputs(spark, root).ratings)
+    ratings = Inputs(spark, root).ratings
+    return mdl.rating_matrix(ratings, mdl.parts_for(ratings))
 
 
 def user_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from marquee import jobs
+from marquee.plans import model
 from tests.helpers import data_dir
 
 ALL_PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -52,3 +54,17 @@ def test_new_ratings_are_gathered_once(spark):
     """The back-test stores its new ratings instead of repeating their plan in every branch that reads them."""
     read = " ".join(jobs.evaluate_recommendations(spark, data_dir("sf0.001")).inputFiles())
     assert "new-movies" in read and "rating_updates" not in read
+
+
+def test_parts_grow_with_the_ratings(spark):
+    """A task that groups ratings does not get more of them when there are more."""
+    ratings = spark.range(1000).selectExpr("id % 50 as user_id", "id as movie_id", "1.0D as rating")
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert model.parts_for(ratings) == least
+    parts = model.parts_for(ratings, ratings, rows_per_part=20)
+    assert parts == 100
+    genres = ratings.selectExpr("movie_id", "'drama' as genre")
+    matrix = model.rating_matrix(ratings, parts)
+    assert "hashpartitioning(user_id" in re.sub(r"#\d+L?", "", physical_plan(matrix)) and ", 100), REPARTITION_BY_NUM" in physical_plan(matrix)
+    taste = physical_plan(model.user_profile(matrix, genres, parts))
+    assert taste.count(", 100), REPARTITION_BY_NUM") == 2
