@@ -154,7 +154,8 @@ def rating_matrix(spark: SparkSession, root: str) -> DataFrame:
 def user_profile(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     profile = mdl.movie_profile(i.movies, i.movie_details, i.tag_lines)
-    return mdl.user_profile(mdl.rating_matrix(i.ratings), profile)
+    parts = mdl.parts_for(i.ratings)
+    return mdl.user_profile(mdl.rating_matrix(i.ratings, parts), profile, parts)
 
 
 def user_profile_wide(spark: SparkSession, root: str) -> DataFrame:
