@@ -68,3 +68,10 @@ def test_parts_grow_with_the_ratings(spark):
     assert "hashpartitioning(user_id" in re.sub(r"#\d+L?", "", physical_plan(matrix)) and ", 100), REPARTITION_BY_NUM" in physical_plan(matrix)
     taste = physical_plan(model.user_profile(matrix, genres, parts))
     assert taste.count(", 100), REPARTITION_BY_NUM") == 2
+
+
+def test_tastes_are_spread_without_another_shuffle(spark):
+    """A user's tastes already lie together when they become columns."""
+    lines = physical_plan(jobs.user_profile_wide(spark, data_dir("sf0.001"))).splitlines()
+    first_shuffle = next(line for line in lines if "Exchange" in line)
+    assert "REPARTITION_BY_NUM" in first_shuffle
