@@ -433,7 +433,8 @@ def user_profile_after_updates(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     merged = merge.upsert_ratings(i.ratings, i.rating_updates)
     profile = mdl.movie_profile(i.movies, i.movie_details, i.tag_lines)
-    return mdl.user_profile(mdl.rating_matrix(merged), profile)
+    parts = mdl.parts_for(i.ratings, i.rating_updates)
+    return mdl.user_profile(mdl.rating_matrix(merged, parts), profile, parts)
 
 
 def recommend_after_updates(spark: SparkSession, root: str) -> DataFrame:
