@@ -440,7 +440,7 @@ def user_profile_after_updates(spark: SparkSession, root: str) -> DataFrame:
 def recommend_after_updates(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     merged = merge.upsert_ratings(i.ratings, i.rating_updates)
-    _, m = _model(spark, root, ratings=merged)
+    _, m = _model(spark, root, ratings=merged, parts=mdl.parts_for(i.ratings, i.rating_updates))
     return rec.recommend_known(m)
 
 
