@@ -18,10 +18,13 @@ fitted on grows with the vocabulary, not with the number of posts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +35,10 @@ from marquee.sources.store import materialize
 
 #: Characters that a listed name may not touch on either side.
 JOINED = r"\p{L}\p{M}\p{Nd}_-"
-#: A capitalised word: a handle mark, what opens before it, the word, and what follows it.
-CAPITALISED = r"^([@#]?)([^\p{L}\p{N}@#]*)(\p{Lu}[\p{L}\p{M}]*(?:[-'’]\p{Lu}[\p{L}\p{M}]*)*)((?:['’]s)?[^\p{L}\p{N}]*)$"
+#: A capitalised word between spaces: a handle mark, what opens before it, the word, and what follows it.
+CAPITALISED_IN_TEXT = (
+    r"(?<![^ ])([@#]?)([^\p{L}\p{N}@# ]*)(\p{Lu}[\p{L}\p{M}]*(?:[-'’]\p{Lu}[\p{L}\p{M}]*)*)((?:['’]s)?[^\p{L}\p{N} ]*)(?![^ ])"
+)
 #: Put around names in training texts; private characters that are taken out again before scoring.
 START, END = "\ue000", "\ue001"
 NEITHER, STARTS, CONTINUES = 0.0, 1.0, 2.0
@@ -155,51 +160,51 @@ def capitalised_words(texts: DataFrame, keys: list[str]) -> DataFrame:
     """One row for each capitalised word of the texts: ``keys``, its place ``pos``,
     the ``word``, whether it is ``joined`` to the one before, the ``tokens`` that it
     is judged by, and a ``label`` where marks, handles or film words settle it."""
-    # Few bytes of text are much work, so they are spread over the cluster first.
-    words = F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")
-    outside = F.array(F.lit(""), F.lit(""))
-    texts = texts.repartition(*keys).select(*keys, F.concat(outside, words, outside).alias("words"))
-
-    # Every word is taken apart once, and then read from its own place and from those of its neighbours.
-    def take_apart(w):
-        groups = F.regexp_replace(F.translate(w, START + END, ""), CAPITALISED, "$1\n$2\n$3\n$4")
-        return F.struct(F.split(groups, "\n").alias("parts"), w.contains(START).alias("starts"), w.contains(END).alias("ends"))
-
-    def describe(w):
-        parts, capitalised = w["parts"], F.size(w["parts"]) == 4
-        part = lambda k: F.when(capitalised, F.get(parts, F.lit(k))).otherwise("")
-        plain = F.lower(F.regexp_replace(F.get(parts, F.lit(0)), r"[^\p{L}\p{M}]", ""))
-        context = F.when(capitalised, F.concat(F.get(parts, F.lit(0)), F.lit("<capitalised>"))).otherwise(plain)
-        return F.struct(
-            part(0).alias("handle"), part(1).alias("opening"), part(2).alias("word"), part(3).alias("closing"),
-            context.alias("context"), w["starts"].alias("starts"), w["ends"].alias("ends"),
-        )
+    # Few bytes of text are much work, so they are spread over the cluster first, in parts that are not merged by size.
+    spark = texts.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    texts = texts.repartition(tasks, *keys).select(*keys, F.trim(F.regexp_replace("text", r"\s+", " ")).alias("text"))
 
-    texts = texts.select(*keys, F.transform(F.transform("words", take_apart), describe).alias("words"))
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 5), lambda i: F.get("words", i + 2)["word"] != "")
-    near = F.transform(places, lambda i: F.struct(i.alias("i"), F.slice("words", i + 1, F.lit(5)).alias("near")))
-    rows = texts.select(*keys, F.explode(near).alias("c")).select(*keys, "c.i", *(F.col("c.near")[k].alias(f"w{k}") for k in range(5)))
-    word, handle = F.col("w2.word"), F.col("w2.handle")
-    joined = (F.col("w1.word") != "") & (F.col("w1.closing") == "") & (F.col("w2.opening") == "") & (handle == "")
-    in_handle = (handle != "") | (joined & (F.col("w1.handle") != ""))
+    # Each text is taken apart as a whole.  Its words stay between single spaces, so the lists below have the same places.
+    outside = F.array(F.lit(""), F.lit(""))
+    listed = lambda text: F.concat(outside, F.split(text, " "), outside)
+    texts = texts.withColumn("parts", F.regexp_replace(F.translate("text", START + END, ""), CAPITALISED_IN_TEXT, "$1\n$2\n$3\n$4"))
+    # Of a capitalised word, its neighbours see the handle mark; of another one, the letters.
+    context = F.regexp_replace(F.regexp_replace("parts", r"\n[^ ]*", "\n"), r"[^\p{L}\p{M} \n](?!\n)", "")
+    context = F.replace(F.lower(context), F.lit("\n"), F.lit("<capitalised>"))
+    texts = texts.select(*keys, listed("text").alias("marked"), listed("parts").alias("parts"), listed(context).alias("contexts"))
+    # An outer explode, as Spark would take every text apart once more to leave out empty lists.
+    rows = texts.select("*", F.posexplode_outer("parts").alias("i", "part")).where(F.contains("part", F.lit("\n")))
+
+    near = lambda column, k: F.get(column, F.col("i") + k)
+    line = F.lit("\n")
+    rows = rows.select(
+        *keys, (F.col("i") - 1).alias("pos"), F.substring_index(F.substring_index("part", "\n", 3), "\n", -1).alias("word"),
+        (~F.startswith("part", line)).alias("handle"), (~F.startswith(near("parts", -1), line)).alias("handle_before"),
+        # Nothing stands between this word and a capitalised one before it.
+        (F.endswith(near("parts", -1), line) & F.startswith("part", F.lit("\n\n"))).alias("joined"),
+        *(near("contexts", k).alias(f"c{k}") for k in (-2, -1, 1, 2)),
+        *(near("marked", k).alias(f"m{k}") for k in (-2, -1, 0)),
+    )
+    joined = F.col("joined")
+    in_handle = F.col("handle") | (joined & F.col("handle_before"))
     tokens = F.array(
-        F.concat(F.lit("word:"), F.lower(word)),
-        F.concat(F.lit("end:"), F.substring(word, -3, 3)),
+        F.concat(F.lit("word:"), F.lower("word")),
+        F.concat(F.lit("end:"), F.substring("word", -3, 3)),
         F.concat(F.lit("handle:"), in_handle.cast("string")),
         F.concat(F.lit("joined:"), joined.cast("string")),
-        *(F.concat(F.lit(f"{k - 2}:"), F.col(f"w{k}.context")) for k in (0, 1, 3, 4)),
-        F.concat(F.lit("both:"), F.col("w1.context"), F.lit(" "), F.col("w3.context")),
+        *(F.concat(F.lit(f"{k}:"), F.col(f"c{k}")) for k in (-2, -1, 1, 2)),
+        F.concat(F.lit("both:"), F.col("c-1"), F.lit(" "), F.col("c1")),
     )
-    open_after = lambda w: F.col(f"{w}.starts") & ~F.col(f"{w}.ends")
-    further = open_after("w1") | (open_after("w0") & ~F.col("w1.ends"))
+    starts, ends = (lambda k, mark=mark: F.contains(F.col(f"m{k}"), F.lit(mark)) for mark in (START, END))
+    further = ~ends(-1) & (starts(-1) | (starts(-2) & ~ends(-2)))
     label = (
-        F.when(F.col("w2.starts"), STARTS)
+        F.when(starts(0), STARTS)
         .when(further, CONTINUES)
-        .when(in_handle | F.lower(word).isin(*FILM_KEYWORDS), NEITHER)
+        .when(in_handle | F.lower("word").isin(*FILM_KEYWORDS), NEITHER)
     )
     return rows.select(
-        *keys, (F.col("i") + 1).alias("pos"), word.alias("word"), joined.alias("joined"),
-        in_handle.alias("in_handle"), tokens.alias("tokens"), label.alias("label"),
+        *keys, "pos", "word", "joined", in_handle.alias("in_handle"), tokens.alias("tokens"), label.alias("label")
     )
 
 
@@ -216,15 +221,37 @@ def train_tagger(texts: DataFrame, names: DataFrame) -> PipelineModel | None:
     return Pipeline(stages=[hashing, fit]).fit(table)
 
 
+def log_chances(tagger: PipelineModel) -> Callable[[str], Column]:
+    """An expression of a ``features`` column: the logarithms of the chances that the
+    tagger gives to each label.  Only the weights of a word's own features are read,
+    while the model's own scoring may go through all weights for every word."""
+    model = tagger.stages[-1]
+    weights, intercept = np.ascontiguousarray(model.coefficientMatrix.toArray().T), model.interceptVector.toArray()
+
+    @F.arrow_udf("array<double>")
+    def score(features: pa.Array) -> pa.Array:
+        indices = features.field("indices")
+        offsets = indices.offsets.to_numpy()
+        held = weights[indices.values.to_numpy()[offsets[0] : offsets[-1]]]
+        # Every word has features, so no stretch is empty.
+        raw = np.add.reduceat(held, offsets[:-1] - offsets[0]) + intercept if len(features) else np.zeros((0, len(intercept)))
+        chances = np.exp(raw - raw.max(axis=1, keepdims=True))
+        chances /= chances.sum(axis=1, keepdims=True)
+        ends = np.arange(len(features) + 1, dtype=np.int32) * len(intercept)
+        return pa.ListArray.from_arrays(ends, np.log(np.maximum(chances, 1e-12)).ravel())
+
+    return score
+
+
 def tag_people(tagger: PipelineModel, texts: DataFrame, keys: list[str]) -> DataFrame:
     """``keys``, the word place ``pos`` (from 1), ``person`` and ``score`` (the mean
     chance of its words) of every name in ``texts``."""
-    scored = tagger.transform(capitalised_words(texts, keys).where("not in_handle"))
-    chance = F.transform(vector_to_array("probability"), lambda p: F.log(F.greatest(p, F.lit(1e-12))))
+    words = capitalised_words(texts, keys).where("not in_handle")
+    scored = tagger.stages[0].transform(words).withColumn("p", log_chances(tagger)("features"))
     order = Window.partitionBy(*keys).orderBy("pos")
     run = F.last(F.when(~F.col("joined"), F.col("pos")), ignorenulls=True).over(order)
-    scored = scored.select(*keys, "pos", "word", chance.alias("p"), run.alias("run"))
-    runs = scored.groupBy(*keys, "run").agg(F.array_sort(F.collect_list(F.struct("pos", "word", "p"))).alias("words"))
+    scored = scored.select(*keys, "pos", "word", "p", run.alias("run"))
+    runs = scored.groupBy(*keys, "run").agg(F.sort_array(F.collect_list(F.struct("pos", "word", "p"))).alias("words"))
 
     # The best sequences so far that end outside a name, and in its first, second and third word.
     def state(score, tags):
@@ -237,8 +264,9 @@ def tag_people(tagger: PipelineModel, texts: DataFrame, keys: list[str]) -> Data
 
     begin = F.array(*(state(F.lit(score), F.lit("")) for score in (0.0, -1e9, -1e9, -1e9)))
     tags = F.aggregate("words", begin, step, lambda s: F.array_max(s)["tags"])
-    runs = runs.select(*keys, "words", tags.alias("tags")).where(F.col("tags").contains("s"))
-    each = runs.select(*keys, "words", "tags", F.posexplode("words").alias("k", "w"))
+    # No filter on the tags, and an outer explode: Spark would decode every run once more for either.
+    runs = runs.select(*keys, "words", tags.alias("tags"))
+    each = runs.select(*keys, "words", "tags", F.posexplode_outer("words").alias("k", "w"))
     length = F.length(F.regexp_extract(F.substr("tags", F.col("k") + 1), "^sc*", 0))
     each = each.withColumn("n", length).where("n > 0")
     name = F.slice("words", F.col("k") + 1, F.col("n"))

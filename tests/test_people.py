@@ -1,9 +1,15 @@
 """People in posts: listed names against a plain scan, and names that no list holds."""
 
 import datetime as dt
+import math
 import time
 
+import pytest
 import regex
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.plans import people
@@ -104,3 +110,15 @@ def test_words_of_few_files_are_spread_over_the_cluster(spark):
     texts = spark.range(100).selectExpr("id AS post_id", "'A film by Ana Bo' AS text").coalesce(1)
     plan = people.capitalised_words(texts, ["post_id"])._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(post_id" in plan
+
+
+def test_words_are_scored_as_by_the_model(spark):
+    # A made-up vocabulary.
+    rows = [([f"word:{i}", f"end:{i % 7}"], float(i % 3), 1.0) for i in range(500)]
+    table = spark.createDataFrame(rows, "tokens array<string>, label double, weight double")
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16, binary=True)
+    fit = LogisticRegression(labelCol="label", weightCol="weight", regParam=1e-4, maxIter=3, family="multinomial")
+    tagger = Pipeline(stages=[hashing, fit]).fit(table)
+    both = tagger.transform(table).withColumn("p", people.log_chances(tagger)("features"))
+    for row in both.select("p", "probability").collect():
+        assert [math.exp(p) for p in row["p"]] == pytest.approx(list(row["probability"]), abs=1e-9)
