@@ -107,6 +107,21 @@ def matched_movies(participants: DataFrame, names: DataFrame, by: list[str] | No
     return participants.join(small, "person").select(*by, "movie_id").distinct()
 
 
+def best_matched_movies(participants: DataFrame, names: DataFrame, catalogue: DataFrame, by: list[str] | None = None,
+                        k: int = FEED_SIZE) -> DataFrame:
+    """``(*by, movie_id)``: of the movies that match a group's ``names``, at least its
+    ``k`` best voted (all, if fewer).
+
+    They are among the ``k`` best of each person, so the rows do not grow with the
+    number of movies that a popular person takes part in.
+    """
+    by = by or []
+    named = participants.join(names.select("person").distinct(), "person", "left_semi").select("person", "movie_id").distinct()
+    votes = catalogue.groupBy("movie_id").agg(F.max("average_vote").alias("average_vote"))
+    order = [F.desc_nulls_last("average_vote"), F.col("movie_id")]
+    return matched_movies(top_k(named.join(votes, "movie_id"), k, order, by=["person"]), names, by)
+
+
 def movies_by_people(participants: DataFrame, names: DataFrame, titles: DataFrame) -> DataFrame:
     """``(movie_id, title)`` of movies featuring any of ``names``."""
     return matched_movies(participants, names).join(titles, "movie_id").select("movie_id", "title")
@@ -166,14 +181,14 @@ def feed_from_posts(posts: DataFrame, movies: DataFrame, details: DataFrame, hou
     if hourly:
         mentions = mentions.withColumn("window_start", hour_of(F.col("ts")))
         by = ["window_start"]
-    names = top_mentions(mention_counts(mentions, by), by)
+    counts = mention_counts(mentions, by)
+    names = top_mentions(counts, by)
     participants = movie_participants(movies, details)
     catalogue = feed_catalogue(movies, details)
-    if hourly:
-        # Every hour with a mention gets a feed, even when no name survives.
-        hours = mentions.select("window_start").distinct()
-        return trending_feed(matched_movies(participants, names, by), catalogue, by, k, groups=hours)
-    return trending_feed(matched_movies(participants, names), catalogue, k=k)
+    matched = best_matched_movies(participants, names, catalogue, by, k)
+    # Every hour with a mention gets a feed, even when no name survives.
+    hours = counts.select("window_start").distinct() if hourly else None
+    return trending_feed(matched, catalogue, by, k, groups=hours)
 
 
 # ---------------------------------------------------------------------------

@@ -145,7 +145,7 @@ class HourlyPosts:
             if "top" in self.outputs:
                 self._write(top, "hourly_top_mentions", epoch_id)
             if "feed" in self.outputs:
-                matched = tr.matched_movies(self.participants, top, by)
+                matched = tr.best_matched_movies(self.participants, top, self.catalogue, by)
                 feed = tr.trending_feed(matched, self.catalogue, by, groups=counts.select("window_start").distinct())
                 self._write(feed, "trending_feed_hourly", epoch_id)
         self._write(hours, "hours", epoch_id)

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from marquee import jobs
+from marquee.plans import trending as tr
 from marquee.sources.schemas import MOVIE_DETAILS, MOVIES, POSTS
 from marquee.streaming.posts import HourlyPosts
 
@@ -46,3 +47,19 @@ def test_posts_without_names_give_empty_tables(spark, tmp_path, rows):
     for job in (jobs.hourly_mention_counts, jobs.hourly_top_mentions, jobs.trending_feed_hourly):
         result = job(spark, str(tmp_path))
         assert result.count() == 0 and result.columns[0] == "window_start"
+
+
+def test_feed_takes_few_movies_of_a_popular_person(spark):
+    # Made-up people: one in 500 movies, one in three, of which two are among the best of the first.
+    participants = [(m, "cast", "Ann Bell") for m in range(500)] + [(m, "director", "Bo Cole") for m in (7, 499, 900)]
+    participants = spark.createDataFrame(participants, "movie_id long, role string, person string")
+    catalogue = spark.createDataFrame(
+        [(m, f"M{m}", m, None if m % 5 == 0 else m % 9 / 1.0) for m in range(1000)],
+        "movie_id long, title string, num_votes long, average_vote double",
+    )
+    names = spark.createDataFrame([(h, p) for h in range(40) for p in ("Ann Bell", "Bo Cole")[h % 3 // 2:]], "hour int, person string")
+    best = tr.best_matched_movies(participants, names, catalogue, ["hour"])
+    assert best.groupBy("hour").count().agg({"count": "max"}).first()[0] <= 2 * tr.FEED_SIZE
+    every = tr.matched_movies(participants, names, ["hour"])
+    feeds = [sorted(tr.trending_feed(m, catalogue, ["hour"], groups=names.select("hour").distinct()).collect()) for m in (best, every)]
+    assert feeds[0] == feeds[1] and len(feeds[0]) == 400
