@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import MENTION_PATTERN, keyword_match, keyword_pattern, normalize_whitespace, split_names
 from marquee.operators.ranking import top_k
 from marquee.plans.catalogue import CATALOGUE_CTES_SQL, SPLIT_NAMES_SQL, first_details_per_title
+from marquee.sources.store import materialize
 
 TOP_NAMES = 20
 FEED_SIZE = 10
@@ -181,7 +182,8 @@ def feed_from_posts(posts: DataFrame, movies: DataFrame, details: DataFrame, hou
     if hourly:
         mentions = mentions.withColumn("window_start", hour_of(F.col("ts")))
         by = ["window_start"]
-    counts = mention_counts(mentions, by)
+    # Several branches of the feed read the names, which are found in the posts once.
+    counts = materialize(mention_counts(mentions, by), "mention-counts")
     names = top_mentions(counts, by)
     participants = movie_participants(movies, details)
     catalogue = feed_catalogue(movies, details)
