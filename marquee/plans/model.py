@@ -132,10 +132,10 @@ def user_profile(matrix: DataFrame, profile: DataFrame, parts: int | None = None
 
 def user_profile_wide(profile_u: DataFrame, genres: tuple[str, ...]) -> DataFrame:
     """One row per user with a weight column per genre of ``genres`` (in that
-    order, spaces in names turned into underscores).  The pivot runs over the
-    fixed genre list, so its width never depends on the data."""
-    wide = profile_u.groupBy("user_id").pivot("genre", list(genres)).agg(F.first("weight"))
-    return wide.select("user_id", *[F.col(f"`{g}`").alias(g.replace(" ", "_")) for g in genres])
+    order, spaces in names turned into underscores).  A user has one weight for a
+    genre, so a single aggregate spreads them; a pivot would group them twice."""
+    columns = [F.max(F.when(F.col("genre") == g, F.col("weight"))).alias(g.replace(" ", "_")) for g in genres]
+    return profile_u.groupBy("user_id").agg(*columns)
 
 
 def genre_mean_profile(profile_u: DataFrame) -> DataFrame:

@@ -75,3 +75,10 @@ def test_tastes_are_spread_without_another_shuffle(spark):
     lines = physical_plan(jobs.user_profile_wide(spark, data_dir("sf0.001"))).splitlines()
     first_shuffle = next(line for line in lines if "Exchange" in line)
     assert "REPARTITION_BY_NUM" in first_shuffle
+
+
+def test_tastes_become_columns_in_one_aggregate(spark):
+    """Each further aggregate would hold a task's users in memory once more."""
+    plan = physical_plan(jobs.user_profile_wide(spark, data_dir("sf0.001")))
+    # Tastes and columns, each in two steps, all before rows move again.
+    assert plan.split("REPARTITION_BY_NUM")[0].count("HashAggregate") == 4
