@@ -77,6 +77,13 @@ def test_tastes_are_spread_without_another_shuffle(spark):
     assert "REPARTITION_BY_NUM" in first_shuffle
 
 
+def test_scored_pairs_are_neither_joined_nor_shuffled(spark):
+    """Pairs of users and movies are far more rows than any table, so they leave the task that scores them as results."""
+    for query in (jobs.predict_scores,):
+        after_scoring = physical_plan(query(spark, data_dir("sf0.001"))).split("FlatMapCoGroupsInPandas")[0]
+        assert "Join" not in after_scoring and "Exchange" not in after_scoring
+
+
 def test_tastes_become_columns_in_one_aggregate(spark):
     """Each further aggregate would hold a task's users in memory once more."""
     plan = physical_plan(jobs.user_profile_wide(spark, data_dir("sf0.001")))
