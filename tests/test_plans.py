@@ -79,7 +79,7 @@ def test_tastes_are_spread_without_another_shuffle(spark):
 
 def test_scored_pairs_are_neither_joined_nor_shuffled(spark):
     """Pairs of users and movies are far more rows than any table, so they leave the task that scores them as results."""
-    for query in (jobs.predict_scores,):
+    for query in (jobs.predict_scores, jobs.scores_for_requesting_users):
         after_scoring = physical_plan(query(spark, data_dir("sf0.001"))).split("FlatMapCoGroupsInPandas")[0]
         assert "Join" not in after_scoring and "Exchange" not in after_scoring
 
